@@ -37,12 +37,16 @@ CONTRIBUTOR_COLUMNS = [
     "avg_review_comments",
 ]
 
-CONTRIBUTOR_ORDER = [
-    F.col("merge_rate").desc_nulls_last(),
-    F.col("total_prs").desc(),
-    F.col("repo").asc(),
-    F.col("author_login").asc(),
-]
+
+
+def contributor_order() -> list[Column]:
+    """Merge rate descending, then more pull requests, then repo and login."""
+    return [
+        F.col("merge_rate").desc_nulls_last(),
+        F.col("total_prs").desc(),
+        F.col("repo").asc(),
+        F.col("author_login").asc(),
+    ]
 
 
 def _ranked(df: DataFrame, order: list[Column]) -> DataFrame:
@@ -82,10 +86,10 @@ def top_contributors(developer_metrics: DataFrame, k: int = 10, min_prs: int = 5
     top = (
         developer_metrics.where(F.col("total_prs") >= int(min_prs))
         .select(*CONTRIBUTOR_COLUMNS)
-        .orderBy(*CONTRIBUTOR_ORDER)
+        .orderBy(*contributor_order())
         .limit(int(k))
     )
-    return _ranked(top, CONTRIBUTOR_ORDER)
+    return _ranked(top, contributor_order())
 
 
 def contributor_leaderboard(developer_metrics: DataFrame, k: int = 20, min_prs: int = 5) -> DataFrame:

@@ -27,13 +27,21 @@ COMMIT_KEY = ["repo", "sha"]
 PULL_KEY = ["repo", "pr_number"]
 ISSUE_KEY = ["repo", "issue_number"]
 
-# Version order for commits (no update time) and for pull requests / issues.
-COMMIT_ORDER = [F.col("_fetched_at").desc(), F.col("_payload").desc()]
-ITEM_ORDER = [
-    F.col("_updated_ts").desc_nulls_last(),
-    F.col("_fetched_at").desc(),
-    F.col("_payload").desc(),
-]
+
+def commit_order() -> list[Column]:
+    """Version order of commits (which carry no update time): landed last,
+    then greatest payload text."""
+    return [F.col("_fetched_at").desc(), F.col("_payload").desc()]
+
+
+def item_order() -> list[Column]:
+    """Version order of pull requests and issues: updated last (NULL
+    earliest), then landed last, then greatest payload text."""
+    return [
+        F.col("_updated_ts").desc_nulls_last(),
+        F.col("_fetched_at").desc(),
+        F.col("_payload").desc(),
+    ]
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -47,17 +55,17 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column])
 
 def commit_snapshot(commit_rows: DataFrame) -> DataFrame:
     """Current row per (repo, sha), version columns kept."""
-    return latest_per_key(commit_rows, COMMIT_KEY, COMMIT_ORDER)
+    return latest_per_key(commit_rows, COMMIT_KEY, commit_order())
 
 
 def pull_request_snapshot(pull_rows: DataFrame) -> DataFrame:
     """Latest version per (repo, pr_number), version columns kept."""
-    return latest_per_key(pull_rows, PULL_KEY, ITEM_ORDER)
+    return latest_per_key(pull_rows, PULL_KEY, item_order())
 
 
 def issue_snapshot(issue_rows: DataFrame) -> DataFrame:
     """Latest version per (repo, issue_number), version columns kept."""
-    return latest_per_key(issue_rows, ISSUE_KEY, ITEM_ORDER)
+    return latest_per_key(issue_rows, ISSUE_KEY, item_order())
 
 
 def raw_commits(snapshot: DataFrame) -> DataFrame:
