@@ -38,10 +38,12 @@ def mean_aggs(h: Column, name: str) -> list[Column]:
 def rounded_mean(name: str) -> Column:
     """Mean to 2 places (half away from zero) from the columns that
     :func:`mean_aggs` produced under ``name``; NULL when nothing was
-    averaged."""
-    s = F.col(f"{name}__sum")
-    n = F.col(f"{name}__n")
-    return F.when(n > 0, round_half_away(s, n).cast("double") / F.lit(100.0))
+    averaged.  Integer arithmetic: ``(2 * |sum| + n) div (2 * n)``
+    hundredths, with the sign of the sum."""
+    s, n = f"`{name}__sum`", f"`{name}__n`"
+    return F.expr(
+        f"CASE WHEN {n} > 0 THEN signum({s}) * CAST((2 * abs({s}) + {n}) div (2 * {n}) AS DOUBLE) / 100.0 END"
+    )
 
 
 def ratio_to_hundredths(num: Column, den: int) -> Column:

@@ -31,17 +31,52 @@ def idiv(a: Column, b: Column) -> Column:
     return F.call_function("div", a, b)
 
 
-def round_hours(seconds: Column) -> Column:
+# round(s / 3600, 2) on the quotient's exact binary value, halves to even, for
+# whole seconds s: the true quotient in hundredths is s / 36 and lies on a
+# half only when s % 36 = 18; then the sign of the division's own rounding
+# error, found exactly with a Dekker split of x = |s| / 3600, decides.
+_ROUND_HOURS_SQL = """
+CASE WHEN {s} IS NULL THEN NULL ELSE
+  signum({s}) * CAST(
+    (abs({s}) div 36) +
+    CASE
+      WHEN abs({s}) % 36 > 18 THEN 1
+      WHEN abs({s}) % 36 < 18 THEN 0
+      ELSE (
+        WITH_SPLIT
+      )
+    END AS DOUBLE) / 100.0
+END"""
+
+_TIE_SQL = """
+CASE
+  WHEN (({hi}) * 3600.0 - CAST(abs({s}) AS DOUBLE)) + ({x} - ({hi})) * 3600.0 > 0 THEN 1
+  WHEN (({hi}) * 3600.0 - CAST(abs({s}) AS DOUBLE)) + ({x} - ({hi})) * 3600.0 < 0 THEN 0
+  ELSE (abs({s}) div 36) % 2
+END"""
+
+
+def round_hours_sql(seconds: str) -> str:
+    """SQL text of :func:`round_hours` over the column or expression
+    ``seconds``."""
+    s = f"({seconds})"
+    x = f"(CAST(abs({s}) AS DOUBLE) / 3600.0)"
+    hi = f"({x} * 134217729.0 - ({x} * 134217729.0 - {x}))"
+    tie = _TIE_SQL.format(s=s, x=x, hi=hi)
+    return _ROUND_HOURS_SQL.replace("WITH_SPLIT", tie).format(s=s)
+
+
+def round_hours(seconds: Column | str) -> Column:
     """``seconds / 3600`` as a double, rounded to 2 places on that double's
     exact binary value with exact halves to even.
 
     This is what rounding the quotient with a correctly rounded decimal
-    conversion gives (450 s -> 0.12, 54 s -> 0.01, -54 s -> -0.01).  The true
-    quotient in hundredths is ``s / 36``; only when ``s % 36 == 18`` does it
-    sit on a half, and then the sign of the division's own rounding error
-    decides.  That error is computed exactly with a Dekker split of the
-    quotient, so no value is ever rounded twice.
+    conversion gives (450 s -> 0.12, 54 s -> 0.01, -54 s -> -0.01).  Pass a
+    column name to get one compact SQL expression; a Column is expanded
+    with the same arithmetic.
     """
+    if isinstance(seconds, str):
+        return F.expr(round_hours_sql(f"`{seconds}`"))
     s = F.abs(seconds).cast("long")
     sd = s.cast("double")
     x = sd / F.lit(3600.0)
@@ -60,12 +95,16 @@ def round_hours(seconds: Column) -> Column:
     return F.signum(seconds) * (q + up).cast("double") / F.lit(100.0)
 
 
+def seconds_between(start_text: Column, end_text: Column) -> Column:
+    """Whole seconds from one API time text to another; NULL unless both
+    parse."""
+    return F.unix_seconds(parse_api_time(end_text)) - F.unix_seconds(parse_api_time(start_text))
+
+
 def hours_between(start_text: Column, end_text: Column) -> Column:
     """Rounded hours from one API time text to another; NULL unless both
     parse."""
-    start = parse_api_time(start_text)
-    end = parse_api_time(end_text)
-    return round_hours(F.unix_seconds(end) - F.unix_seconds(start))
+    return round_hours(seconds_between(start_text, end_text))
 
 
 def whole_hours(start: Column, end: Column) -> Column:

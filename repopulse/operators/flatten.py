@@ -23,7 +23,7 @@ from repopulse.functions.text import (
     head_code_points,
     join_label_names,
 )
-from repopulse.functions.time import format_extracted_at, hours_between, parse_api_time
+from repopulse.functions.time import format_extracted_at, parse_api_time, round_hours, seconds_between
 from repopulse.schemas import (
     COMMIT_PAYLOAD,
     ISSUE_PAYLOAD,
@@ -84,7 +84,7 @@ def pull_request_rows(feed: DataFrame) -> DataFrame:
         p["merged_at"].alias("merged_at"),
         p["closed_at"].alias("closed_at"),
         p["updated_at"].alias("updated_at"),
-        hours_between(p["created_at"], p["merged_at"]).alias("cycle_time_hours"),
+        seconds_between(p["created_at"], p["merged_at"]).alias("_cycle_s"),
         counter(k, p["review_comments"], "review_comments").alias("review_comments"),
         counter(k, p["commits"], "commits").alias("commits"),
         counter(k, p["additions"], "additions").alias("additions"),
@@ -93,7 +93,7 @@ def pull_request_rows(feed: DataFrame) -> DataFrame:
         F.col("fetched_at").alias("_fetched_at"),
         F.col("payload").alias("_payload"),
         parse_api_time(p["updated_at"]).alias("_updated_ts"),
-    )
+    ).withColumn("cycle_time_hours", round_hours("_cycle_s")).drop("_cycle_s")
 
 
 def issue_rows(feed: DataFrame) -> DataFrame:
@@ -114,13 +114,15 @@ def issue_rows(feed: DataFrame) -> DataFrame:
             p["created_at"].alias("created_at"),
             p["closed_at"].alias("closed_at"),
             p["updated_at"].alias("updated_at"),
-            hours_between(p["created_at"], p["closed_at"]).alias("resolution_hours"),
+            seconds_between(p["created_at"], p["closed_at"]).alias("_resolution_s"),
             counter(k, p["comments"], "comments").alias("comments"),
             format_extracted_at(F.col("fetched_at")).alias("extracted_at"),
             F.col("fetched_at").alias("_fetched_at"),
             F.col("payload").alias("_payload"),
             parse_api_time(p["updated_at"]).alias("_updated_ts"),
         )
+        .withColumn("resolution_hours", round_hours("_resolution_s"))
+        .drop("_resolution_s")
     )
 
 

@@ -93,10 +93,18 @@ class PreparedSplit:
 
 
 def prepare(spark: SparkSession, data_dir: str) -> PreparedSplit:
-    """Feature matrix with its split, checkpointed once, and the scaling
-    learned from its training rows."""
+    """Feature matrix with its split, and the scaling learned from its
+    training rows.
+
+    The training rows are checkpointed once (they feed the medians, the
+    class counts and the split boundaries), and so is the split matrix
+    (it feeds the scaling, every fit and every evaluation), so the chain
+    from the feeds runs once per job.
+    """
     ensure_checkpoint_dir(spark)
-    split = ml.stratified_split(feature_matrix(spark, data_dir), keep=FEATURES)
+    rows = training_rows(spark, data_dir).checkpoint(eager=True)
+    matrix = ml.feature_matrix(rows, ml.feature_medians(rows))
+    split = ml.stratified_split(matrix, keep=FEATURES)
     data = split.checkpoint(eager=True)
     sizes = {r["split"]: int(r["n"]) for r in data.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     train = data.where(F.col("split") == "train")
