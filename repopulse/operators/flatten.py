@@ -8,7 +8,12 @@ the scan's tasks and keeps repeated landings.
 
 Each ``*_rows`` function returns the flattened columns plus version columns
 (``_fetched_at``, ``_payload`` and, for pull requests and issues,
-``_updated_ts``) that snapshots use to pick the current version of an item.
+``_updated_ts``) that snapshots use to pick the current version of an item,
+and ``_valid`` (the payload is a JSON object).  With ``validate=False`` the
+rows that are not JSON objects are kept and marked instead of dropped: a
+snapshot then applies the validity test above its window, where Catalyst
+cannot push it back below the projection, so each payload is tokenised by
+one ``from_json`` and one ``json_object_keys`` only.
 """
 
 from __future__ import annotations
@@ -36,26 +41,25 @@ from repopulse.schemas import (
 VERSION_COLUMNS = ["_fetched_at", "_payload"]
 
 
-def parsed_objects(feed: DataFrame, payload_schema: str) -> DataFrame:
-    """Feed rows that hold a JSON object, with the parsed payload ``p`` and
-    its outermost keys ``k``."""
-    return (
-        feed.select(
-            "repo",
-            "fetched_at",
-            "payload",
-            payload_keys(F.col("payload")).alias("k"),
-            F.from_json("payload", payload_schema).alias("p"),
-        )
-        .where(F.col("k").isNotNull())
+def parsed_objects(feed: DataFrame, payload_schema: str, validate: bool = True) -> DataFrame:
+    """Feed rows with the parsed payload ``p`` and its outermost keys ``k``
+    (NULL when the payload is not a JSON object); with ``validate`` only
+    the rows holding a JSON object."""
+    parsed = feed.select(
+        "repo",
+        "fetched_at",
+        "payload",
+        payload_keys(F.col("payload")).alias("k"),
+        F.from_json("payload", payload_schema).alias("p"),
     )
+    return parsed.where(F.col("k").isNotNull()) if validate else parsed
 
 
-def commit_rows(feed: DataFrame) -> DataFrame:
+def commit_rows(feed: DataFrame, validate: bool = True) -> DataFrame:
     """Raw commit rows with version columns and ``_commit_date_text`` (the
     committer date when present, else the author date)."""
     p = F.col("p")
-    return parsed_objects(feed, COMMIT_PAYLOAD).select(
+    return parsed_objects(feed, COMMIT_PAYLOAD, validate).select(
         F.col("repo"),
         p["sha"].alias("sha"),
         p["author"]["login"].alias("author_login"),
@@ -68,13 +72,14 @@ def commit_rows(feed: DataFrame) -> DataFrame:
         F.coalesce(p["commit"]["committer"]["date"], p["commit"]["author"]["date"]).alias(
             "_commit_date_text"
         ),
+        F.col("k").isNotNull().alias("_valid"),
     )
 
 
-def pull_request_rows(feed: DataFrame) -> DataFrame:
+def pull_request_rows(feed: DataFrame, validate: bool = True) -> DataFrame:
     """Raw pull-request rows (with ``updated_at``) plus version columns."""
     p, k = F.col("p"), F.col("k")
-    return parsed_objects(feed, PULL_PAYLOAD).select(
+    return parsed_objects(feed, PULL_PAYLOAD, validate).select(
         F.col("repo"),
         p["number"].alias("pr_number"),
         head_code_points(p["title"], TITLE_MAX_CHARS).alias("title"),
@@ -93,16 +98,17 @@ def pull_request_rows(feed: DataFrame) -> DataFrame:
         F.col("fetched_at").alias("_fetched_at"),
         F.col("payload").alias("_payload"),
         parse_api_time(p["updated_at"]).alias("_updated_ts"),
+        k.isNotNull().alias("_valid"),
     ).withColumn("cycle_time_hours", round_hours("_cycle_s")).drop("_cycle_s")
 
 
-def issue_rows(feed: DataFrame) -> DataFrame:
+def issue_rows(feed: DataFrame, validate: bool = True) -> DataFrame:
     """Raw issue rows (with ``updated_at``) plus version columns.  Objects
     carrying a ``pull_request`` key, whatever its value, are pull requests
     listed by the issues endpoint and are left out."""
     p, k = F.col("p"), F.col("k")
     return (
-        parsed_objects(feed, ISSUE_PAYLOAD)
+        parsed_objects(feed, ISSUE_PAYLOAD, validate)
         .where(~has_key(k, "pull_request"))
         .select(
             F.col("repo"),
@@ -120,6 +126,7 @@ def issue_rows(feed: DataFrame) -> DataFrame:
             F.col("fetched_at").alias("_fetched_at"),
             F.col("payload").alias("_payload"),
             parse_api_time(p["updated_at"]).alias("_updated_ts"),
+            k.isNotNull().alias("_valid"),
         )
         .withColumn("resolution_hours", round_hours("_resolution_s"))
         .drop("_resolution_s")

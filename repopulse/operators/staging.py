@@ -1,7 +1,9 @@
 """Staging views: typed projections of the raw snapshots.
 
 Each is a narrow projection of its snapshot, so it adds no shuffle; the
-times in the raw tables are API text and become UTC instants here.
+times in the raw tables are API text and become UTC instants here.  Raw
+snapshots never hold a NULL key (the snapshot drops those rows), so the
+views apply no key filter of their own.
 """
 
 from __future__ import annotations
@@ -17,8 +19,7 @@ def stage_commits(raw_commits: DataFrame) -> DataFrame:
     Sunday-based week (NULL when the time is)."""
     ts = parse_api_time(F.col("committed_at"))
     return (
-        raw_commits.where(F.col("sha").isNotNull())
-        .withColumn("committed_at", ts)
+        raw_commits.withColumn("committed_at", ts)
         .select(
             "sha",
             "repo",
@@ -36,7 +37,7 @@ def stage_commits(raw_commits: DataFrame) -> DataFrame:
 def stage_pull_requests(raw_pull_requests: DataFrame) -> DataFrame:
     """Pull requests with typed times and a never-NULL ``is_merged``."""
     merged = parse_api_time(F.col("merged_at"))
-    return raw_pull_requests.where(F.col("pr_number").isNotNull()).select(
+    return raw_pull_requests.select(
         "pr_number",
         "repo",
         "title",
@@ -56,7 +57,7 @@ def stage_pull_requests(raw_pull_requests: DataFrame) -> DataFrame:
 
 def stage_issues(raw_issues: DataFrame) -> DataFrame:
     """Issues with typed creation and close times."""
-    return raw_issues.where(F.col("issue_number").isNotNull()).select(
+    return raw_issues.select(
         "issue_number",
         "repo",
         "title",

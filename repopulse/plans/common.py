@@ -30,16 +30,19 @@ def feed(spark: SparkSession, data_dir: str, name: str, as_of: AsOf = None) -> D
     return snapshot.landed_by(df, as_of) if as_of is not None else df
 
 
-def commit_rows(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
-    return flatten.commit_rows(feed(spark, data_dir, COMMIT_FEED, as_of))
+def commit_rows(spark: SparkSession, data_dir: str, as_of: AsOf = None, validate: bool = False) -> DataFrame:
+    """Flattened commit rows; unvalidated (marked) unless ``validate``."""
+    return flatten.commit_rows(feed(spark, data_dir, COMMIT_FEED, as_of), validate)
 
 
-def pull_rows(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
-    return flatten.pull_request_rows(feed(spark, data_dir, PULL_FEED, as_of))
+def pull_rows(spark: SparkSession, data_dir: str, as_of: AsOf = None, validate: bool = False) -> DataFrame:
+    """Flattened pull-request rows; unvalidated (marked) unless ``validate``."""
+    return flatten.pull_request_rows(feed(spark, data_dir, PULL_FEED, as_of), validate)
 
 
-def issue_rows(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
-    return flatten.issue_rows(feed(spark, data_dir, ISSUE_FEED, as_of))
+def issue_rows(spark: SparkSession, data_dir: str, as_of: AsOf = None, validate: bool = False) -> DataFrame:
+    """Flattened issue rows; unvalidated (marked) unless ``validate``."""
+    return flatten.issue_rows(feed(spark, data_dir, ISSUE_FEED, as_of), validate)
 
 
 def commit_snapshot(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:

@@ -52,7 +52,7 @@ def ingest_commits(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         snapshot.raw_commits(snapshot.commit_snapshot(rows)),
         common.table_path(spark, data_dir, "raw_commits"),
-        probe=rows.where(F.col("sha").isNotNull()),
+        probe=rows.where(F.col("_valid") & F.col("sha").isNotNull()),
         columns=RAW_COMMIT_COLUMNS,
     )
 
@@ -66,7 +66,7 @@ def ingest_pull_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         snapshot.raw_pull_requests(snapshot.pull_request_snapshot(rows)),
         common.table_path(spark, data_dir, "raw_pull_requests"),
-        probe=rows.where(F.col("pr_number").isNotNull()),
+        probe=rows.where(F.col("_valid") & F.col("pr_number").isNotNull()),
         columns=RAW_PULL_COLUMNS,
     )
 
@@ -79,7 +79,7 @@ def ingest_issues(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         snapshot.raw_issues(snapshot.issue_snapshot(rows)),
         common.table_path(spark, data_dir, "raw_issues"),
-        probe=rows.where(F.col("issue_number").isNotNull()),
+        probe=rows.where(F.col("_valid") & F.col("issue_number").isNotNull()),
         columns=RAW_ISSUE_COLUMNS,
     )
 

@@ -36,8 +36,8 @@ def check_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame
     common.start(spark)
     keys = snapshot.raw_pull_requests(common.pull_snapshot(spark, data_dir)).select("repo", "pr_number")
     return quality.referential_integrity(
-        common.commit_rows(spark, data_dir).select("repo"),
-        common.pull_rows(spark, data_dir).select("repo"),
+        common.commit_rows(spark, data_dir, validate=True).select("repo"),
+        common.pull_rows(spark, data_dir, validate=True).select("repo"),
         flatten.parsed_objects(common.feed(spark, data_dir, ISSUE_FEED), "number BIGINT").select("repo"),
         common.catalog(spark, data_dir),
         flatten.listed_pull_requests(common.feed(spark, data_dir, ISSUE_FEED)),
