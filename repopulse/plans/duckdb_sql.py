@@ -51,17 +51,17 @@ _OBJECTS = """
 {name}_obj AS (
   SELECT repo, fetched_at, payload, json_keys(payload) AS k
   FROM {name}
-  WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END
+  WHERE {landed} AND CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END
 )"""
 
-FLAT_CTES = (
-    "WITH "
-    + _OBJECTS.format(name="commit_feed").strip()
-    + ",\n"
-    + _OBJECTS.format(name="pull_feed").strip()
-    + ",\n"
-    + _OBJECTS.format(name="issue_feed").strip()
-    + f""",
+
+def _objects(landed: str) -> str:
+    return "WITH " + ",\n".join(
+        _OBJECTS.format(name=n, landed=landed).strip() for n in ("commit_feed", "pull_feed", "issue_feed")
+    )
+
+
+_FLAT_BODY = f""",
 flat_commits AS (
   SELECT repo,
     json_extract_string(payload, '$.sha') AS sha,
@@ -113,11 +113,8 @@ flat_issues AS (
   FROM issue_feed_obj
   WHERE NOT list_contains(k, 'pull_request')
 )"""
-)
 
-SNAPSHOT_CTES = (
-    FLAT_CTES
-    + """,
+_SNAPSHOT_BODY = """,
 snap_commits AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY repo, sha ORDER BY _fetched_at DESC, _payload DESC) AS rn
@@ -135,11 +132,8 @@ snap_issues AS (
       ORDER BY _updated_ts DESC NULLS LAST, _fetched_at DESC, _payload DESC) AS rn
     FROM flat_issues WHERE issue_number IS NOT NULL) WHERE rn = 1
 )"""
-)
 
-STAGING_CTES = (
-    SNAPSHOT_CTES
-    + f""",
+_STAGING_BODY = f""",
 stg_commits AS (
   SELECT sha, repo, author_login, author_name, message,
     {_ts('committed_at')} AS committed_at,
@@ -161,11 +155,8 @@ stg_issues AS (
     resolution_hours, comments
   FROM snap_issues
 )"""
-)
 
-MART_CTES = (
-    STAGING_CTES
-    + f""",
+_MART_BODY = f""",
 pr_author AS (
   SELECT repo, author_login, count(*) AS total_prs,
     count(*) FILTER (WHERE is_merged) AS merged_prs,
@@ -211,7 +202,22 @@ repo_health_metrics AS (
     ((2 * p.merged_prs * 100 + 12) // 24)::DOUBLE / 100.0 AS avg_weekly_deploys
   FROM pr_repo p LEFT JOIN issue_repo i ON p.repo = i.repo
 )"""
-)
+
+
+def layers(as_of: str | None = None, upto: str = "mart") -> str:
+    """The common table expressions up to ``upto`` ('flat', 'snapshot',
+    'staging' or 'mart') over the rows landed by ``as_of`` (all when
+    None)."""
+    landed = "true" if as_of is None else f"fetched_at <= TIMESTAMPTZ '{as_of}'"
+    parts = [_objects(landed), _FLAT_BODY, _SNAPSHOT_BODY, _STAGING_BODY, _MART_BODY]
+    depth = {"flat": 2, "snapshot": 3, "staging": 4, "mart": 5}[upto]
+    return "".join(parts[:depth])
+
+
+FLAT_CTES = layers(upto="flat")
+SNAPSHOT_CTES = layers(upto="snapshot")
+STAGING_CTES = layers(upto="staging")
+MART_CTES = layers(upto="mart")
 
 FLATTEN_COMMITS_SQL = FLAT_CTES + """
 SELECT repo, sha, author_login, author_name, message, committed_at, extracted_at FROM flat_commits"""
@@ -340,6 +346,224 @@ MERGE_RATE_VS_DEPLOYS_SQL = MART_CTES + """
 SELECT repo, avg_weekly_deploys, merged_prs::DOUBLE / total_prs AS merge_rate, total_prs
 FROM repo_health_metrics"""
 
+AS_OF = "2024-01-01 00:00:00+00"
+
+PULL_REQUEST_SNAPSHOT_AS_OF_SQL = layers(AS_OF, "snapshot") + """
+SELECT repo, pr_number, title, state, author_login, created_at, merged_at, closed_at,
+  cycle_time_hours, review_comments, commits, additions, deletions, extracted_at FROM snap_pulls"""
+
+REPO_HEALTH_AS_OF_SQL = layers(AS_OF, "mart") + f"""
+SELECT TIMESTAMPTZ '{AS_OF}' AS as_of, * FROM repo_health_metrics"""
+
+STAGING_SCHEMA_TESTS_SQL = STAGING_CTES + """,
+tests AS (
+  SELECT 'stg_commits' AS table_name, 1 AS rule_no, 'sha not null' AS rule, 'error' AS severity,
+    (SELECT count(*) FROM stg_commits WHERE sha IS NULL) AS failures
+  UNION ALL SELECT 'stg_commits', 2, 'sha unique', 'error',
+    (SELECT count(*) FROM (SELECT sha FROM stg_commits WHERE sha IS NOT NULL GROUP BY sha HAVING count(*) > 1))
+  UNION ALL SELECT 'stg_commits', 3, 'repo not null', 'error', (SELECT count(*) FROM stg_commits WHERE repo IS NULL)
+  UNION ALL SELECT 'stg_commits', 4, 'committed_at not null', 'error',
+    (SELECT count(*) FROM stg_commits WHERE committed_at IS NULL)
+  UNION ALL SELECT 'stg_pull_requests', 1, 'pr_number not null', 'error',
+    (SELECT count(*) FROM stg_pull_requests WHERE pr_number IS NULL)
+  UNION ALL SELECT 'stg_pull_requests', 2, 'repo not null', 'error',
+    (SELECT count(*) FROM stg_pull_requests WHERE repo IS NULL)
+  UNION ALL SELECT 'stg_pull_requests', 3, 'cycle_time_hours not null', 'warn',
+    (SELECT count(*) FROM stg_pull_requests WHERE cycle_time_hours IS NULL)
+  UNION ALL SELECT 'stg_issues', 1, 'issue_number not null', 'error',
+    (SELECT count(*) FROM stg_issues WHERE issue_number IS NULL)
+  UNION ALL SELECT 'stg_issues', 2, 'repo not null', 'error', (SELECT count(*) FROM stg_issues WHERE repo IS NULL)
+)
+SELECT table_name, CAST(rule_no AS INTEGER) AS rule_no, rule, severity, CAST(failures AS BIGINT) AS failures,
+  failures = 0 AS passed FROM tests"""
+
+EXPECTATION_SUITE_SQL = STAGING_CTES + """,
+c AS (
+  SELECT count(*) AS n, count(*) FILTER (WHERE sha IS NULL) AS sha_null, count(DISTINCT sha) AS sha_distinct,
+    count(*) FILTER (WHERE repo IS NULL) AS repo_null, count(*) FILTER (WHERE committed_at IS NULL) AS ts_null,
+    count(author_login) AS authors,
+    count(*) FILTER (WHERE repo IS NULL
+      OR repo NOT IN (SELECT repo FROM repo_catalog WHERE tracked AND repo IS NOT NULL)) AS untracked
+  FROM stg_commits
+),
+p AS (
+  SELECT count(*) AS n, count(*) FILTER (WHERE pr_number IS NULL) AS num_null,
+    count(*) FILTER (WHERE repo IS NULL) AS repo_null,
+    count(*) FILTER (WHERE state IS NULL OR state NOT IN ('open', 'closed')) AS bad_state,
+    count(*) FILTER (WHERE cycle_time_hours < 0) AS neg_cycle, count(*) FILTER (WHERE review_comments < 0) AS neg_rc,
+    count(*) FILTER (WHERE commits < 0) AS neg_commits, count(author_login) AS authors,
+    count(*) FILTER (WHERE is_merged AND merged_at IS NULL) AS merged_without_time
+  FROM stg_pull_requests
+),
+i AS (
+  SELECT count(*) AS n, count(*) FILTER (WHERE issue_number IS NULL) AS num_null,
+    count(*) FILTER (WHERE repo IS NULL) AS repo_null, count(*) FILTER (WHERE resolution_hours < 0) AS neg_res,
+    count(*) FILTER (WHERE comments < 0) AS neg_comments,
+    count(*) FILTER (WHERE state IS NULL OR state <> 'closed') AS not_closed
+  FROM stg_issues
+),
+suite AS (
+  SELECT 'stg_commits' AS table_name, 1 AS rule_no, 'sha not null' AS rule, sha_null = 0 AS passed FROM c
+  UNION ALL SELECT 'stg_commits', 2, 'sha unique', sha_distinct = n FROM c
+  UNION ALL SELECT 'stg_commits', 3, 'repo not null', repo_null = 0 FROM c
+  UNION ALL SELECT 'stg_commits', 4, 'committed_at not null', ts_null = 0 FROM c
+  UNION ALL SELECT 'stg_commits', 5, 'every repo is a tracked repo_catalog repo', untracked = 0 FROM c
+  UNION ALL SELECT 'stg_commits', 6, 'author_login share >= 0.8', coalesce(authors / nullif(n, 0) >= 0.8, false) FROM c
+  UNION ALL SELECT 'stg_commits', 7, 'rows >= 2000', n >= 2000 FROM c
+  UNION ALL SELECT 'stg_pull_requests', 1, 'pr_number not null', num_null = 0 FROM p
+  UNION ALL SELECT 'stg_pull_requests', 2, 'repo not null', repo_null = 0 FROM p
+  UNION ALL SELECT 'stg_pull_requests', 3, 'every state is ''open'' or ''closed''', bad_state = 0 FROM p
+  UNION ALL SELECT 'stg_pull_requests', 4, 'no cycle_time_hours < 0', neg_cycle = 0 FROM p
+  UNION ALL SELECT 'stg_pull_requests', 5, 'no review_comments < 0', neg_rc = 0 FROM p
+  UNION ALL SELECT 'stg_pull_requests', 6, 'no commits < 0', neg_commits = 0 FROM p
+  UNION ALL SELECT 'stg_pull_requests', 7, 'rows from 2000 to 3000', n BETWEEN 2000 AND 3000 FROM p
+  UNION ALL SELECT 'stg_pull_requests', 8, 'author_login share >= 0.9',
+    coalesce(authors / nullif(n, 0) >= 0.9, false) FROM p
+  UNION ALL SELECT 'stg_pull_requests', 9, 'every is_merged row has merged_at', merged_without_time = 0 FROM p
+  UNION ALL SELECT 'stg_issues', 1, 'issue_number not null', num_null = 0 FROM i
+  UNION ALL SELECT 'stg_issues', 2, 'repo not null', repo_null = 0 FROM i
+  UNION ALL SELECT 'stg_issues', 3, 'no resolution_hours < 0', neg_res = 0 FROM i
+  UNION ALL SELECT 'stg_issues', 4, 'no comments < 0', neg_comments = 0 FROM i
+  UNION ALL SELECT 'stg_issues', 5, 'rows >= 500', n >= 500 FROM i
+  UNION ALL SELECT 'stg_issues', 6, 'every state is ''closed''', not_closed = 0 FROM i
+)"""
+
+STAGING_EXPECTATION_SUITE_SQL = EXPECTATION_SUITE_SQL + """
+SELECT table_name, CAST(rule_no AS INTEGER) AS rule_no, rule, passed FROM suite"""
+
+QUALITY_SUMMARY_SQL = EXPECTATION_SUITE_SQL + """
+SELECT count(*) FILTER (WHERE passed) AS passed, count(*) FILTER (WHERE NOT passed) AS failed, count(*) AS total
+FROM suite"""
+
+REFERENTIAL_INTEGRITY_SQL = SNAPSHOT_CTES + """,
+checks AS (
+  SELECT 'commit_repo_in_catalog' AS check_name,
+    (SELECT count(*) FROM commit_feed_obj WHERE repo NOT IN (SELECT repo FROM repo_catalog)) AS orphan_rows
+  UNION ALL SELECT 'pull_repo_in_catalog',
+    (SELECT count(*) FROM pull_feed_obj WHERE repo NOT IN (SELECT repo FROM repo_catalog))
+  UNION ALL SELECT 'issue_repo_in_catalog',
+    (SELECT count(*) FROM issue_feed_obj WHERE repo NOT IN (SELECT repo FROM repo_catalog))
+  UNION ALL SELECT 'issue_pull_request_in_pulls',
+    (SELECT count(*) FROM issue_feed_obj o
+     WHERE list_contains(k, 'pull_request')
+       AND TRY_CAST(json_extract_string(payload, '$.number') AS BIGINT) IS NOT NULL
+       AND NOT EXISTS (SELECT 1 FROM snap_pulls s WHERE s.repo = o.repo
+                       AND s.pr_number = TRY_CAST(json_extract_string(o.payload, '$.number') AS BIGINT)))
+)
+SELECT check_name, CAST(orphan_rows AS BIGINT) AS orphan_rows, orphan_rows = 0 AS passed FROM checks"""
+
+
+def _quarantine(feed: str, key: str) -> str:
+    return f"""
+SELECT * FROM (
+  SELECT '{feed}' AS feed, repo, fetched_at, payload,
+    CASE
+      WHEN NOT (CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END) THEN 'invalid_json'
+      WHEN {key} IS NULL THEN 'missing_key'
+    END AS reason
+  FROM {feed}) WHERE reason IS NOT NULL"""
+
+
+QUARANTINE_SQL = " UNION ALL ".join([
+    _quarantine("commit_feed", "json_extract_string(payload, '$.sha')"),
+    _quarantine("pull_feed", "TRY_CAST(json_extract_string(payload, '$.number') AS BIGINT)"),
+    _quarantine("issue_feed", "TRY_CAST(json_extract_string(payload, '$.number') AS BIGINT)"),
+])
+
+# The eight model features, in model order.
+_FEATURES = ["review_comments", "commits", "additions", "deletions", "author_avg_cycle_time",
+             "author_merge_rate", "author_avg_review_comments", "author_total_prs"]
+
+TRAINING_CTES = MART_CTES + """,
+features AS (
+  SELECT p.repo, p.pr_number, p.author_login, p.cycle_time_hours, p.review_comments, p.commits,
+    p.additions, p.deletions, p.is_merged,
+    coalesce(d.avg_cycle_time_hours, 0.0) AS author_avg_cycle_time,
+    coalesce(d.merge_rate, 0.0) AS author_merge_rate,
+    coalesce(d.avg_review_comments, 0.0) AS author_avg_review_comments,
+    coalesce(d.total_prs, 0) AS author_total_prs
+  FROM stg_pull_requests p LEFT JOIN developer_metrics d ON p.repo = d.repo AND p.author_login = d.author_login
+  WHERE p.author_login IS NOT NULL
+),
+medians AS (
+  SELECT """ + ", ".join(
+    f"median({f})::DOUBLE AS m_{f}, count(*) FILTER (WHERE {f} IS NULL) AS n_{f}" for f in _FEATURES
+) + """
+  FROM features
+),
+matrix AS (
+  SELECT repo, pr_number, """ + ", ".join(
+    f"coalesce({f}::DOUBLE, (SELECT m_{f} FROM medians)) AS {f}" for f in _FEATURES
+) + """,
+    CASE WHEN is_merged THEN 1.0 ELSE 0.0 END AS label
+  FROM features
+)"""
+
+PR_AUTHOR_FEATURES_SQL = TRAINING_CTES + "\nSELECT * FROM features"
+
+CLASS_DISTRIBUTION_SQL = TRAINING_CTES + """
+SELECT CAST(is_merged AS INTEGER) AS label, count(*) AS prs FROM features GROUP BY 1"""
+
+FEATURE_MEDIANS_SQL = TRAINING_CTES + "\n" + " UNION ALL ".join(
+    f"SELECT '{f}' AS feature, CAST({i + 1} AS INTEGER) AS position, m_{f} AS median, n_{f} AS nulls FROM medians"
+    for i, f in enumerate(_FEATURES)
+)
+
+FEATURE_MATRIX_SQL = TRAINING_CTES + "\nSELECT * FROM matrix"
+
+STRATIFIED_SPLIT_SQL = TRAINING_CTES + """,
+class_n AS (SELECT label, count(*) AS n FROM matrix GROUP BY label),
+total AS (SELECT sum(n) AS n, (sum(n) + 4) // 5 AS t FROM class_n),
+base AS (
+  SELECT c.label, c.n, (total.t * c.n) // total.n AS q,
+    total.t * c.n - ((total.t * c.n) // total.n) * total.n AS frac
+  FROM class_n c, total
+),
+quota AS (
+  SELECT label, q + CASE WHEN row_number() OVER (ORDER BY frac DESC, n DESC, label DESC)
+      <= (SELECT t FROM total) - (SELECT sum(q) FROM base) THEN 1 ELSE 0 END AS quota
+  FROM base
+),
+ranked AS (
+  SELECT m.repo, m.pr_number, m.label,
+    row_number() OVER (PARTITION BY m.label ORDER BY md5('42|' || m.repo || '|' || CAST(m.pr_number AS VARCHAR)),
+                       m.repo, m.pr_number) AS r
+  FROM matrix m
+)
+SELECT r.repo, r.pr_number, r.label, CASE WHEN r.r <= q.quota THEN 'test' ELSE 'train' END AS split
+FROM ranked r JOIN quota q ON r.label = q.label"""
+
+CLASSIFICATION_METRICS_SQL = TRAINING_CTES + """,
+conf AS (
+  SELECT count(*) FILTER (WHERE is_merged AND author_merge_rate > 0.5) AS tp,
+    count(*) FILTER (WHERE NOT is_merged AND author_merge_rate > 0.5) AS fp,
+    count(*) FILTER (WHERE NOT is_merged AND NOT author_merge_rate > 0.5) AS tn,
+    count(*) FILTER (WHERE is_merged AND NOT author_merge_rate > 0.5) AS fn
+  FROM features
+)
+SELECT tp, fp, tn, fn,
+  coalesce((tp + tn) / nullif(tp + fp + tn + fn, 0), 0.0) AS accuracy,
+  coalesce(tp / nullif(tp + fp, 0), 0.0) AS precision,
+  coalesce(tp / nullif(tp + fn, 0), 0.0) AS recall,
+  coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0.0) AS f1
+FROM conf"""
+
+ROC_AUC_SQL = TRAINING_CTES + """,
+by_score AS (
+  SELECT author_merge_rate AS score, count(*) AS c, count(*) FILTER (WHERE is_merged) AS pos
+  FROM features GROUP BY 1
+),
+ranks AS (
+  SELECT pos, coalesce(sum(c) OVER (ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+    + (c + 1) / 2.0 AS avg_rank
+  FROM by_score
+),
+tot AS (SELECT count(*) FILTER (WHERE is_merged) AS p, count(*) FILTER (WHERE NOT is_merged) AS n FROM features)
+SELECT CASE WHEN p > 0 AND n > 0 THEN
+    ((SELECT sum(pos * avg_rank) FROM ranks) - p * (p + 1) / 2.0) / (p * n) END AS auc,
+  p AS positives, n AS negatives
+FROM tot"""
+
 # Query name -> DuckDB statement of its result.
 BY_QUERY = {
     "flatten_commits": FLATTEN_COMMITS_SQL,
@@ -373,4 +597,18 @@ BY_QUERY = {
     "contributor_leaderboard": CONTRIBUTOR_LEADERBOARD_SQL,
     "repo_kpi_cards": REPO_KPI_CARDS_SQL,
     "merge_rate_vs_deploys": MERGE_RATE_VS_DEPLOYS_SQL,
+    "pull_request_snapshot_as_of": PULL_REQUEST_SNAPSHOT_AS_OF_SQL,
+    "repo_health_as_of": REPO_HEALTH_AS_OF_SQL,
+    "staging_schema_tests": STAGING_SCHEMA_TESTS_SQL,
+    "staging_expectation_suite": STAGING_EXPECTATION_SUITE_SQL,
+    "quality_summary": QUALITY_SUMMARY_SQL,
+    "check_referential_integrity": REFERENTIAL_INTEGRITY_SQL,
+    "quarantine_bad_payloads": QUARANTINE_SQL,
+    "pr_author_features": PR_AUTHOR_FEATURES_SQL,
+    "class_distribution": CLASS_DISTRIBUTION_SQL,
+    "feature_medians": FEATURE_MEDIANS_SQL,
+    "feature_matrix": FEATURE_MATRIX_SQL,
+    "stratified_split": STRATIFIED_SPLIT_SQL,
+    "classification_metrics": CLASSIFICATION_METRICS_SQL,
+    "roc_auc": ROC_AUC_SQL,
 }
