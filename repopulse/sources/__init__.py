@@ -8,8 +8,10 @@ from repopulse.sources.feeds import (
     REPO_CATALOG,
     read_catalog,
     read_feed,
+    read_feeds,
     stream_feed,
 )
+from repopulse.sources.pages import read_landed_json_lines, read_landed_pages
 from repopulse.sources.tables import publish, read_table, table_exists, write_snapshot
 
 __all__ = [
@@ -21,6 +23,9 @@ __all__ = [
     "publish",
     "read_catalog",
     "read_feed",
+    "read_feeds",
+    "read_landed_json_lines",
+    "read_landed_pages",
     "read_table",
     "stream_feed",
     "table_exists",

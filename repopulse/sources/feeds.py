@@ -29,6 +29,14 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(table_location(data_dir, name))
 
 
+def read_feeds(spark: SparkSession, data_dirs: list[str], name: str) -> DataFrame:
+    """One feed over several landing folders (for example one per
+    repository or per extraction host) as a single multi-path scan.
+    Rows are concatenated as landed: duplicates are kept, as the snapshot
+    resolves them."""
+    return spark.read.schema(FEED_SCHEMA).parquet(*[table_location(d, name) for d in data_dirs])
+
+
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog of watched repositories."""
     return spark.read.schema(CATALOG_SCHEMA).parquet(
