@@ -515,9 +515,9 @@ STRATIFIED_SPLIT_SQL = TRAINING_CTES + """,
 class_n AS (SELECT label, count(*) AS n FROM matrix GROUP BY label),
 total AS (SELECT sum(n) AS n, (sum(n) + 4) // 5 AS t FROM class_n),
 base AS (
-  SELECT c.label, c.n, (total.t * c.n) // total.n AS q,
-    total.t * c.n - ((total.t * c.n) // total.n) * total.n AS frac
-  FROM class_n c, total
+  SELECT label, n, ((SELECT t FROM total) * n) // (SELECT n FROM total) AS q,
+    (SELECT t FROM total) * n - (((SELECT t FROM total) * n) // (SELECT n FROM total)) * (SELECT n FROM total) AS frac
+  FROM class_n
 ),
 quota AS (
   SELECT label, q + CASE WHEN row_number() OVER (ORDER BY frac DESC, n DESC, label DESC)
