@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from repopulse.functions.numeric import hundredths, mean_aggs, ratio_to_hundredths, rounded_mean
 from repopulse.functions.text import split_labels
-from repopulse.functions.time import calendar_year, sunday_week, whole_hours
+from repopulse.functions.time import calendar_year, parse_api_time, sunday_week, whole_hours
+from repopulse.operators.snapshot import instant
 from repopulse.schemas import DEVELOPER_METRICS_COLUMNS, REPO_HEALTH_COLUMNS
 
 # Deploy frequency divides all merges by this many weeks.
@@ -334,3 +335,94 @@ def repo_health_metrics(
         )
         .select(*REPO_HEALTH_COLUMNS)
     )
+
+
+# ------------------------------------------------------ activity by bots
+
+# Logins of automation accounts end with this suffix (compared without case).
+BOT_SUFFIX = "[bot]"
+
+
+def is_bot(login: Column) -> Column:
+    """True for automation accounts (login ending in '[bot]'), False for
+    others, NULL for an unknown author."""
+    return F.lower(login).endswith(BOT_SUFFIX)
+
+
+def bot_activity_share(stg_pull_requests: DataFrame, stg_commits: DataFrame) -> DataFrame:
+    """Per repository and Sunday-based week: pull requests opened and
+    commits authored, how many of each came from bot accounts, and the bot
+    shares.  Pull requests count in the week they were created, commits in
+    their commit week; unknown authors count as people.  Both inputs are
+    unioned and aggregated once."""
+    prs = stg_pull_requests.select(
+        "repo",
+        calendar_year(F.col("created_at")).alias("year"),
+        sunday_week(F.col("created_at")).alias("week"),
+        _long(1).alias("pr"),
+        F.coalesce(is_bot(F.col("author_login")), F.lit(False)).cast("long").alias("bot_pr"),
+        _long(0).alias("commit"),
+        _long(0).alias("bot_commit"),
+    )
+    commits = stg_commits.select(
+        "repo",
+        F.col("commit_year").alias("year"),
+        F.col("commit_week").alias("week"),
+        _long(0).alias("pr"),
+        _long(0).alias("bot_pr"),
+        _long(1).alias("commit"),
+        F.coalesce(is_bot(F.col("author_login")), F.lit(False)).cast("long").alias("bot_commit"),
+    )
+    return (
+        prs.unionByName(commits)
+        .groupBy("repo", "year", "week")
+        .agg(
+            F.sum("pr").alias("pull_requests"),
+            F.sum("bot_pr").alias("bot_pull_requests"),
+            F.sum("commit").alias("commits"),
+            F.sum("bot_commit").alias("bot_commits"),
+        )
+        .select(
+            "repo",
+            "year",
+            "week",
+            "pull_requests",
+            "bot_pull_requests",
+            F.try_divide(F.col("bot_pull_requests").cast("double"), F.col("pull_requests").cast("double"))
+            .alias("bot_pull_request_share"),
+            "commits",
+            "bot_commits",
+            F.try_divide(F.col("bot_commits").cast("double"), F.col("commits").cast("double"))
+            .alias("bot_commit_share"),
+        )
+    )
+
+
+def stale_open_pull_requests(pull_snapshot: DataFrame, as_of, idle_days: int = 30) -> DataFrame:
+    """Pull requests whose latest version (landed by ``as_of``) is open and
+    was last updated more than ``idle_days`` days before ``as_of``, with
+    whole days idle and days since creation.  A pull request with no update
+    time is judged by its creation time."""
+    at = instant(as_of)
+    last = F.coalesce(F.col("_updated_ts"), parse_api_time(F.col("created_at")))
+    return (
+        pull_snapshot.where(F.col("state") == "open")
+        .select(
+            "repo",
+            "pr_number",
+            "author_login",
+            "title",
+            last.alias("last_activity"),
+            parse_api_time(F.col("created_at")).alias("created"),
+        )
+        .where(F.col("last_activity") < at - F.make_interval(days=F.lit(int(idle_days))))
+        .select(
+            "repo",
+            "pr_number",
+            "author_login",
+            "title",
+            F.col("last_activity").alias("updated_at"),
+            F.floor((F.unix_seconds(at) - F.unix_seconds(F.col("last_activity"))) / 86400).cast("long").alias("days_idle"),
+            F.floor((F.unix_seconds(at) - F.unix_seconds(F.col("created"))) / 86400).cast("long").alias("days_open"),
+        )
+    )

@@ -101,7 +101,7 @@ def raw_issues(snapshot: DataFrame) -> DataFrame:
 def landed_by(feed: DataFrame, as_of: dt.datetime | str) -> DataFrame:
     """Feed rows landed at or before ``as_of``; the predicate reaches the
     Parquet scan, so later row groups are skipped."""
-    return feed.where(F.col("fetched_at") <= _instant(as_of))
+    return feed.where(F.col("fetched_at") <= instant(as_of))
 
 
 def commit_lookback(
@@ -110,7 +110,7 @@ def commit_lookback(
     """Snapshot commits whose commit date (committer date, else author date)
     is at or after ``as_of`` minus ``days_back`` days.  Later dates are kept;
     commits with neither date are dropped."""
-    start = _instant(as_of) - F.make_interval(days=F.lit(int(days_back)))
+    start = instant(as_of) - F.make_interval(days=F.lit(int(days_back)))
     return snapshot.where(parse_api_time(F.col("_commit_date_text")) >= start)
 
 
@@ -146,7 +146,7 @@ def recent_items_per_repo(snapshot: DataFrame, n: int = 500) -> DataFrame:
     )
 
 
-def _instant(value: dt.datetime | str) -> Column:
+def instant(value: dt.datetime | str) -> Column:
     """An instant parameter as a TIMESTAMP literal (text is read as UTC)."""
     if isinstance(value, dt.datetime):
         if value.tzinfo is None:

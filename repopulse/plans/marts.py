@@ -123,3 +123,23 @@ def repo_health_as_of(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_A
     common.start(spark)
     mart = repo_health_frame(spark, data_dir, as_of)
     return mart.select(F.to_timestamp(F.lit(as_of)).alias("as_of"), *REPO_HEALTH_COLUMNS)
+
+
+STALE_AS_OF = "2024-04-01T00:00:00Z"
+
+
+def bot_activity_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly pull requests and commits per repository with the share made
+    by bot accounts."""
+    common.start(spark)
+    c, p, _ = common.staging_views(spark, data_dir)
+    return metrics.bot_activity_share(p, c)
+
+
+def stale_open_pull_requests(
+    spark: SparkSession, data_dir: str, as_of: str = STALE_AS_OF, idle_days: int = 30
+) -> DataFrame:
+    """Open pull requests idle for more than ``idle_days`` days at ``as_of``,
+    from the snapshot of the rows landed by then."""
+    common.start(spark)
+    return metrics.stale_open_pull_requests(common.pull_snapshot(spark, data_dir, as_of), as_of, idle_days)
