@@ -40,6 +40,17 @@ def split_landing(sf001, scratch):
     return folder
 
 
+def test_stream_marts_match_batch_on_odd_rows(spark, odd, scratch):
+    folder = f"{scratch}/stream_odd"
+    for name in ("commit_feed", "pull_feed", "issue_feed"):
+        _split_feed(odd, folder, name, parts=4)
+    assert _same(jobs.stream_ingest_issues(spark, folder, max_files=1), ingest.ingest_issues(spark, odd))
+    assert _same(jobs.stream_developer_metrics(spark, folder, max_files=2),
+                 marts.build_developer_metrics(spark, odd))
+    assert _same(jobs.stream_repo_weekly_activity(spark, folder, max_files=2),
+                 marts.repo_weekly_activity(spark, odd))
+
+
 def test_stream_ingest_pull_requests_restart(spark, sf001, scratch):
     folder = f"{scratch}/stream_restart"
     _split_feed(sf001, folder, "pull_feed", parts=6, upto=2)
@@ -105,3 +116,23 @@ def test_refresh_retries_and_resumes(spark, scratch):
     second = dict(tuple(r) for r in refresh.daily_refresh(spark, folder, day, retry_delay=0, steps=steps).collect())
     assert set(second.values()) == {"succeeded"}
     assert calls == ["build", "test", "validate", "train"]
+
+
+def test_refresh_end_to_end(spark, sf0001):
+    from repopulse.plans import common
+    from repopulse.sources.tables import table_exists
+
+    out = [tuple(r) for r in refresh.daily_refresh(spark, sf0001, dt.date(2024, 2, 1), retry_delay=0).collect()]
+    assert [s for s, _ in out] == list(refresh.STEPS)
+    statuses = dict(out)
+    assert statuses["ingest"] == statuses["build"] == "succeeded"
+    for table in ("raw_commits", "raw_pull_requests", "raw_issues", "developer_metrics", "repo_health_metrics",
+                  "schema_test_results"):
+        assert table_exists(spark, common.table_path(spark, sf0001, table))
+    tests = spark.read.parquet(common.table_path(spark, sf0001, "schema_test_results"))
+    error_failed = tests.where("severity = 'error' AND NOT passed").count() > 0
+    assert statuses["test"] == ("failed" if error_failed else "succeeded")
+    if error_failed:
+        assert statuses["validate"] == statuses["train"] == "skipped"
+    else:
+        assert statuses["validate"] == "succeeded"
