@@ -112,9 +112,11 @@ def partitioned_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     common.start(spark)
     dev_path = common.table_path(spark, data_dir, "by_repo/developer_metrics")
     health_path = common.table_path(spark, data_dir, "by_repo/repo_health_metrics")
-    developer_metrics_frame(spark, data_dir).write.mode("overwrite").partitionBy("repo").parquet(dev_path)
+    developer = developer_metrics_frame(spark, data_dir)
+    developer.write.mode("overwrite").partitionBy("repo").parquet(dev_path)
     repo_health_frame(spark, data_dir).write.mode("overwrite").partitionBy("repo").parquet(health_path)
-    return read_table(spark, dev_path, DEVELOPER_METRICS_COLUMNS)
+    # the declared schema keeps repo a string whatever its folder names look like
+    return spark.read.schema(developer.schema).parquet(dev_path).select(*DEVELOPER_METRICS_COLUMNS)
 
 
 def repo_health_as_of(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

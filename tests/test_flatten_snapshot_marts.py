@@ -198,3 +198,18 @@ def test_time_travel_matches_filtered_feed(spark, sf001):
     late = ingest.pull_request_snapshot_as_of(spark, sf001, "2030-01-01T00:00:00Z")
     full = ingest.ingest_pull_requests(spark, sf001)
     assert late.exceptAll(full).count() == 0 and full.exceptAll(late).count() == 0
+
+
+def test_partitioned_marts_rewrite(spark, scratch):
+    from repopulse.plans import common
+
+    folder = f"{scratch}/partitioned"
+    pulls = [("a/x", "2024-01-03T06:00:00Z", pr(1, "u1")), ("b/y", "2024-01-03T06:00:00Z", pr(1, "u2"))]
+    write_landing(spark, folder, {"pull_feed": pulls})
+    assert sorted(r.repo for r in marts.partitioned_marts(spark, folder).collect()) == ["a/x", "b/y"]
+    path = common.table_path(spark, folder, "by_repo/developer_metrics")
+    one = spark.read.parquet(path).where("repo = 'a/x'")
+    assert [r.author_login for r in one.collect()] == ["u1"]
+    write_landing(spark, folder, {"pull_feed": pulls[:1]})
+    assert [r.repo for r in marts.partitioned_marts(spark, folder).collect()] == ["a/x"]
+    assert spark.read.parquet(path).where("repo = 'b/y'").count() == 0
