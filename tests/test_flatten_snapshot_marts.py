@@ -101,8 +101,8 @@ def test_flatten_absent_and_null(spark):
                                          "created_at": T0, "updated_at": T0, "closed_at": None,
                                          "merged_at": None, "review_comments": None}),
         ("o/r", "2024-01-02T06:00:00Z", {"number": 2, "title": None, "created_at": T0, "updated_at": T0}),
-        ("o/r", "2024-01-02T06:00:00Z", '{"number": 3, "title": "cut'),
-        ("o/r", "2024-01-02T06:00:00Z", "[1, 2]"),
+        ("o/r", "2024-01-02T06:00:00Z", '{"number": 3, "title": "cut'),  # made-up truncated payload
+        ("o/r", "2024-01-02T06:00:00Z", "[1, 2]"),  # made-up non-object payload
     ])
     rows = {r.pr_number: r for r in flatten.flatten_pull_requests(feed).collect()}
     assert set(rows) == {1, 2}
@@ -185,7 +185,7 @@ def test_empty_ingest_keeps_previous_table(spark, scratch):
     folder = f"{scratch}/empty_ingest"
     write_landing(spark, folder, {"pull_feed": [("a/x", "2024-01-03T06:00:00Z", pr(1, "u1"))]})
     assert ingest.ingest_pull_requests(spark, folder).count() == 1
-    write_landing(spark, folder, {"pull_feed": [("a/x", "2024-01-04T06:00:00Z", "{not json")]})
+    write_landing(spark, folder, {"pull_feed": [("a/x", "2024-01-04T06:00:00Z", "{not json")]})  # made up
     assert ingest.ingest_pull_requests(spark, folder).count() == 1
 
 
@@ -213,3 +213,15 @@ def test_partitioned_marts_rewrite(spark, scratch):
     write_landing(spark, folder, {"pull_feed": pulls[:1]})
     assert [r.repo for r in marts.partitioned_marts(spark, folder).collect()] == ["a/x"]
     assert spark.read.parquet(path).where("repo = 'b/y'").count() == 0
+
+
+def test_truncated_landing_never_hides_a_valid_version(spark):
+    valid = pr(9, "u", "2024-01-03T00:00:00Z")
+    # made-up truncated landing of the same item, later and with a later update time
+    truncated = '{"number": 9, "updated_at": "2024-02-01T00:00:00Z", "state": "open", "title": "cut'
+    feed = feed_frame(spark, [("o/r", "2024-01-03T06:00:00Z", valid), ("o/r", "2024-02-01T06:00:00Z", truncated)])
+    for parts in (1, 2):
+        rows = snapshot.pull_request_snapshot(flatten.pull_request_rows(feed.repartition(parts), validate=False)).collect()
+        assert [(r.pr_number, r.state) for r in rows] == [(9, "closed")]
+    only_bad = feed_frame(spark, [("o/r", "2024-02-01T06:00:00Z", truncated)])
+    assert snapshot.pull_request_snapshot(flatten.pull_request_rows(only_bad, validate=False)).count() == 0
