@@ -25,8 +25,26 @@ def table_location(data_dir: str, name: str) -> str:
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One landed feed with the declared ``(repo, fetched_at, payload)``
-    schema."""
-    return spark.read.schema(FEED_SCHEMA).parquet(table_location(data_dir, name))
+    schema, spread over the session's parallelism when its files give too
+    few splits."""
+    return spread(spark.read.schema(FEED_SCHEMA).parquet(table_location(data_dir, name)))
+
+
+def spread(feed: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Hash-distribute landed rows over ``min_partitions`` tasks (default:
+    the session's parallelism) when the scan yields fewer splits.
+
+    Parsing JSON costs far more CPU than reading it, and a feed stored as
+    a few large single-row-group files would otherwise be parsed by that
+    many tasks.  A large feed already yields many splits and is returned
+    unchanged, so no shuffle is added at scale.  Rows are distributed by
+    (repo, fetched_at), which spreads even the busiest repository; filters
+    on the landing columns (time travel) still reach the scan.
+    """
+    target = min_partitions or feed.sparkSession.sparkContext.defaultParallelism
+    if feed.rdd.getNumPartitions() >= target:
+        return feed
+    return feed.repartition(target, "repo", "fetched_at")
 
 
 def read_feeds(spark: SparkSession, data_dirs: list[str], name: str) -> DataFrame:
