@@ -2,9 +2,10 @@
 stratified split, scaling, an MLlib logistic regression, scoring and
 evaluation.
 
-Only summary numbers reach the driver (two class counts, eight medians,
-sixteen scaling statistics, at most two split boundaries and the model's
-coefficients); every row-level step runs on the executors.
+Only summary numbers reach the driver (two class counts, eight medians and
+their bounded selection histograms, sixteen scaling statistics, at most two
+split boundaries and the model's coefficients); every row-level step runs on
+the executors.
 """
 
 from __future__ import annotations
@@ -103,13 +104,112 @@ def _feature_stats(features: DataFrame, agg, names: Sequence[str]) -> DataFrame:
     return row.select(F.inline(F.array(*entries)))
 
 
-def feature_medians(features: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
+# Largest number of distinct values an exact median keeps in one task.
+MEDIAN_DISTINCT_BUDGET = 1_000_000
+# Buckets per refinement step of the distributed selection.
+SELECTION_FANOUT = 256
+
+
+def kth_smallest(values: DataFrame, k: int, budget: int = MEDIAN_DISTINCT_BUDGET,
+                 fanout: int = SELECTION_FANOUT) -> float:
+    """The ``k``-th smallest (0-based) of the non-NULL column ``v``.
+
+    Distributed selection: while the candidate range holds more than
+    ``budget`` distinct values, a quantile sketch cuts it into about
+    ``fanout`` buckets, each bucket is counted (a partial aggregate with one
+    row per bucket), and the search narrows to the bucket holding rank
+    ``k``.  The final range is resolved exactly from its value histogram,
+    which has at most ``budget`` rows.  No task or driver ever holds more.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    lo, hi, below = None, None, 0
+    while True:
+        sub = values
+        if lo is not None:
+            sub = sub.where(F.col("v") >= F.lit(lo))
+        if hi is not None:
+            sub = sub.where(F.col("v") < F.lit(hi))
+        probe = sub.agg(
+            F.approx_count_distinct("v", 0.05).alias("d"),
+            F.percentile_approx("v", [i / fanout for i in range(1, fanout)], 10 * fanout).alias("q"),
+        ).first()
+        if probe["d"] <= budget:
+            seen = below
+            for row in sub.groupBy("v").agg(F.count(F.lit(1)).alias("c")).orderBy("v").toLocalIterator():
+                seen += row["c"]
+                if seen > k:
+                    return float(row["v"])
+            raise ValueError("rank beyond the values")
+        cuts = sorted({float(x) for x in probe["q"] if (lo is None or x > lo) and (hi is None or x < hi)})
+        if not cuts:
+            # nearly every candidate equals ``lo``: settle that value, then step past it
+            ties = sub.where(F.col("v") == F.lit(lo)).count()
+            if below + ties > k:
+                return float(lo)
+            below += ties
+            lo = math.nextafter(lo, math.inf)
+            continue
+        splits = [lo if lo is not None else float("-inf"), *cuts, hi if hi is not None else float("inf")]
+        bucketizer = Bucketizer(splits=splits, inputCol="v", outputCol="b", handleInvalid="keep")
+        counts = {
+            int(r["b"]): int(r["c"])
+            for r in bucketizer.transform(sub).groupBy("b").agg(F.count(F.lit(1)).alias("c")).collect()
+        }
+        for b in range(len(splits) - 1):
+            c = counts.get(b, 0)
+            if below + c > k:
+                lo, hi = splits[b], splits[b + 1]
+                if b == len(splits) - 2 and splits[b + 1] == float("inf"):
+                    hi = None
+                if lo == float("-inf"):
+                    lo = None
+                break
+            below += c
+
+
+def exact_median(values: DataFrame, n: int, budget: int = MEDIAN_DISTINCT_BUDGET) -> float | None:
+    """Median of the ``n`` non-NULL values of column ``v`` (mean of the two
+    middle ones for an even count) by distributed selection."""
+    if n == 0:
+        return None
+    lower = kth_smallest(values, (n - 1) // 2, budget)
+    upper = lower if n % 2 else kth_smallest(values, n // 2, budget)
+    # interpolated as Spark's exact median does, so both paths agree to the bit
+    return lower + (upper - lower) * 0.5
+
+
+def feature_medians(
+    features: DataFrame, names: Sequence[str] = FEATURES, budget: int = MEDIAN_DISTINCT_BUDGET
+) -> DataFrame:
     """Exact median of each feature over all rows (the mean of the two
     middle values for an even count; NULL when all values are NULL) and its
-    NULL count.  The exact aggregate keeps one counter per distinct value,
-    which the features' domains (counters and per-author statistics)
-    bound."""
-    return _feature_stats(features, F.median, names)
+    NULL count.
+
+    One pass counts values, NULLs and (approximately) distinct values per
+    feature.  Features with at most ``budget`` distinct values, such as the
+    counters, take Spark's exact ``median`` in a second pass, whose buffer
+    holds one counter per distinct value; features with more (per-author
+    averages on a large input) use :func:`exact_median`, so no task holds
+    an unbounded set of values.
+    """
+    spark = features.sparkSession
+    stats = features.agg(
+        *[F.count(F.col(f)).alias(f"n{i}") for i, f in enumerate(names)],
+        *[F.count_if(F.col(f).isNull()).alias(f"z{i}") for i, f in enumerate(names)],
+        *[F.approx_count_distinct(F.col(f), 0.05).alias(f"d{i}") for i, f in enumerate(names)],
+    ).first()
+    small = [i for i in range(len(names)) if stats[f"d{i}"] <= budget // 2]
+    medians: dict[int, float | None] = {}
+    if small:
+        row = features.agg(*[F.median(F.col(names[i])).cast("double").alias(f"m{i}") for i in small]).first()
+        medians.update({i: row[f"m{i}"] for i in small})
+    for i in range(len(names)):
+        if i not in medians:
+            values = features.select(F.col(names[i]).cast("double").alias("v")).where(F.col("v").isNotNull())
+            medians[i] = exact_median(values, int(stats[f"n{i}"]), budget)
+    rows = [(f, i + 1, medians[i], int(stats[f"z{i}"])) for i, f in enumerate(names)]
+    return spark.createDataFrame(rows, "feature STRING, position INT, median DOUBLE, nulls BIGINT")
 
 
 def approx_feature_medians(

@@ -136,3 +136,24 @@ def test_sweep_shares_one_split(spark, sf0001):
     for r in runs:
         for m in (r.accuracy, r.precision, r.recall, r.f1_score, r.roc_auc):
             assert 0.0 <= m <= 1.0
+
+
+@pytest.mark.parametrize("n", [1, 2, 7, 1000, 1001])
+def test_distributed_median_selection(spark, n):
+    rng = np.random.default_rng(n)
+    values = np.round(rng.gamma(2.0, 50.0, size=n), 2)
+    values[: n // 3] = values[0]  # many ties
+    df = spark.createDataFrame([(float(v),) for v in values], "v double")
+    assert ml.exact_median(df, n, budget=8) == pytest.approx(float(np.median(values)), abs=0, rel=0)
+    for k in (0, n // 2, n - 1):
+        assert ml.kth_smallest(df, k, budget=8) == float(np.sort(values)[k])
+
+
+def test_feature_medians_with_small_budget(spark):
+    rows = [(int(i % 97), float(i) / 7.0 if i % 5 else None) for i in range(600)]
+    df = spark.createDataFrame(rows, "review_comments bigint, author_merge_rate double")
+    names = ["review_comments", "author_merge_rate"]
+    small = {r.feature: (r.median, r.nulls) for r in ml.feature_medians(df, names, budget=20).collect()}
+    big = {r.feature: (r.median, r.nulls) for r in ml.feature_medians(df, names).collect()}
+    assert small == big
+    assert big["author_merge_rate"][1] == 120
