@@ -197,9 +197,17 @@ def feature_medians(
     stats = features.agg(
         *[F.count(F.col(f)).alias(f"n{i}") for i, f in enumerate(names)],
         *[F.count_if(F.col(f).isNull()).alias(f"z{i}") for i, f in enumerate(names)],
-        *[F.approx_count_distinct(F.col(f), 0.05).alias(f"d{i}") for i, f in enumerate(names)],
     ).first()
-    small = [i for i in range(len(names)) if stats[f"d{i}"] <= budget // 2]
+    # a feature with at most ``budget`` values has at most that many distinct
+    # ones; only larger features need the distinct-value sketch
+    large = [i for i in range(len(names)) if stats[f"n{i}"] > budget]
+    distinct: dict[int, int] = {}
+    if large:
+        sketch = features.agg(
+            *[F.approx_count_distinct(F.col(names[i]), 0.05).alias(f"d{i}") for i in large]
+        ).first()
+        distinct = {i: int(sketch[f"d{i}"]) for i in large}
+    small = [i for i in range(len(names)) if i not in distinct or distinct[i] <= budget // 2]
     medians: dict[int, float | None] = {}
     if small:
         row = features.agg(*[F.median(F.col(names[i])).cast("double").alias(f"m{i}") for i in small]).first()

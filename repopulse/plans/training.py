@@ -53,9 +53,16 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.class_distribution(training_rows(spark, data_dir))
 
 
+def checkpointed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows materialised once in the checkpoint folder, for jobs
+    that pass over them several times (counts, medians, split bounds)."""
+    ensure_checkpoint_dir(spark)
+    return training_rows(spark, data_dir).checkpoint(eager=True)
+
+
 def feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median and NULL count of each feature."""
-    return ml.feature_medians(training_rows(spark, data_dir))
+    return ml.feature_medians(checkpointed_rows(spark, data_dir))
 
 
 def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +72,7 @@ def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight features with NULLs filled by medians, and the label."""
-    rows = training_rows(spark, data_dir)
+    rows = checkpointed_rows(spark, data_dir)
     return ml.feature_matrix(rows, ml.feature_medians(rows))
 
 
@@ -101,8 +108,7 @@ def prepare(spark: SparkSession, data_dir: str) -> PreparedSplit:
     (it feeds the scaling, every fit and every evaluation), so the chain
     from the feeds runs once per job.
     """
-    ensure_checkpoint_dir(spark)
-    rows = training_rows(spark, data_dir).checkpoint(eager=True)
+    rows = checkpointed_rows(spark, data_dir)
     matrix = ml.feature_matrix(rows, ml.feature_medians(rows))
     split = ml.stratified_split(matrix, keep=FEATURES)
     data = split.checkpoint(eager=True)
