@@ -112,9 +112,16 @@ def partitioned_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     common.start(spark)
     dev_path = common.table_path(spark, data_dir, "by_repo/developer_metrics")
     health_path = common.table_path(spark, data_dir, "by_repo/repo_health_metrics")
-    developer = developer_metrics_frame(spark, data_dir)
-    developer.write.mode("overwrite").partitionBy("repo").parquet(dev_path)
-    repo_health_frame(spark, data_dir).write.mode("overwrite").partitionBy("repo").parquet(health_path)
+    _, p, i = common.staging_views(spark, data_dir)
+    # both marts read the same staged snapshots: keep them for the two writes
+    p, i = p.persist(), i.persist()
+    try:
+        developer = metrics.developer_metrics(p, i)
+        developer.write.mode("overwrite").partitionBy("repo").parquet(dev_path)
+        metrics.repo_health_metrics(p, i).write.mode("overwrite").partitionBy("repo").parquet(health_path)
+    finally:
+        p.unpersist()
+        i.unpersist()
     # the declared schema keeps repo a string whatever its folder names look like
     return spark.read.schema(developer.schema).parquet(dev_path).select(*DEVELOPER_METRICS_COLUMNS)
 
