@@ -41,8 +41,12 @@ def spread(feed: DataFrame, min_partitions: int | None = None) -> DataFrame:
     (repo, fetched_at), which spreads even the busiest repository; filters
     on the landing columns (time travel) still reach the scan.
     """
-    target = min_partitions or feed.sparkSession.sparkContext.defaultParallelism
-    if feed.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or feed.sparkSession.sparkContext.defaultParallelism
+        splits = feed.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access: read as landed
+        return feed
+    if splits >= target:
         return feed
     return feed.repartition(target, "repo", "fetched_at")
 
