@@ -74,7 +74,9 @@ def step_validate(spark: SparkSession, data_dir: str) -> bool:
 
 
 def step_train(spark: SparkSession, data_dir: str) -> bool:
-    training.regularization_sweep(spark, data_dir).collect()
+    """The regularisation sweep over the snapshot tables ingest wrote."""
+    _, p, i = _staging_from_raw(spark, data_dir)
+    training.regularization_sweep(spark, data_dir, staged=(p, i)).collect()
     return True
 
 

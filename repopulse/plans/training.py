@@ -37,9 +37,18 @@ RUN_COLUMNS = [
 ]
 
 
-def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+Staged = tuple[DataFrame, DataFrame]
+
+
+def training_rows(spark: SparkSession, data_dir: str, staged: Staged | None = None) -> DataFrame:
+    """Training rows from the staging views built from ``data_dir``, or
+    from ``staged`` (pull requests, issues) when a caller already has them,
+    e.g. read from the snapshot tables of a daily refresh."""
     common.start(spark)
-    _, p, i = common.staging_views(spark, data_dir)
+    if staged is None:
+        _, p, i = common.staging_views(spark, data_dir)
+    else:
+        p, i = staged
     return ml.pr_author_features(p, metrics.developer_metrics(p, i))
 
 
@@ -53,11 +62,11 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.class_distribution(training_rows(spark, data_dir))
 
 
-def checkpointed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def checkpointed_rows(spark: SparkSession, data_dir: str, staged: Staged | None = None) -> DataFrame:
     """Training rows materialised once in the checkpoint folder, for jobs
     that pass over them several times (counts, medians, split bounds)."""
     ensure_checkpoint_dir(spark)
-    return training_rows(spark, data_dir).checkpoint(eager=True)
+    return training_rows(spark, data_dir, staged).checkpoint(eager=True)
 
 
 def feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +108,7 @@ class PreparedSplit:
         return self.data.where(F.col("split") == "test")
 
 
-def prepare(spark: SparkSession, data_dir: str) -> PreparedSplit:
+def prepare(spark: SparkSession, data_dir: str, staged: Staged | None = None) -> PreparedSplit:
     """Feature matrix with its split, and the scaling learned from its
     training rows.
 
@@ -108,7 +117,7 @@ def prepare(spark: SparkSession, data_dir: str) -> PreparedSplit:
     (it feeds the scaling, every fit and every evaluation), so the chain
     from the feeds runs once per job.
     """
-    rows = checkpointed_rows(spark, data_dir)
+    rows = checkpointed_rows(spark, data_dir, staged)
     matrix = ml.feature_matrix(rows, ml.feature_medians(rows))
     split = ml.stratified_split(matrix, keep=FEATURES)
     data = split.checkpoint(eager=True)
@@ -206,9 +215,9 @@ def train_merge_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_experiment(spark, data_dir, prepared, SWEEP[:1])
 
 
-def regularization_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def regularization_sweep(spark: SparkSession, data_dir: str, staged: Staged | None = None) -> DataFrame:
     """Three runs at different regularisation on one shared split."""
-    prepared = prepare(spark, data_dir)
+    prepared = prepare(spark, data_dir, staged)
     return run_experiment(spark, data_dir, prepared, SWEEP)
 
 
