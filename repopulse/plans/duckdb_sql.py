@@ -353,7 +353,7 @@ SELECT repo, pr_number, title, state, author_login, created_at, merged_at, close
   cycle_time_hours, review_comments, commits, additions, deletions, extracted_at FROM snap_pulls"""
 
 REPO_HEALTH_AS_OF_SQL = layers(AS_OF, "mart") + f"""
-SELECT TIMESTAMPTZ '{AS_OF}' AS as_of, * FROM repo_health_metrics"""
+SELECT timezone('UTC', TIMESTAMPTZ '{AS_OF}') AS as_of, * FROM repo_health_metrics"""
 
 STAGING_SCHEMA_TESTS_SQL = STAGING_CTES + """,
 tests AS (
@@ -456,7 +456,7 @@ SELECT check_name, CAST(orphan_rows AS BIGINT) AS orphan_rows, orphan_rows = 0 A
 def _quarantine(feed: str, key: str) -> str:
     return f"""
 SELECT * FROM (
-  SELECT '{feed}' AS feed, repo, fetched_at, payload,
+  SELECT '{feed}' AS feed, repo, timezone('UTC', fetched_at) AS fetched_at, payload,
     CASE
       WHEN NOT (CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END) THEN 'invalid_json'
       WHEN {key} IS NULL THEN 'missing_key'
