@@ -426,3 +426,40 @@ def stale_open_pull_requests(pull_snapshot: DataFrame, as_of, idle_days: int = 3
             F.floor((F.unix_seconds(at) - F.unix_seconds(F.col("created"))) / 86400).cast("long").alias("days_open"),
         )
     )
+
+
+# ------------------------------------------------------ pull-request size
+
+# Pull requests changing more lines than this count as large.
+LARGE_CHANGE_LINES = 500
+
+
+def pr_size_by_repo(stg_pull_requests: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per repository: pull requests, those whose size is known (additions
+    and deletions both present), quartiles of their changed lines
+    (additions + deletions) from a mergeable quantile sketch with rank
+    error ``1 / accuracy``, and the share changing more than 500 lines.
+
+    The sketch has a fixed size per group and merges map-side, so a
+    repository holding a large share of the rows needs no more memory."""
+    size = F.col("additions") + F.col("deletions")
+    return (
+        stg_pull_requests.select("repo", size.alias("lines"))
+        .groupBy("repo")
+        .agg(
+            F.count(F.lit(1)).alias("pull_requests"),
+            F.count("lines").alias("sized_pull_requests"),
+            F.percentile_approx("lines", [0.25, 0.5, 0.75], accuracy).alias("q"),
+            F.count_if(F.col("lines") > LARGE_CHANGE_LINES).alias("large"),
+        )
+        .select(
+            "repo",
+            "pull_requests",
+            "sized_pull_requests",
+            F.col("q")[0].alias("p25_lines"),
+            F.col("q")[1].alias("median_lines"),
+            F.col("q")[2].alias("p75_lines"),
+            F.try_divide(F.col("large").cast("double"), F.col("sized_pull_requests").cast("double"))
+            .alias("large_share"),
+        )
+    )

@@ -152,3 +152,10 @@ def stale_open_pull_requests(
     from the snapshot of the rows landed by then."""
     common.start(spark)
     return metrics.stale_open_pull_requests(common.pull_snapshot(spark, data_dir, as_of), as_of, idle_days)
+
+
+def pr_size_by_repo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change-size quartiles and the share of large pull requests per
+    repository."""
+    common.start(spark)
+    return metrics.pr_size_by_repo(common.stg_pull_requests(spark, data_dir))

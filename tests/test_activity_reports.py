@@ -42,3 +42,20 @@ def test_stale_open_pull_requests(spark):
     assert set(rows) == {1, 4}
     assert (rows[1].days_idle, rows[1].days_open) == (60, 91)
     assert (rows[4].days_idle, rows[4].days_open) == (45, 45)
+
+
+def test_pr_size_by_repo(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    rows = [("a/x", int(a), int(d)) for a, d in rng.integers(0, 900, size=(301, 2))]
+    rows += [("a/x", None, 3), ("b/y", 10, 5)]
+    df = spark.createDataFrame(rows, "repo string, additions bigint, deletions bigint")
+    got = {r.repo: r for r in metrics.pr_size_by_repo(df).collect()}
+    sizes = sorted(a + d for _, a, d in rows if a is not None and _ == "a/x")
+    a = got["a/x"]
+    assert (a.pull_requests, a.sized_pull_requests) == (302, 301)
+    assert a.large_share == sum(s > 500 for s in sizes) / 301
+    for q, value in ((0.25, a.p25_lines), (0.5, a.median_lines), (0.75, a.p75_lines)):
+        assert value in sizes and abs(sizes.index(value) - q * 301) <= 2 + sizes.count(value)
+    assert (got["b/y"].median_lines, got["b/y"].large_share) == (15, 0.0)
