@@ -149,11 +149,13 @@ def stream_repo_weekly_activity(spark: SparkSession, data_dir: str, max_files: i
     rows = flatten.commit_rows(stream_feed(spark, data_dir, COMMIT_FEED, max_files)).where(
         F.col("sha").isNotNull()
     )
-    state = latest_state(rows, ["repo", "sha"], COMMIT_ORDER_COLS, _without(RAW_COMMIT_COLUMNS, ["repo", "sha"]))
+    # the state keeps only what the weekly counts read
+    state = latest_state(rows, ["repo", "sha"], COMMIT_ORDER_COLS, ["author_login", "committed_at"])
     columns = ["repo", "commit_year", "commit_week", "weekly_commit_count", "active_contributors"]
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        weekly = metrics.repo_weekly_activity(staging.stage_commits(batch.select(*RAW_COMMIT_COLUMNS)))
+        raw = _with_nulls(batch, RAW_COMMIT_COLUMNS)
+        weekly = metrics.repo_weekly_activity(staging.stage_commits(raw))
         weekly.write.mode("overwrite").parquet(table)
 
     run_available(state.writeStream.outputMode("complete").foreachBatch(sink), f"{root}/state")
@@ -165,30 +167,22 @@ def stream_repo_weekly_activity(spark: SparkSession, data_dir: str, max_files: i
     return _read_or_empty(spark, table, columns, schema)
 
 
-# Columns carried for pull requests and issues in the combined item state.
+# Columns the marts read, carried for pull requests and issues in the
+# combined item state; the other snapshot columns are not kept.
 _ITEM_VALUES = [
-    "title", "state", "author_login", "created_at", "merged_at", "closed_at",
-    "cycle_time_hours", "review_comments", "commits", "additions", "deletions",
-    "labels", "resolution_hours", "comments", "extracted_at",
+    "author_login", "created_at", "merged_at", "cycle_time_hours", "review_comments", "resolution_hours",
 ]
+_ITEM_TYPES = {"cycle_time_hours": "double", "resolution_hours": "double", "review_comments": "long"}
 
 
 def _item_rows(spark: SparkSession, data_dir: str, max_files: int | None) -> DataFrame:
     """Pull-request and issue landings as one stream keyed by (kind, repo,
     number), so one query and one checkpoint maintain both snapshots."""
-    none = {
-        "double": F.lit(None).cast("double"),
-        "long": F.lit(None).cast("long"),
-        "string": F.lit(None).cast("string"),
-    }
-    typed = {"cycle_time_hours": "double", "resolution_hours": "double", "review_comments": "long",
-             "commits": "long", "additions": "long", "deletions": "long", "comments": "long"}
-
     def project(rows: DataFrame, kind: str, number: str) -> DataFrame:
         cols: list[Column] = [F.lit(kind).alias("kind"), F.col("repo"), F.col(number).alias("number")]
         cols += [F.col(c) for c in ITEM_ORDER_COLS]
         for c in _ITEM_VALUES:
-            cols.append(F.col(c) if c in rows.columns else none[typed.get(c, "string")].alias(c))
+            cols.append(F.col(c) if c in rows.columns else F.lit(None).cast(_ITEM_TYPES.get(c, "string")).alias(c))
         return rows.where(F.col(number).isNotNull()).select(*cols)
 
     prs = flatten.pull_request_rows(stream_feed(spark, data_dir, PULL_FEED, max_files))
@@ -196,12 +190,24 @@ def _item_rows(spark: SparkSession, data_dir: str, max_files: int | None) -> Dat
     return project(prs, "pr", "pr_number").unionByName(project(issues, "issue", "issue_number"))
 
 
+_RAW_TYPES = {
+    "pr_number": "long", "issue_number": "long", "cycle_time_hours": "double", "resolution_hours": "double",
+    "review_comments": "long", "commits": "long", "additions": "long", "deletions": "long", "comments": "long",
+}
+
+
+def _with_nulls(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``df`` projected to ``columns``; those it lacks are typed NULLs."""
+    return df.select(*[
+        F.col(c) if c in df.columns else F.lit(None).cast(_RAW_TYPES.get(c, "string")).alias(c) for c in columns
+    ])
+
+
 def _staged_items(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    prs = batch.where(F.col("kind") == "pr").withColumnRenamed("number", "pr_number").select(*RAW_PULL_COLUMNS)
-    issues = batch.where(F.col("kind") == "issue").withColumnRenamed("number", "issue_number").select(
-        *RAW_ISSUE_COLUMNS
-    )
-    return staging.stage_pull_requests(prs), staging.stage_issues(issues)
+    prs = batch.where(F.col("kind") == "pr").withColumnRenamed("number", "pr_number")
+    issues = batch.where(F.col("kind") == "issue").withColumnRenamed("number", "issue_number")
+    return (staging.stage_pull_requests(_with_nulls(prs, RAW_PULL_COLUMNS)),
+            staging.stage_issues(_with_nulls(issues, RAW_ISSUE_COLUMNS)))
 
 
 def _stream_mart(spark: SparkSession, data_dir: str, job: str, build, columns: Sequence[str],
