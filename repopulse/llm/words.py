@@ -80,8 +80,9 @@ class Stretch:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
-def stretches(column: pa.Array) -> Iterator[Stretch]:
-    """The words of a string column; NULL counts as an empty text."""
+def stretches(column: pa.Array, size: int | None = None) -> Iterator[Stretch]:
+    """The words of a string column, in stretches of about ``size`` bytes;
+    NULL counts as an empty text."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_string()).fill_null("")
@@ -89,7 +90,7 @@ def stretches(column: pa.Array) -> Iterator[Stretch]:
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
     first = 0
     while first < len(column):
-        last = max(int(np.searchsorted(offsets, offsets[first] + STRETCH, "right")) - 1, first + 1)
+        last = max(int(np.searchsorted(offsets, offsets[first] + (size or STRETCH), "right")) - 1, first + 1)
         texts = offsets[first : last + 1] - offsets[first]
         part = data[offsets[first] : offsets[last]]
         inside = np.zeros(len(part) + 2, bool)
