@@ -123,6 +123,22 @@ def mixed(sized: DataFrame, weights: list[float], volume: float, repeats: int =
     )
 
 
+def mix(docs: DataFrame, weights: list[float], volume: float, repeats: int = 2) -> DataFrame:
+    """The mixed documents: a row of ``docs`` for each use of a document, with
+    the ``text`` that the mix takes.  ``docs`` is a stored table with
+    ``doc_id``, ``source`` and ``text``; rows with one ``doc_id`` are used
+    alike, and documents without a word are left out."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    words = word_count(F.col("text"))
+    sized = docs.select(F.col("doc_id").alias("key"), "source", words.alias("size")).checkpoint()
+    uses = mixed(sized, weights, volume, repeats).groupBy("key").agg(F.max("copies").alias("copies"))
+    parts = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    start = F.array_join(F.slice(parts, F.lit(1), F.col("taken").cast("int")), "")
+    used = docs.select(F.struct("*").alias("doc"), F.col("text"), words.alias("words")).join(uses, F.col("doc.doc_id").eqNullSafe(F.col("key")))
+    used = used.withColumn("taken", F.explode("copies")).withColumn("cut", F.when(F.col("taken") < F.col("words"), start).otherwise(F.col("text")))
+    return used.select(*[F.col("cut").alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns])
+
+
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of one and a half times the corpus takes of every
     document, its sources weighing 5, 2, 1 in turn, each used twice at most."""

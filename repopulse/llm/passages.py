@@ -92,8 +92,8 @@ def candidate_windows(marked: DataFrame) -> DataFrame:
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` has ``doc_id`` (unique) and ``text``, besides other columns.
-    Returns them with ``kept``, the remaining words joined by single spaces,
-    ``n_words`` and ``n_removed``.  A text that loses nothing keeps its words
+    Returns them as one column ``doc`` with ``kept``, the remaining words joined
+    by single spaces, ``n_words`` and ``n_removed``.  A text that loses nothing keeps its words
     too; NULL has none.  Documents without ``doc_id`` lose nothing."""
     ensure_checkpoint_dir(docs.sparkSession)
     slim = docs.select("doc_id", "text")
@@ -117,7 +117,6 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     gone = hits.select("id", F.lit(False).alias("copy"), "at").unionByName(
         per_doc.filter("copy").select("id", "copy", F.array().cast("array<int>").alias("at"))
     )
-    names = [c for c in docs.columns if c not in ("kept", "n_words", "n_removed")]
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,14 +140,22 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             n_words, n_removed = np.array(counts, np.int64).reshape(-1, 2).T
             yield pa.RecordBatch.from_arrays([batch.column(3), pa.array(kept, pa.string()), pa.array(n_words), pa.array(n_removed)], ["doc", "kept", "n_words", "n_removed"])
 
-    whole = docs.select(F.struct(*names).alias("doc"))
+    whole = docs.select(F.struct("*").alias("doc"))
     joined = whole.join(gone, F.col("doc.doc_id") == F.col("id"), "left").select("doc.text", "copy", "at", "doc")
     return joined.mapInArrow(
         remove, f"doc {whole.schema['doc'].dataType.simpleString()}, kept string, n_words long, n_removed long"
-    ).select("doc.*", "kept", "n_words", "n_removed")
+    )
+
+
+def trim(docs: DataFrame) -> DataFrame:
+    """``docs`` with the repeated passages taken out of ``text``.  A text that
+    loses nothing stays as it is; a document that loses all words goes."""
+    found = without_repeats(docs).filter("n_removed = 0 OR n_removed < n_words")
+    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("doc.text"))
+    return found.select(*[text.alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns])
 
 
 def remove_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages of earlier ones."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return without_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+    return without_repeats(docs).select("doc.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
