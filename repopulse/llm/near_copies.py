@@ -33,7 +33,7 @@ TOLERANCE = 1e-4
 #: group's first text; other bands part the same texts differently.
 PART = 2048
 #: Pairs compared at once.
-PAIRS = 1 << 19
+PAIRS = 1 << 16
 
 
 def shingles(part: Stretch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -142,27 +142,31 @@ def likely_pairs(values: np.ndarray, starts: np.ndarray, bands: np.ndarray) -> t
     return tuple(np.concatenate(x) for x in zip(*kept)) if kept else (np.empty(0, int),) * 3
 
 
-def holding_together(a: np.ndarray, b: np.ndarray, agree: np.ndarray) -> np.ndarray:
+def holding_together(a: np.ndarray, b: np.ndarray, agree: np.ndarray, group: np.ndarray) -> np.ndarray:
     """The pairs of two forests that join all that the pairs join, likeliest
-    first; the second makes up for links that verification takes away."""
-    chosen = []
-    left = np.argsort(-agree, kind="stable").tolist()
+    first; the second makes up for links that verification takes away.  Each
+    ends as soon as every ``group`` of pairs is in one piece."""
+    free = np.ones(len(a), bool)
+    order = np.argsort(-agree, kind="stable")
+    most = len(np.unique(np.r_[a, b])) - len(np.unique(group))
     for _ in range(2):
         root: dict[int, int] = {}
-        rest = []
-        for i in left:
-            x, y = int(a[i]), int(b[i])
-            while root.get(x, x) != x:
-                root[x] = x = root.get(root[x], root[x])
-            while root.get(y, y) != y:
-                root[y] = y = root.get(root[y], root[y])
-            if x == y:
-                rest.append(i)
-            else:
-                root[x] = y
-                chosen.append(i)
-        left = rest
-    return np.array(chosen, int)
+        chosen: list[int] = []
+        for low in range(0, len(order), PAIRS):
+            left = order[low : low + PAIRS]
+            left = left[free[left]]
+            for i, x, y in zip(left.tolist(), a[left].tolist(), b[left].tolist()):
+                while root.get(x, x) != x:
+                    root[x] = x = root.get(root[x], root[x])
+                while root.get(y, y) != y:
+                    root[y] = y = root.get(root[y], root[y])
+                if x != y:
+                    root[x] = y
+                    chosen.append(i)
+            if len(chosen) == most:
+                break
+        free[chosen] = False
+    return np.flatnonzero(~free)
 
 
 def candidates(grouped: DataFrame) -> DataFrame:
@@ -178,7 +182,7 @@ def candidates(grouped: DataFrame) -> DataFrame:
             band, part = (rows[c].to_numpy() for c in ("band", "part"))
             starts = np.r_[np.flatnonzero(np.r_[True, (band[1:] != band[:-1]) | (part[1:] != part[:-1])]), len(band)]
             a, b, agree = likely_pairs(unpacked(rows["values"]), starts, band[starts[:-1]] & 31)
-            best = holding_together(a, b, agree)
+            best = holding_together(a, b, agree, np.searchsorted(starts, a, "right"))
             ids = rows["id"].combine_chunks()
             return pa.RecordBatch.from_arrays([pa.array(ids.take(pa.array(x[best]))) for x in (a, b)], ["a", "b"])
 

@@ -14,7 +14,6 @@ import bisect
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -33,8 +32,8 @@ END_OF_TEXT = "<|endoftext|>"
 #: How this vocabulary's texts are split before byte pairs are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Distinct cuttings that a worker keeps with their ids before starting anew.
-KNOWN = 2_000_000
+#: Distinct cuttings that a task keeps with their ids before starting anew.
+KNOWN = 1_000_000
 
 
 class TokenIds:
@@ -87,7 +86,7 @@ class TokenIds:
 
     def texts(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in turn; none for NULL."""
-        for part in stretches(column, 4 * STRETCH):
+        for part in stretches(column, 2 * STRETCH):
             data = part.data
             last = np.r_[np.uint8(0), data[:-1]][: len(data)]
             ends_word = ((last > 0x20) & (last < 0x7F)) | ((last >= 0x80) & (np.r_[np.uint8(0), last[:-1]][: len(data)] == 0xC3))
@@ -114,12 +113,6 @@ class TokenIds:
                 yield ids[a:b]
 
 
-@lru_cache(1)
-def token_ids(vocabulary: str) -> TokenIds:
-    """One encoder for all tasks of a worker, with the cuttings it knows."""
-    return TokenIds(vocabulary)
-
-
 def pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFrame:
     """Cut each document's ids and a closing 0 into pieces that fit.
 
@@ -131,7 +124,7 @@ def pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFr
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = token_ids(shared.value)
+        encoder = TokenIds(shared.value)
         for batch in batches:
             rows = []
             for row, ids in enumerate(encoder.texts(batch.column(1))):
