@@ -102,6 +102,8 @@ def exchange(near: np.ndarray, sizes: np.ndarray, classes: int = CLASSES, rounds
     moves.  Unit ``END`` keeps a class of its own, the first.
     """
     met = np.flatnonzero(near.any(axis=1))
+    if not len(met):
+        return np.minimum(np.arange(len(near)), 1)
     everywhere, near, sizes = np.zeros(len(near), np.int64), near[met], sizes[met]
     order = np.argsort(-sizes, kind="stable")
     seeds = near[order[: classes - 1]] + np.float32(0.01)
