@@ -14,8 +14,14 @@ from pyspark.sql import functions as F
 
 
 def payload_keys(payload: Column) -> Column:
-    """Outermost keys of a JSON object; NULL when the text is not one."""
-    return F.json_object_keys(payload)
+    """Outermost keys of a JSON object; NULL when the text is not exactly one.
+
+    The key reader alone stops after the first object and takes single quotes:
+    as the only element of an array the payload has nothing behind it, and the
+    strict parser refuses the quotes.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    return F.when(alone & F.try_parse_json(payload).isNotNull(), F.json_object_keys(payload))
 
 
 def is_json_object(keys: Column) -> Column:

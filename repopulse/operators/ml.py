@@ -367,10 +367,11 @@ class Scaling:
 
 def fit_scaling(train: DataFrame, names: Sequence[str] = FEATURES) -> Scaling:
     """Mean and population standard deviation of each feature over the
-    training rows; a zero deviation scales by 1."""
+    training rows.  A feature with a single value scales by 1; its extremes
+    tell, as merged partial deviations may leave a rounding error."""
     row = train.agg(
         *[F.avg(f).alias(f"m{i}") for i, f in enumerate(names)],
-        *[F.stddev_pop(f).alias(f"s{i}") for i, f in enumerate(names)],
+        *[F.when(F.min(f) < F.max(f), F.stddev_pop(f)).alias(f"s{i}") for i, f in enumerate(names)],
     ).first()
     mean = tuple(float(row[f"m{i}"] or 0.0) for i in range(len(names)))
     scale = tuple(

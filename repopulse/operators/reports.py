@@ -1,7 +1,7 @@
 """Ranked report tables for the dashboard and the written-insights context.
 
-Repository rankings run over the repo_health_metrics mart, which has one
-row per repository, so a single ordered window over it is small.  The
+Repository rankings number ranges of the repo_health_metrics mart side by
+side, so no task sorts all repositories.  The
 contributor ranking runs over the developer mart, which grows with the
 number of authors: it is cut to the top ``k`` with ``orderBy().limit(k)``
 (each task keeps its own top ``k``, then the few survivors are merged)
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repopulse.functions.numeric import display_round1, safe_ratio
+from repopulse.functions.position import numbered
 from repopulse.functions.text import repo_short_name
 
 REPO_REPORT_COLUMNS = [
@@ -54,10 +55,15 @@ def _ranked(df: DataFrame, order: list[Column]) -> DataFrame:
     return df.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def _ranked_all(df: DataFrame, order: list[Column]) -> DataFrame:
+    """Number the rows of a table of any size 1, 2, ... in ``order``."""
+    return numbered(df, order, "rank").withColumn("rank", (F.col("rank") + 1).cast("int"))
+
+
 def repos_by_cycle_time(repo_health: DataFrame) -> DataFrame:
     """Repositories by mean pull-request cycle time, fastest first (NULL
     first), then repo."""
-    return _ranked(
+    return _ranked_all(
         repo_health.select(*REPO_REPORT_COLUMNS),
         [F.col("avg_pr_cycle_time_hours").asc_nulls_first(), F.col("repo").asc()],
     )
@@ -65,7 +71,7 @@ def repos_by_cycle_time(repo_health: DataFrame) -> DataFrame:
 
 def repos_by_deploys(repo_health: DataFrame) -> DataFrame:
     """Repositories by weekly deploys, most first, then repo."""
-    return _ranked(
+    return _ranked_all(
         repo_health.select(*REPO_REPORT_COLUMNS),
         [F.col("avg_weekly_deploys").desc_nulls_last(), F.col("repo").asc()],
     )
@@ -73,7 +79,7 @@ def repos_by_deploys(repo_health: DataFrame) -> DataFrame:
 
 def repos_by_resolution_time(repo_health: DataFrame) -> DataFrame:
     """Repositories by mean issue resolution time, slowest first."""
-    return _ranked(
+    return _ranked_all(
         repo_health.select("repo", "avg_resolution_hours", "total_issues"),
         [F.col("avg_resolution_hours").desc_nulls_last(), F.col("repo").asc()],
     )
@@ -130,14 +136,14 @@ def merge_rate_vs_deploys(repo_health: DataFrame) -> DataFrame:
 
 
 # Heading and glossary of the insight context, in the order they appear.
-CONTEXT_REPO_HEADING = "REPOSITORY HEALTH METRICS (fastest mean pull-request cycle time first):"
-CONTEXT_CONTRIBUTOR_HEADING = "TOP CONTRIBUTORS BY MERGE RATE:"
+CONTEXT_REPO_HEADING = "Repositories, quickest to merge first"
+CONTEXT_CONTRIBUTOR_HEADING = "Authors whose pull requests are merged most often"
 CONTEXT_GLOSSARY = (
-    "Columns explained:\n"
-    "- avg_pr_cycle_time_hours: average time from PR open to merge\n"
-    "- merge_rate: fraction of PRs that get merged (0 to 1)\n"
-    "- avg_weekly_deploys: average merges to main per week\n"
-    "- avg_resolution_hours: average time to close issues"
+    "How to read the figures\n"
+    "* avg_weekly_deploys counts merged pull requests over the last 12 weeks, a stand-in for deployments.\n"
+    "* avg_pr_cycle_time_hours and avg_resolution_hours leave out whatever is still open.\n"
+    "* merge_rate runs from 0 to 1; open pull requests lower it.\n"
+    "* NULL means that there was nothing to average."
 )
 
 

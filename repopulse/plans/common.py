@@ -70,14 +70,16 @@ def stg_issues(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFr
 
 
 def staging_views(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The three staging views, also published as temp views
-    ``stg_commits``, ``stg_pull_requests`` and ``stg_issues``."""
+    """The three staging views.  The current state is also published as temp
+    views ``stg_commits``, ``stg_pull_requests`` and ``stg_issues``; a past
+    state never replaces them."""
     c = stg_commits(spark, data_dir, as_of)
     p = stg_pull_requests(spark, data_dir, as_of)
     i = stg_issues(spark, data_dir, as_of)
-    c.createOrReplaceTempView("stg_commits")
-    p.createOrReplaceTempView("stg_pull_requests")
-    i.createOrReplaceTempView("stg_issues")
+    if as_of is None:
+        c.createOrReplaceTempView("stg_commits")
+        p.createOrReplaceTempView("stg_pull_requests")
+        i.createOrReplaceTempView("stg_issues")
     return c, p, i
 
 

@@ -117,8 +117,8 @@ def partitioned_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     p, i = p.persist(), i.persist()
     try:
         developer = metrics.developer_metrics(p, i)
-        developer.write.mode("overwrite").partitionBy("repo").parquet(dev_path)
-        metrics.repo_health_metrics(p, i).write.mode("overwrite").partitionBy("repo").parquet(health_path)
+        developer.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("repo").parquet(dev_path)
+        metrics.repo_health_metrics(p, i).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("repo").parquet(health_path)
     finally:
         p.unpersist()
         i.unpersist()

@@ -25,30 +25,8 @@ def table_location(data_dir: str, name: str) -> str:
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One landed feed with the declared ``(repo, fetched_at, payload)``
-    schema, spread over the session's parallelism when its files give too
-    few splits."""
-    return spread(spark.read.schema(FEED_SCHEMA).parquet(table_location(data_dir, name)))
-
-
-def spread(feed: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Hash-distribute landed rows over ``min_partitions`` tasks (default:
-    the session's parallelism) when the scan yields fewer splits.
-
-    Parsing JSON costs far more CPU than reading it, and a feed stored as
-    a few large single-row-group files would otherwise be parsed by that
-    many tasks.  A large feed already yields many splits and is returned
-    unchanged, so no shuffle is added at scale.  Rows are distributed by
-    (repo, fetched_at), which spreads even the busiest repository; filters
-    on the landing columns (time travel) still reach the scan.
-    """
-    try:
-        target = min_partitions or feed.sparkSession.sparkContext.defaultParallelism
-        splits = feed.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access: read as landed
-        return feed
-    if splits >= target:
-        return feed
-    return feed.repartition(target, "repo", "fetched_at")
+    schema."""
+    return spark.read.schema(FEED_SCHEMA).parquet(table_location(data_dir, name))
 
 
 def read_feeds(spark: SparkSession, data_dirs: list[str], name: str) -> DataFrame:
@@ -68,8 +46,9 @@ def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feed(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """A feed read as a stream of landings: every Parquet file that appears
-    under the feed's location is one more landing batch."""
-    reader = spark.readStream.schema(FEED_SCHEMA)
+    under the feed's location is one more landing batch, however old its
+    date: backfills and copies keep the times of their files."""
+    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFileAge", "36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     return reader.parquet(stream_location(data_dir, name))

@@ -36,10 +36,7 @@ def test_mart_shuffles(spark, sf0001):
     plan = _plan(metrics.repo_health_metrics(p, i))
     # one shuffle per snapshot (item key) and one for the per-repo aggregate
     exchanges = [ln for ln in plan.splitlines() if "Exchange hashpartitioning" in ln]
-    spreading = [ln for ln in exchanges if "fetched_at" in ln]
-    # small single-split feeds are spread once each before parsing
-    assert len(spreading) <= 2
-    assert len(exchanges) - len(spreading) == 3
+    assert len(exchanges) == 3
     # each snapshot drops older versions inside the map tasks, before its shuffle
     assert plan.count("WindowGroupLimit") >= 4
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
