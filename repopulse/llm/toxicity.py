@@ -88,26 +88,34 @@ def fit_ratings(words: list[bytes], counts: np.ndarray) -> Ratings:
     """Fit both models; ``counts`` has a row (ordinary, toxic) per word."""
     data, begins = spelled(words)
     word = np.repeat(np.arange(len(words)), np.diff(np.r_[begins, len(data)]))
-    at = np.setdiff1d(np.arange(len(data)), begins, assume_unique=True)
-    word = word[at]
-    hashed = [grams(data, begins[word], at, order) for order in range(1, ORDER + 1)]
-    likely = np.full((2, len(at)), 1 / 256)
+    inner = np.ones(len(data), bool)
+    inner[begins] = False
+    at, word = np.flatnonzero(inner).astype(np.int32), word[inner].astype(np.int32)
+    own = begins[word].astype(np.int32)
+    likely = np.full((2, len(at)), 1 / 256, np.float32)
     out = Ratings([], [])
-    for order, (run, context) in enumerate(hashed, 1):
+    for order in range(1, ORDER + 1):  # one order at a time, to bound the memory
+        run, context = grams(data, own, at, order)
         names, first, which = np.unique(run, return_index=True, return_inverse=True)
+        which = which.astype(np.int32)
         heads, head = np.unique(context[first], return_inverse=True)
+        del run, context
+        longer = grams(data, own, at, order + 1)[0] if order < ORDER else None
         weights = np.empty((2, len(heads)))
         for kind in (0, 1):
             seen = counts[word, kind] if order > SHARED else counts[word].sum(axis=1)
             if order < ORDER:  # in how many longer runs it ends, not how often it occurs
-                _, longer = np.unique(hashed[order][0][seen > 0], return_index=True)
-                seen = np.bincount(np.flatnonzero(seen > 0)[longer], minlength=len(at))
+                some = np.flatnonzero(seen > 0)
+                seen = np.zeros(len(at), np.int8)
+                seen[some[np.unique(longer[some], return_index=True)[1]]] = 1
+                del some
             n = np.bincount(which, seen, len(names))
             all_n, types = np.bincount(head, n, len(heads)), np.bincount(head, n > 0, len(heads))
             weights[kind] = np.where(all_n > 0, DISCOUNT * types / np.maximum(all_n, 1), 1.0)
             p = np.maximum(n - DISCOUNT, 0) / np.maximum(all_n[head], 1) + weights[kind][head] * likely[kind][first]
             likely[kind] = p[which]
         out.runs.append((names, np.log(likely[1][first] / likely[0][first])))
+        del longer, which
         out.contexts.append((heads, np.log(weights[1] / weights[0])))
     return out
 
