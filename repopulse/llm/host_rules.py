@@ -103,10 +103,11 @@ def host_verdicts(documents: DataFrame, host: Column) -> DataFrame:
     than chance alone would make them; hosts that differ by no more share the
     common rate.  NULL is a host of its own.
     """
+    ensure_checkpoint_dir(documents.sparkSession)
     failed = F.col("base_failed") | beyond(FIRM)
     hosts = documents.groupBy(host.alias("host")).agg(
         F.count(F.lit(1)).alias("host_docs"), F.sum(failed.cast("long")).alias("failures")
-    )
+    ).checkpoint()  # read twice, and documents are costly to measure
     rate = F.col("failures") / F.col("host_docs")
     seen = hosts.agg(
         F.sum("failures").alias("failures"),
@@ -127,7 +128,9 @@ def judged(documents: DataFrame, verdicts: DataFrame, host: Column) -> DataFrame
     copies = verdicts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     spread = documents.withColumns({"__host": host, "__salt": F.monotonically_increasing_id() % SALTS})
     found = spread.join(copies, F.col("__host").eqNullSafe(F.col("host")) & (F.col("__salt") == F.col("salt")))
-    kept = ~F.col("base_failed") & ~F.when(F.col("in_doubt"), beyond(TIGHT)).otherwise(beyond(FIRM))
+    # one condition on both sides: a part on the documents alone would be
+    # pushed below the join and measure every text a second time
+    kept = F.when(F.col("in_doubt"), ~(F.col("base_failed") | beyond(TIGHT))).otherwise(~(F.col("base_failed") | beyond(FIRM)))
     return found.withColumn("kept", kept).drop("__host", "__salt", "host", "salt")
 
 
