@@ -2,9 +2,9 @@
 
 A step runs only when every earlier step succeeded; otherwise it is
 'skipped'.  A failing step is retried once after a delay (five minutes by
-default).  Each step writes its own tables, and the outcome of every step
-is recorded per run date, so a restart after a stop resumes at the first
-step not yet completed.  Scheduling (once a day at 06:00 UTC) belongs to
+default).  Each step writes its own tables, and every finished step adds one
+record to the log of its run date, with the reason if it failed, so a restart
+after a stop resumes at the first step not yet completed.  Scheduling (once a day at 06:00 UTC) belongs to
 whatever scheduler calls :func:`daily_refresh`.
 """
 
@@ -24,6 +24,7 @@ from repopulse.sources.tables import read_table, table_exists
 
 STEPS = ("ingest", "build", "test", "validate", "train")
 RETRY_DELAY_SECONDS = 300
+LOG_SCHEMA = "step STRING, status STRING, reason STRING, finished_at TIMESTAMP"
 
 
 def _staging_from_raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -90,15 +91,16 @@ STEP_FUNCTIONS: dict[str, Callable[[SparkSession, str], bool]] = {
 
 
 def _attempt(fn: Callable[[SparkSession, str], bool], spark: SparkSession, data_dir: str,
-             retries: int, delay: float) -> str:
-    for attempt in range(retries + 1):
+             retries: int, delay: float) -> tuple[str, str | None]:
+    """Status of a step and, if it failed, why.  A step that raises is tried again."""
+    for left in range(retries, -1, -1):
         try:
-            return "succeeded" if fn(spark, data_dir) else "failed"
-        except Exception:  # a raising step is retried, then reported failed
-            if attempt == retries:
-                return "failed"
+            return ("succeeded", None) if fn(spark, data_dir) else ("failed", "a rule of severity error failed")
+        except Exception as error:
+            reason = f"{type(error).__name__}: {error}"
+        if left:
             time.sleep(delay)
-    return "failed"
+    return "failed", reason
 
 
 def daily_refresh(
@@ -115,20 +117,21 @@ def daily_refresh(
     steps = steps or STEP_FUNCTIONS
     run_date = run_date or dt.datetime.now(dt.timezone.utc).date()
     log_path = common.table_path(spark, data_dir, f"refresh_runs/run_date={run_date.isoformat()}")
-    done: dict[str, str] = {}
-    if table_exists(spark, log_path):
-        done = {r["step"]: r["status"] for r in spark.read.parquet(log_path).collect()}
+    done: set[str] = set()
+    if table_exists(spark, log_path):  # a few records a run; none if it stopped while writing the first
+        log = spark.read.schema(LOG_SCHEMA).parquet(log_path)
+        done = {r["step"] for r in log.where("status = 'succeeded'").collect()}
     statuses: list[tuple[str, str]] = []
     blocked = False
     for name in STEPS:
         if blocked:
             statuses.append((name, "skipped"))
             continue
-        if done.get(name) == "succeeded":
-            status = "succeeded"
-        else:
-            status = _attempt(steps[name], spark, data_dir, retries, retry_delay)
+        status = "succeeded"
+        if name not in done:
+            status, reason = _attempt(steps[name], spark, data_dir, retries, retry_delay)
+            record = (name, status, reason, dt.datetime.now(dt.timezone.utc))
+            spark.createDataFrame([record], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
         statuses.append((name, status))
-        spark.createDataFrame(statuses, "step STRING, status STRING").write.mode("overwrite").parquet(log_path)
         blocked = status != "succeeded"
     return spark.createDataFrame(statuses, "step STRING, status STRING")

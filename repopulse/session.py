@@ -4,8 +4,9 @@ All times in the landed data are UTC, and calendar parts (date, year,
 Sunday-based week) must be taken in UTC, so every job pins the session time
 zone.  Tables are written below a warehouse root taken from the session:
 ``repopulse.warehouse.dir`` when set, else Spark's own
-``spark.sql.warehouse.dir``.  Streaming state goes below
-``spark.checkpoint.dir`` when the cluster names one.
+``spark.sql.warehouse.dir``.  Streaming progress and state lie beside the
+tables they maintain; other checkpoints go below ``spark.checkpoint.dir``
+when the cluster names one.
 """
 
 from __future__ import annotations
@@ -70,5 +71,6 @@ def dataset_root(spark: SparkSession, data_dir: str) -> str:
 
 
 def stream_root(spark: SparkSession, data_dir: str, job: str) -> str:
-    """Checkpoint folder of one streaming job over one landing folder."""
-    return f"{checkpoint_root(spark)}/streams/{dataset_key(data_dir)}/{job}"
+    """Checkpoint folder of one streaming job over one landing folder.  It is
+    kept with the job's table, so that a new warehouse starts both afresh."""
+    return f"{dataset_root(spark, data_dir)}/streaming/_progress/{job}"

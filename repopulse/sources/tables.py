@@ -22,6 +22,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def has_files(spark: SparkSession, folder: str) -> bool:
+    """True when ``folder`` exists and holds anything."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath)) and len(fs.listStatus(jpath)) > 0
+
+
 def write_snapshot(
     df: DataFrame,
     path: str,

@@ -36,7 +36,7 @@ from repopulse.schemas import (
 )
 from repopulse.session import stream_root
 from repopulse.sources.feeds import COMMIT_FEED, ISSUE_FEED, PULL_FEED, stream_feed
-from repopulse.sources.tables import table_exists
+from repopulse.sources.tables import has_files, table_exists
 
 COMMIT_ORDER_COLS = ["_fetched_at", "_payload"]
 ITEM_ORDER_COLS = ["_updated_ts", "_fetched_at", "_payload"]
@@ -61,8 +61,21 @@ def _stream_table(spark: SparkSession, data_dir: str, name: str) -> str:
     return common.table_path(spark, data_dir, f"streaming/{name}")
 
 
-def _read_or_empty(spark: SparkSession, path: str, columns: Sequence[str], schema: T.StructType) -> DataFrame:
-    if table_exists(spark, path):
+def was_written(spark: SparkSession, table: str, checkpoint: str) -> bool:
+    """Whether a job has written its table.  Raises when finished batches are
+    on record but the table is gone: the landings they read would not be read
+    again, so an empty result would pass for the truth."""
+    if table_exists(spark, table):
+        return True
+    if has_files(spark, f"{checkpoint}/commits"):
+        raise FileNotFoundError(f"{table} is missing although {checkpoint} records finished batches; "
+                                "restore the table, or remove the checkpoint to read all landings again")
+    return False
+
+
+def _read_or_empty(spark: SparkSession, path: str, checkpoint: str, columns: Sequence[str],
+                   schema: T.StructType) -> DataFrame:
+    if was_written(spark, path, checkpoint):
         return spark.read.parquet(path).select(*columns)
     return spark.createDataFrame([], schema).select(*columns)
 
@@ -102,7 +115,7 @@ def stream_ingest_commits(spark: SparkSession, data_dir: str, max_files: int | N
         .option("path", _stream_table(spark, data_dir, "quarantine_commits")),
         f"{root}/quarantine",
     )
-    return _read_or_empty(spark, table, RAW_COMMIT_COLUMNS, _schema_of(state, RAW_COMMIT_COLUMNS))
+    return _read_or_empty(spark, table, f"{root}/snapshot", RAW_COMMIT_COLUMNS, _schema_of(state, RAW_COMMIT_COLUMNS))
 
 
 def stream_ingest_pull_requests(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
@@ -117,7 +130,7 @@ def stream_ingest_pull_requests(spark: SparkSession, data_dir: str, max_files: i
                          _without(RAW_PULL_COLUMNS, ["repo", "pr_number"]))
     run_available(state.writeStream.outputMode("complete").foreachBatch(_overwrite(table, RAW_PULL_COLUMNS)),
                   f"{root}/snapshot")
-    return _read_or_empty(spark, table, RAW_PULL_COLUMNS, _schema_of(state, RAW_PULL_COLUMNS))
+    return _read_or_empty(spark, table, f"{root}/snapshot", RAW_PULL_COLUMNS, _schema_of(state, RAW_PULL_COLUMNS))
 
 
 def stream_ingest_issues(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
@@ -133,7 +146,7 @@ def stream_ingest_issues(spark: SparkSession, data_dir: str, max_files: int | No
                          _without(RAW_ISSUE_COLUMNS, ["repo", "issue_number"]))
     run_available(state.writeStream.outputMode("complete").foreachBatch(_overwrite(table, RAW_ISSUE_COLUMNS)),
                   f"{root}/snapshot")
-    return _read_or_empty(spark, table, RAW_ISSUE_COLUMNS, _schema_of(state, RAW_ISSUE_COLUMNS))
+    return _read_or_empty(spark, table, f"{root}/snapshot", RAW_ISSUE_COLUMNS, _schema_of(state, RAW_ISSUE_COLUMNS))
 
 
 # ------------------------------------------------------------------- marts
@@ -164,7 +177,7 @@ def stream_repo_weekly_activity(spark: SparkSession, data_dir: str, max_files: i
         T.StructField("commit_week", T.LongType()), T.StructField("weekly_commit_count", T.LongType()),
         T.StructField("active_contributors", T.LongType()),
     ])
-    return _read_or_empty(spark, table, columns, schema)
+    return _read_or_empty(spark, table, f"{root}/state", columns, schema)
 
 
 # Columns the marts read, carried for pull requests and issues in the
@@ -226,7 +239,7 @@ def _stream_mart(spark: SparkSession, data_dir: str, job: str, build, columns: S
             snapshot.unpersist()
 
     run_available(state.writeStream.outputMode("complete").foreachBatch(sink), f"{root}/state")
-    if table_exists(spark, table):
+    if was_written(spark, table, f"{root}/state"):
         return spark.read.parquet(table).select(*columns)
     empty = spark.createDataFrame([], _schema_of(state, ["kind", "repo", "number", *_ITEM_VALUES]))
     return build(*_staged_items(empty)).select(*columns)

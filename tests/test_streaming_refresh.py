@@ -10,7 +10,8 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from repopulse.plans import ingest, marts, refresh
+from repopulse.plans import common, ingest, marts, refresh
+from repopulse.sources.tables import table_exists
 from repopulse.streaming import jobs
 
 
@@ -63,6 +64,25 @@ def test_stream_ingest_pull_requests_restart(spark, sf001, scratch):
     assert _same(again, final)
 
 
+def test_a_landing_dated_long_before_the_newest_counts(spark, sf0001, scratch):
+    folder = f"{scratch}/stream_backfill"
+    _split_feed(sf0001, folder, "commit_feed", parts=2, upto=1)
+    jobs.stream_ingest_commits(spark, folder)
+    _split_feed(sf0001, folder, "commit_feed", parts=2)
+    month_earlier = 1_700_000_000 - 30 * 86_400
+    os.utime(f"{folder}/commit_feed-0001.parquet", (month_earlier, month_earlier))
+    assert _same(jobs.stream_ingest_commits(spark, folder), ingest.ingest_commits(spark, sf0001))
+
+
+def test_progress_without_its_table_is_an_error(spark, tmp_path):
+    table, progress = f"{tmp_path}/table", f"{tmp_path}/progress"
+    os.makedirs(f"{progress}/commits")
+    assert not jobs.was_written(spark, table, progress)
+    open(f"{progress}/commits/0", "w").close()
+    with pytest.raises(FileNotFoundError, match="finished batches"):
+        jobs.was_written(spark, table, progress)
+
+
 def test_stream_ingest_matches_batch(spark, sf001, split_landing):
     assert _same(jobs.stream_ingest_commits(spark, split_landing, max_files=2), ingest.ingest_commits(spark, sf001))
     assert _same(jobs.stream_ingest_issues(spark, split_landing, max_files=2), ingest.ingest_issues(spark, sf001))
@@ -111,6 +131,8 @@ def test_refresh_retries_and_resumes(spark, scratch):
     folder, day = f"{scratch}/refresh_b", dt.date(2024, 1, 3)
     first = dict(tuple(r) for r in refresh.daily_refresh(spark, folder, day, retry_delay=0, steps=steps).collect())
     assert first["build"] == "failed" and calls == ["ingest", "build", "build"]
+    log = spark.read.parquet(common.table_path(spark, folder, "refresh_runs/run_date=2024-01-03"))
+    assert "made-up failure" in log.where("step = 'build'").first().reason
     state["fail"] = False
     calls.clear()
     second = dict(tuple(r) for r in refresh.daily_refresh(spark, folder, day, retry_delay=0, steps=steps).collect())
@@ -118,10 +140,15 @@ def test_refresh_retries_and_resumes(spark, scratch):
     assert calls == ["build", "test", "validate", "train"]
 
 
-def test_refresh_end_to_end(spark, sf0001):
-    from repopulse.plans import common
-    from repopulse.sources.tables import table_exists
+def test_refresh_starts_after_a_stop_during_the_first_record(spark, scratch):
+    folder = f"{scratch}/refresh_c"
+    os.makedirs(common.table_path(spark, folder, "refresh_runs/run_date=2024-01-04/_temporary").removeprefix("file:"))
+    steps = {n: lambda s, d: True for n in refresh.STEPS}
+    out = refresh.daily_refresh(spark, folder, dt.date(2024, 1, 4), retry_delay=0, steps=steps)
+    assert {r.status for r in out.collect()} == {"succeeded"}
+
 
+def test_refresh_end_to_end(spark, sf0001):
     out = [tuple(r) for r in refresh.daily_refresh(spark, sf0001, dt.date(2024, 2, 1), retry_delay=0).collect()]
     assert [s for s, _ in out] == list(refresh.STEPS)
     statuses = dict(out)
@@ -135,4 +162,4 @@ def test_refresh_end_to_end(spark, sf0001):
     if error_failed:
         assert statuses["validate"] == statuses["train"] == "skipped"
     else:
-        assert statuses["validate"] == "succeeded"
+        assert statuses["validate"] == statuses["train"] == "succeeded"
