@@ -3,8 +3,8 @@ stratified split, scaling, an MLlib logistic regression, scoring and
 evaluation.
 
 Only summary numbers reach the driver (two class counts, eight medians and
-their bounded selection histograms, sixteen scaling statistics, at most two
-split boundaries and the model's coefficients); every row-level step runs on
+the split boundaries with the fixed number of range counts of each search
+step, sixteen scaling statistics and the model's coefficients); every row-level step runs on
 the executors.
 """
 
@@ -28,9 +28,10 @@ from repopulse.schemas import FEATURES
 
 TEST_FRACTION = 0.2
 SPLIT_SEED = 42
-# Expected number of rows per hash bucket of one class when the split looks
-# for its boundary; the boundary bucket is the only one ranked row by row.
+# The search for a class's split boundary stops at a hash bucket of at most so
+# many rows; it is the only one ranked row by row.
 SPLIT_BUCKET_ROWS = 4096
+HASH_DIGITS = 32
 
 
 # ----------------------------------------------------------- training rows
@@ -104,120 +105,59 @@ def _feature_stats(features: DataFrame, agg, names: Sequence[str]) -> DataFrame:
     return row.select(F.inline(F.array(*entries)))
 
 
-# Largest number of distinct values an exact median keeps in one task.
-MEDIAN_DISTINCT_BUDGET = 1_000_000
-# Buckets per refinement step of the distributed selection.
-SELECTION_FANOUT = 256
-
-
-def kth_smallest(values: DataFrame, k: int, budget: int = MEDIAN_DISTINCT_BUDGET,
-                 fanout: int = SELECTION_FANOUT) -> float:
-    """The ``k``-th smallest (0-based) of the non-NULL column ``v``.
-
-    Distributed selection: while the candidate range holds more than
-    ``budget`` distinct values, a quantile sketch cuts it into about
-    ``fanout`` buckets, each bucket is counted (a partial aggregate with one
-    row per bucket), and the search narrows to the bucket holding rank
-    ``k``.  The final range is resolved exactly from its value histogram,
-    which has at most ``budget`` rows.  No task or driver ever holds more.
-    """
-    from pyspark.ml.feature import Bucketizer
-
-    lo, hi, below = None, None, 0
-    while True:
-        sub = values
-        if lo is not None:
-            sub = sub.where(F.col("v") >= F.lit(lo))
-        if hi is not None:
-            sub = sub.where(F.col("v") < F.lit(hi))
-        probe = sub.agg(
-            F.approx_count_distinct("v", 0.05).alias("d"),
-            F.percentile_approx("v", [i / fanout for i in range(1, fanout)], 10 * fanout).alias("q"),
-        ).first()
-        if probe["d"] <= budget:
-            seen = below
-            for row in sub.groupBy("v").agg(F.count(F.lit(1)).alias("c")).orderBy("v").toLocalIterator():
-                seen += row["c"]
-                if seen > k:
-                    return float(row["v"])
-            raise ValueError("rank beyond the values")
-        cuts = sorted({float(x) for x in probe["q"] if (lo is None or x > lo) and (hi is None or x < hi)})
-        if not cuts:
-            # nearly every candidate equals ``lo``: settle that value, then step past it
-            ties = sub.where(F.col("v") == F.lit(lo)).count()
-            if below + ties > k:
-                return float(lo)
-            below += ties
-            lo = math.nextafter(lo, math.inf)
-            continue
-        splits = [lo if lo is not None else float("-inf"), *cuts, hi if hi is not None else float("inf")]
-        bucketizer = Bucketizer(splits=splits, inputCol="v", outputCol="b", handleInvalid="keep")
-        counts = {
-            int(r["b"]): int(r["c"])
-            for r in bucketizer.transform(sub).groupBy("b").agg(F.count(F.lit(1)).alias("c")).collect()
-        }
-        for b in range(len(splits) - 1):
-            c = counts.get(b, 0)
-            if below + c > k:
-                lo, hi = splits[b], splits[b + 1]
-                if b == len(splits) - 2 and splits[b + 1] == float("inf"):
-                    hi = None
-                if lo == float("-inf"):
-                    lo = None
-                break
-            below += c
-
-
-def exact_median(values: DataFrame, n: int, budget: int = MEDIAN_DISTINCT_BUDGET) -> float | None:
-    """Median of the ``n`` non-NULL values of column ``v`` (mean of the two
-    middle ones for an even count) by distributed selection."""
-    if n == 0:
-        return None
-    lower = kth_smallest(values, (n - 1) // 2, budget)
-    upper = lower if n % 2 else kth_smallest(values, n // 2, budget)
-    # interpolated as Spark's exact median does, so both paths agree to the bit
-    return lower + (upper - lower) * 0.5
+# Equal ranges into which each step of the median search cuts a feature's values.
+MEDIAN_RANGES = 1024
 
 
 def feature_medians(
-    features: DataFrame, names: Sequence[str] = FEATURES, budget: int = MEDIAN_DISTINCT_BUDGET
+    features: DataFrame, names: Sequence[str] = FEATURES, ranges: int = MEDIAN_RANGES
 ) -> DataFrame:
     """Exact median of each feature over all rows (the mean of the two
     middle values for an even count; NULL when all values are NULL) and its
     NULL count.
 
-    One pass counts values, NULLs and (approximately) distinct values per
-    feature.  Features with at most ``budget`` distinct values, such as the
-    counters, take Spark's exact ``median`` in a second pass, whose buffer
-    holds one counter per distinct value; features with more (per-author
-    averages on a large input) use :func:`exact_median`, so no task holds
-    an unbounded set of values.
+    Each step cuts the values that may hold a feature's middle into
+    ``ranges`` equal ranges, counts them and goes on with the range that holds
+    it, until that range is a single value.  All features advance in the same
+    pass, and a step returns at most ``ranges + 1`` rows per feature, whatever
+    the number of rows.
     """
-    spark = features.sparkSession
-    stats = features.agg(
-        *[F.count(F.col(f)).alias(f"n{i}") for i, f in enumerate(names)],
-        *[F.count_if(F.col(f).isNull()).alias(f"z{i}") for i, f in enumerate(names)],
-    ).first()
-    # a feature with at most ``budget`` values has at most that many distinct
-    # ones; only larger features need the distinct-value sketch
-    large = [i for i in range(len(names)) if stats[f"n{i}"] > budget]
-    distinct: dict[int, int] = {}
-    if large:
-        sketch = features.agg(
-            *[F.approx_count_distinct(F.col(names[i]), 0.05).alias(f"d{i}") for i in large]
-        ).first()
-        distinct = {i: int(sketch[f"d{i}"]) for i in large}
-    small = [i for i in range(len(names)) if i not in distinct or distinct[i] <= budget // 2]
-    medians: dict[int, float | None] = {}
-    if small:
-        row = features.agg(*[F.median(F.col(names[i])).cast("double").alias(f"m{i}") for i in small]).first()
-        medians.update({i: row[f"m{i}"] for i in small})
-    for i in range(len(names)):
-        if i not in medians:
-            values = features.select(F.col(names[i]).cast("double").alias("v")).where(F.col("v").isNotNull())
-            medians[i] = exact_median(values, int(stats[f"n{i}"]), budget)
-    rows = [(f, i + 1, medians[i], int(stats[f"z{i}"])) for i, f in enumerate(names)]
-    return spark.createDataFrame(rows, "feature STRING, position INT, median DOUBLE, nulls BIGINT")
+    values = features.select(F.posexplode(F.array(*[F.col(f).cast("double") for f in names])).alias("i", "v"))
+    extent = [F.count("v").alias("n"), F.min("v").alias("low"), F.max("v").alias("high")]
+    start = {r["i"]: r for r in values.groupBy("i").agg(*extent, F.count_if(F.col("v").isNull()).alias("nulls")).collect()}
+    medians: dict[int, float] = {}
+    # per feature: the range searched and the number of values below it
+    search = {i: (r["low"], r["high"], 0) for i, r in start.items() if r["n"]}
+    while search:
+        for i in [i for i, (low, high, _) in search.items() if low == high]:
+            medians[i] = search.pop(i)[0]
+        if not search:
+            break
+        low, high = (
+            F.get(F.array(*[F.lit(search[i][side] if i in search else None).cast("double") for i in range(len(names))]),
+                  F.col("i"))
+            for side in (0, 1)
+        )
+        counted = (
+            values.where(F.col("v").between(low, high))
+            .groupBy("i", F.width_bucket("v", low, high, F.lit(int(ranges))).alias("range"))
+            .agg(*extent)
+            .collect()
+        )
+        for i, (_, _, below) in list(search.items()):
+            n = start[i]["n"]
+            middle = []  # the ranges of the lower and the upper middle value
+            for r in sorted((r for r in counted if r["i"] == i), key=lambda r: r["range"]):
+                middle += [(r, below) for k in ((n - 1) // 2, n // 2) if below <= k < below + r["n"]]
+                below += r["n"]
+            (lower, before), (upper, _) = middle
+            if lower["range"] == upper["range"]:
+                search[i] = (lower["low"], lower["high"], before)
+            else:  # neighbours: the last value of one range and the first of the next
+                medians[i] = lower["high"] + (upper["low"] - lower["high"]) * 0.5
+                del search[i]
+    rows = [(f, i + 1, medians.get(i), start[i]["nulls"] if i in start else 0) for i, f in enumerate(names)]
+    return features.sparkSession.createDataFrame(rows, "feature STRING, position INT, median DOUBLE, nulls BIGINT")
 
 
 def approx_feature_medians(
@@ -229,10 +169,11 @@ def approx_feature_medians(
     return _feature_stats(features, lambda c: F.percentile_approx(c, 0.5, accuracy), names)
 
 
-def feature_matrix(features: DataFrame, medians: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
+def feature_matrix(features: DataFrame, medians: DataFrame, names: Sequence[str] = FEATURES,
+                   keep: Sequence[str] = ()) -> DataFrame:
     """The model input: each feature as DOUBLE with NULLs replaced by its
-    median, and the label as 1.0 / 0.0.  The eight medians are read once
-    and applied as constants."""
+    median, the label as 1.0 / 0.0 and the ``keep`` columns.  The eight
+    medians are read once and applied as constants."""
     fill = {r["feature"]: r["median"] for r in medians.collect()}
     cols = [
         F.coalesce(F.col(f).cast("double"), F.lit(fill.get(f)).cast("double")).alias(f) for f in names
@@ -242,6 +183,7 @@ def feature_matrix(features: DataFrame, medians: DataFrame, names: Sequence[str]
         "pr_number",
         *cols,
         F.when(F.col("is_merged"), F.lit(1.0)).otherwise(F.lit(0.0)).alias("label"),
+        *keep,
     )
 
 
@@ -271,6 +213,24 @@ def split_hash(seed: int) -> F.Column:
     )
 
 
+def split_boundary(class_rows: DataFrame, size: int, quota: int) -> tuple[str, int]:
+    """The hash prefix that holds the ``quota``-th smallest of ``size`` hashes
+    ``_h``, and how many of its rows are within the quota.
+
+    Each step counts the rows by three more hex digits (at most 4,096
+    counts) and goes on with one bucket, until that has few rows.
+    """
+    prefix, need = "", quota
+    while size > SPLIT_BUCKET_ROWS and len(prefix) < HASH_DIGITS:
+        longer = F.substring("_h", 1, len(prefix) + 3)
+        buckets = class_rows.where(F.col("_h").startswith(prefix)).groupBy(longer.alias("p")).count().collect()
+        for prefix, size in sorted((r["p"], r["count"]) for r in buckets):
+            if need <= size:
+                break
+            need -= size
+    return prefix, need
+
+
 def stratified_split(
     matrix: DataFrame, test_fraction: float = TEST_FRACTION, seed: int = SPLIT_SEED,
     keep: Sequence[str] = (),
@@ -278,11 +238,10 @@ def stratified_split(
     """Exact stratified train/test assignment.
 
     Within each class the rows with the smallest hashes (ties by repo, then
-    number) are 'test' up to the class quota.  Rows are counted per class
-    and hash prefix, a running total over that small table finds the
-    bucket where the quota is reached, and only the rows of that one bucket
-    are ranked individually; every other row is assigned by comparing its
-    prefix with the boundary.  No task ever holds a whole class.
+    number) are 'test' up to the class quota.  :func:`split_boundary` finds
+    the hash prefix where the quota is reached; only the rows with that
+    prefix are ranked individually, and every other row is assigned by
+    comparing its hash with the prefix.  No task ever holds a whole class.
 
     Returns repo, pr_number, label, split and the ``keep`` columns.
     """
@@ -291,30 +250,18 @@ def stratified_split(
     counts = {int(r["label"]): int(r["n"]) for r in
               rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     quotas = class_quotas(counts, test_fraction)
-    n = sum(counts.values())
-    digits = max(1, math.ceil(math.log(max(n, 1) / SPLIT_BUCKET_ROWS, 16))) if n > SPLIT_BUCKET_ROWS else 1
-    rows = rows.withColumn("_p", F.substring("_h", 1, digits))
-
-    buckets = rows.groupBy("label", "_p").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("label").orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
-    before = buckets.withColumn("_before", F.coalesce(F.sum("c").over(w), F.lit(0)))
-    quota_of = F.lit(None).cast("long")
-    for label, q in quotas.items():
-        quota_of = F.when(F.col("label") == float(label), F.lit(q)).otherwise(quota_of)
     bounds = {
-        float(r["label"]): (r["_p"], int(r["need"]))
-        for r in before.withColumn("_q", quota_of)
-        .where((F.col("_before") < F.col("_q")) & (F.col("_q") <= F.col("_before") + F.col("c")))
-        .select("label", "_p", (F.col("_q") - F.col("_before")).alias("need"))
-        .collect()
+        float(label): split_boundary(rows.where(F.col("label") == float(label)), counts[label], quota)
+        for label, quota in quotas.items()
     }
 
     is_boundary = F.lit(False)
     below = F.lit(False)
     for label, (prefix, _) in bounds.items():
         in_class = F.col("label") == label
-        is_boundary = is_boundary | (in_class & (F.col("_p") == prefix))
-        below = below | (in_class & (F.col("_p") < prefix))
+        head = F.substring("_h", 1, len(prefix))
+        is_boundary = is_boundary | (in_class & (head == prefix))
+        below = below | (in_class & (head < prefix))
     plain = rows.where(~is_boundary).select(
         "repo", "pr_number", "label", *keep,
         F.when(below, F.lit("test")).otherwise(F.lit("train")).alias("split"),

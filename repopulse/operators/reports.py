@@ -135,6 +135,42 @@ def merge_rate_vs_deploys(repo_health: DataFrame) -> DataFrame:
     )
 
 
+def dashboard_panels(repo_health: DataFrame, developer_metrics: DataFrame, k: int = 20,
+                     min_prs: int = 5) -> DataFrame:
+    """Every entry of the dashboard's five panels with its position and
+    value; the merge rates stand in the order of the weekly deploys."""
+    rated = repo_health.withColumn("merge_rate", safe_ratio(F.col("merged_prs"), F.col("total_prs")))
+    by_deploys = _ranked_all(rated, [F.col("avg_weekly_deploys").desc_nulls_last(), F.col("repo").asc()])
+    by_cycle = _ranked_all(repo_health, [F.col("avg_pr_cycle_time_hours").asc_nulls_last(), F.col("repo").asc()])
+
+    def panel(name: str, ranked: DataFrame, value: str, login: Column) -> DataFrame:
+        return ranked.select(F.lit(name).alias("panel"), F.col("rank").cast("long").alias("position"), "repo",
+                             login.cast("string").alias("author_login"), F.col(value).cast("double").alias("value"))
+
+    nobody = F.lit(None)
+    return (
+        panel("weekly_deploys", by_deploys, "avg_weekly_deploys", nobody)
+        .unionByName(panel("merge_rate", by_deploys, "merge_rate", nobody))
+        .unionByName(panel("cycle_time", by_cycle, "avg_pr_cycle_time_hours", nobody))
+        .unionByName(panel("resolution_time", repos_by_resolution_time(repo_health), "avg_resolution_hours", nobody))
+        .unionByName(panel("top_contributors", top_contributors(developer_metrics, k, min_prs), "merge_rate",
+                           F.col("author_login")))
+    )
+
+
+def dashboard_context(repo_health: DataFrame, developer_metrics: DataFrame, k: int = 10,
+                      min_prs: int = 5) -> DataFrame:
+    """The dashboard's text context as numbered lines, one row each, so that
+    it may hold any number of repositories: these by weekly deploys, then the
+    top ``k`` contributors."""
+    def lines(section: str, ranked: DataFrame, columns: list[str]) -> DataFrame:
+        return ranked.select(F.lit(section).alias("section"), "rank",
+                             F.concat_ws(" | ", *[_fmt(c) for c in columns]).alias("line"))
+
+    return lines("repositories", repos_by_deploys(repo_health), REPO_REPORT_COLUMNS).unionByName(
+        lines("contributors", top_contributors(developer_metrics, k, min_prs), CONTRIBUTOR_COLUMNS))
+
+
 # Heading and glossary of the insight context, in the order they appear.
 CONTEXT_REPO_HEADING = "Repositories, quickest to merge first"
 CONTEXT_CONTRIBUTOR_HEADING = "Authors whose pull requests are merged most often"

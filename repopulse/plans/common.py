@@ -13,9 +13,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repopulse.operators import flatten, snapshot, staging
+from repopulse.operators import flatten, reviews, snapshot, staging
 from repopulse.session import dataset_root, ensure_utc
-from repopulse.sources.feeds import COMMIT_FEED, ISSUE_FEED, PULL_FEED, read_catalog, read_feed
+from repopulse.sources.feeds import COMMIT_FEED, ISSUE_FEED, PULL_FEED, REVIEW_FEED, read_catalog, read_feed
 
 AsOf = dt.datetime | str | None
 
@@ -57,6 +57,10 @@ def issue_snapshot(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> Da
     return snapshot.issue_snapshot(issue_rows(spark, data_dir, as_of))
 
 
+def review_snapshot(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    return reviews.raw_reviews(reviews.review_rows(feed(spark, data_dir, REVIEW_FEED, as_of)))
+
+
 def stg_commits(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     return staging.stage_commits(snapshot.raw_commits(commit_snapshot(spark, data_dir, as_of)))
 
@@ -90,3 +94,11 @@ def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
     """Where the table built from ``data_dir`` is written."""
     return f"{dataset_root(spark, data_dir)}/{table}"
+
+
+def stored(spark: SparkSession, data_dir: str, table: str, rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as a table, replacing the previous one, and return it as
+    stored, so that later passes do not start from the feeds again."""
+    path = table_path(spark, data_dir, table)
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

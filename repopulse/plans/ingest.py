@@ -13,11 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repopulse.operators import flatten, snapshot
+from repopulse.operators import flatten, history, reviews, snapshot
 from repopulse.plans import common
-from repopulse.schemas import RAW_COMMIT_COLUMNS, RAW_ISSUE_COLUMNS, RAW_PULL_COLUMNS
-from repopulse.sources.feeds import COMMIT_FEED, FEEDS, ISSUE_FEED, PULL_FEED
-from repopulse.sources.tables import publish
+from repopulse.schemas import RAW_COMMIT_COLUMNS, RAW_ISSUE_COLUMNS, RAW_PULL_COLUMNS, RAW_REVIEW_COLUMNS
+from repopulse.sources.feeds import COMMIT_FEED, FEEDS, ISSUE_FEED, PULL_FEED, REVIEW_FEED
+from repopulse.sources.tables import publish, write_snapshot
 
 # Defaults of the snapshot variants.
 DEFAULT_AS_OF = "2024-01-01T00:00:00Z"
@@ -84,6 +84,60 @@ def ingest_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and write raw_reviews: the current state of each review."""
+    common.start(spark)
+    rows = reviews.review_rows(common.feed(spark, data_dir, REVIEW_FEED))
+    return publish(
+        spark,
+        reviews.raw_reviews(rows),
+        common.table_path(spark, data_dir, "raw_reviews"),
+        probe=rows.where(F.col("_valid") & F.col("review_id").isNotNull()),
+        columns=RAW_REVIEW_COLUMNS,
+    )
+
+
+def pull_request_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every version of each pull request with its validity span."""
+    common.start(spark)
+    versions = history.pull_request_versions(common.pull_rows(spark, data_dir, validate=True))
+    return common.stored(spark, data_dir, "pull_request_history", versions)
+
+
+def extract_configured_repositories(
+    spark: SparkSession, data_dir: str, state: str = "closed", days_back: int = LOOKBACK_DAYS,
+    as_of: str = LOOKBACK_AS_OF,
+) -> DataFrame:
+    """The extraction run over the catalog's tracked repositories: their
+    recent commits, and their pull requests and issues in ``state``.
+
+    Writes one table per kind with all columns of its snapshot (a kind
+    without items keeps its previous table) and returns one row per item.
+    """
+    common.start(spark)
+    tracked = common.catalog(spark, data_dir).where("tracked").select("repo").distinct()
+    commits = snapshot.commit_lookback(common.commit_snapshot(spark, data_dir), as_of, days_back)
+    pulls = snapshot.state_filter(common.pull_snapshot(spark, data_dir), state)
+    issues = snapshot.state_filter(common.issue_snapshot(spark, data_dir), state)
+    items = None
+    for kind, key, rows in (
+        ("commit", "sha", snapshot.raw_commits(commits)),
+        ("pull_request", "pr_number", snapshot.raw_pull_requests(pulls)),
+        ("issue", "issue_number", snapshot.raw_issues(issues)),
+    ):
+        # kept for the emptiness test, the write and the returned rows
+        chosen = rows.join(tracked, "repo", "left_semi").persist()
+        try:
+            write_snapshot(chosen, common.table_path(spark, data_dir, f"extracted/{kind}"))
+            part = common.stored(spark, data_dir, f"extracted/items_{kind}", chosen.select(
+                F.lit(kind).alias("kind"), "repo", F.col(key).cast("string").alias("item_key"),
+                "author_login", "extracted_at"))
+        finally:
+            chosen.unpersist()
+        items = part if items is None else items.unionByName(part)
+    return items
+
+
 def quarantine_bad_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the landed rows that cannot be flattened or keyed, with a
     reason, to the quarantine table, and return them."""

@@ -16,15 +16,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repopulse.operators import metrics, ml
+from repopulse.operators import history, metrics, ml
 from repopulse.plans import common
 from repopulse.schemas import FEATURES
 from repopulse.session import ensure_checkpoint_dir
 
 EXPERIMENT = "pr_merge_prediction"
+FORECAST_EXPERIMENT = "open_pr_forecast"
 # (run name, C, max_iter) of the regularisation sweep.
 SWEEP = (
     ("baseline", 1.0, 200),
@@ -118,7 +120,12 @@ def prepare(spark: SparkSession, data_dir: str, staged: Staged | None = None) ->
     from the feeds runs once per job.
     """
     rows = checkpointed_rows(spark, data_dir, staged)
-    matrix = ml.feature_matrix(rows, ml.feature_medians(rows))
+    return split_matrix(ml.feature_matrix(rows, ml.feature_medians(rows)))
+
+
+def split_matrix(matrix: DataFrame) -> PreparedSplit:
+    """Split a feature matrix, store it and learn the scaling of its training
+    rows."""
     split = ml.stratified_split(matrix, keep=FEATURES)
     data = split.checkpoint(eager=True)
     sizes = {r["split"]: int(r["n"]) for r in data.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -180,6 +187,7 @@ def run_experiment(
     data_dir: str,
     prepared: PreparedSplit,
     runs: Sequence[tuple[str, float, int]],
+    experiment: str = EXPERIMENT,
 ) -> DataFrame:
     """Fit, evaluate, save and record each ``(run_name, C, max_iter)``."""
     root = common.table_path(spark, data_dir, "")
@@ -190,10 +198,10 @@ def run_experiment(
         m = ml.confusion_metrics(scored).first()
         auc, _, _ = ml.roc_auc(scored, "probability", "label", num_bins=0)
         run_id = uuid.uuid4().hex
-        model_path = f"{root}models/{EXPERIMENT}/{run_name}/{run_id}"
+        model_path = f"{root}models/{experiment}/{run_name}/{run_id}"
         model.write().overwrite().save(model_path)
         records.append((
-            EXPERIMENT, run_id, run_name, float(c), int(max_iter), list(FEATURES),
+            experiment, run_id, run_name, float(c), int(max_iter), list(FEATURES),
             prepared.train_size, prepared.test_size,
             float(m["accuracy"]), float(m["precision"]), float(m["recall"]), float(m["f1"]),
             auc, model_path, dt.datetime.now(dt.timezone.utc),
@@ -221,6 +229,47 @@ def regularization_sweep(spark: SparkSession, data_dir: str, staged: Staged | No
     return run_experiment(spark, data_dir, prepared, SWEEP)
 
 
+def _stored_pull_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged pull requests with the columns that author records and features
+    need, stored because both pass over them more than once."""
+    common.start(spark)
+    return common.stored(spark, data_dir, "training/pull_requests", common.stg_pull_requests(spark, data_dir).select(
+        "repo", "pr_number", "author_login", "created_at", "merged_at", "closed_at", "is_merged",
+        "cycle_time_hours", "review_comments", "commits", "additions", "deletions"))
+
+
+def pr_author_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pull request with its author's record before it was opened."""
+    return history.pr_author_history(history.author_events(_stored_pull_requests(spark, data_dir)))
+
+
+def forecast_open_pull_requests(
+    spark: SparkSession, data_dir: str, c: float = 1.0, max_iter: int = 500
+) -> DataFrame:
+    """Merge probability of every open pull request.
+
+    The model learns from finished pull requests and from what was known of
+    their authors when they were opened.  A split of them is fitted and
+    evaluated first and recorded among the runs; the final model then learns
+    from all of them and is saved together with its scaling.
+    """
+    prs = _stored_pull_requests(spark, data_dir)
+    records = history.pr_author_history(history.author_events(prs))
+    counters = prs.select("repo", "pr_number", "review_comments", "commits", "additions", "deletions",
+                          F.coalesce("merged_at", "closed_at").isNotNull().alias("finished"))
+    rows = common.stored(spark, data_dir, "training/forecast_rows", records.join(counters, ["repo", "pr_number"]))
+    finished = rows.where("finished")
+    medians = ml.feature_medians(finished)
+    known = ml.feature_matrix(finished, medians)
+    run_experiment(spark, data_dir, split_matrix(known), [("held_out", c, max_iter)], FORECAST_EXPERIMENT)
+    model = ml.merge_model(ml.fit_scaling(known), c, max_iter, known.count()).fit(known)
+    root = common.table_path(spark, data_dir, "models")
+    model.write().overwrite().save(f"{root}/{FORECAST_EXPERIMENT}/final/{uuid.uuid4().hex}")
+    still_open = ml.feature_matrix(rows.where("NOT finished"), medians, keep=["author_login"])
+    return model.transform(still_open).select(
+        "repo", "pr_number", "author_login", vector_to_array("probability")[1].alias("merge_probability"))
+
+
 def load_model(path: str) -> PipelineModel:
     """A saved merge model (scaling, assembly and regression)."""
     return PipelineModel.load(path)

@@ -49,6 +49,10 @@ ISSUE_PAYLOAD = (
     "created_at STRING, updated_at STRING, closed_at STRING"
 )
 
+REVIEW_PAYLOAD = (
+    "id BIGINT, user STRUCT<login: STRING>, state STRING, submitted_at STRING, pull_request_url STRING"
+)
+
 RAW_COMMIT_COLUMNS = [
     "repo",
     "sha",
@@ -126,3 +130,13 @@ FEATURES = [
     "author_avg_review_comments",
     "author_total_prs",
 ]
+
+RAW_REVIEW_COLUMNS = [
+    "repo",
+    "review_id",
+    "pr_number",
+    "reviewer_login",
+    "state",
+    "submitted_at",
+    "extracted_at",
+]

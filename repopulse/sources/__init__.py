@@ -6,6 +6,7 @@ from repopulse.sources.feeds import (
     ISSUE_FEED,
     PULL_FEED,
     REPO_CATALOG,
+    REVIEW_FEED,
     read_catalog,
     read_feed,
     read_feeds,
@@ -20,6 +21,7 @@ __all__ = [
     "ISSUE_FEED",
     "PULL_FEED",
     "REPO_CATALOG",
+    "REVIEW_FEED",
     "publish",
     "read_catalog",
     "read_feed",

@@ -14,6 +14,7 @@ from repopulse.schemas import CATALOG_SCHEMA, FEED_SCHEMA
 COMMIT_FEED = "commit_feed"
 PULL_FEED = "pull_feed"
 ISSUE_FEED = "issue_feed"
+REVIEW_FEED = "review_feed"
 REPO_CATALOG = "repo_catalog"
 FEEDS = (COMMIT_FEED, PULL_FEED, ISSUE_FEED)
 

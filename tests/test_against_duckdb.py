@@ -10,7 +10,9 @@ import math
 import duckdb
 import pytest
 
-from repopulse.plans import duckdb_sql, ingest, marts, quality, reports, training
+from repopulse.plans import activity, activity_sql, dashboard, duckdb_sql, ingest, marts, quality, reports, training
+
+STATEMENTS = duckdb_sql.BY_QUERY | activity_sql.BY_QUERY
 
 JOBS = {
     "flatten_commits": ingest.flatten_commits,
@@ -58,6 +60,16 @@ JOBS = {
     "stratified_split": training.stratified_split,
     "classification_metrics": training.classification_metrics,
     "roc_auc": training.roc_auc,
+    "ingest_reviews": ingest.ingest_reviews,
+    "pull_request_review_times": activity.pull_request_review_times,
+    "review_turnaround": activity.review_turnaround,
+    "build_contributors": activity.build_contributors,
+    "contributor_retention": activity.contributor_retention,
+    "repo_monthly_flow": activity.repo_monthly_flow,
+    "pull_request_history": ingest.pull_request_history,
+    "pr_author_history": training.pr_author_history,
+    "extract_configured_repositories": ingest.extract_configured_repositories,
+    "refresh_dashboard": dashboard.refresh_dashboard,
 }
 
 
@@ -72,7 +84,7 @@ def _norm(v):
 def _connect(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ("commit_feed", "pull_feed", "issue_feed", "repo_catalog"):
+    for t in ("commit_feed", "pull_feed", "issue_feed", "review_feed", "repo_catalog"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
@@ -86,7 +98,7 @@ def landing(request):
 
 
 def test_every_statement_has_a_job():
-    assert set(duckdb_sql.BY_QUERY) == set(JOBS)
+    assert set(STATEMENTS) == set(JOBS)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
@@ -94,5 +106,5 @@ def test_job_matches_duckdb(spark, landing, name):
     folder, con = landing
     df = JOBS[name](spark, folder)
     got = collections.Counter(tuple(_norm(x) for x in r) for r in df.collect())
-    want = collections.Counter(tuple(_norm(x) for x in r) for r in con.execute(duckdb_sql.BY_QUERY[name]).fetchall())
+    want = collections.Counter(tuple(_norm(x) for x in r) for r in con.execute(STATEMENTS[name]).fetchall())
     assert got == want, (list((got - want).elements())[:2], list((want - got).elements())[:2])

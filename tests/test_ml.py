@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from repopulse.operators import ml
-from repopulse.plans import training
+from repopulse.plans import ingest, training
 from repopulse.schemas import FEATURES
 
 
@@ -139,21 +139,42 @@ def test_sweep_shares_one_split(spark, sf0001):
 
 
 @pytest.mark.parametrize("n", [1, 2, 7, 1000, 1001])
-def test_distributed_median_selection(spark, n):
+@pytest.mark.parametrize("ranges", [1, 8, ml.MEDIAN_RANGES])
+def test_medians_are_exact(spark, n, ranges):
     rng = np.random.default_rng(n)
     values = np.round(rng.gamma(2.0, 50.0, size=n), 2)
     values[: n // 3] = values[0]  # many ties
-    df = spark.createDataFrame([(float(v),) for v in values], "v double")
-    assert ml.exact_median(df, n, budget=8) == pytest.approx(float(np.median(values)), abs=0, rel=0)
-    for k in (0, n // 2, n - 1):
-        assert ml.kth_smallest(df, k, budget=8) == float(np.sort(values)[k])
-
-
-def test_feature_medians_with_small_budget(spark):
-    rows = [(int(i % 97), float(i) / 7.0 if i % 5 else None) for i in range(600)]
-    df = spark.createDataFrame(rows, "review_comments bigint, author_merge_rate double")
-    names = ["review_comments", "author_merge_rate"]
-    small = {r.feature: (r.median, r.nulls) for r in ml.feature_medians(df, names, budget=20).collect()}
-    big = {r.feature: (r.median, r.nulls) for r in ml.feature_medians(df, names).collect()}
-    assert small == big
-    assert big["author_merge_rate"][1] == 120
+    values[-1] = 1e12  # far from the others
+    df = spark.createDataFrame([(float(v), None, i % 2) for i, v in enumerate(values)],
+                               "v double, empty double, flag int")
+    got = {r.feature: (r.median, r.nulls) for r in ml.feature_medians(df, ["v", "empty", "flag"], ranges).collect()}
+    flags = [i % 2 for i in range(n)]
+    assert got == {"v": (float(np.median(values)), 0), "empty": (None, n), "flag": (float(np.median(flags)), 0)}
+
+
+def test_medians_of_no_rows(spark):
+    df = spark.createDataFrame([], "v double")
+    assert [tuple(r) for r in ml.feature_medians(df, ["v"]).collect()] == [("v", 1, None, 0)]
+
+
+@pytest.mark.parametrize("bucket_rows", [1, 50, 4096])
+def test_split_does_not_depend_on_bucket_size(spark, monkeypatch, bucket_rows):
+    df = spark.range(3000).selectExpr("'r' AS repo", "id AS pr_number", "CAST(id % 3 = 0 AS DOUBLE) AS label")
+    hashes = {r.pr_number: (r.h, r.label) for r in df.withColumn("h", ml.split_hash(ml.SPLIT_SEED)).collect()}
+    want = set()
+    for label, quota in ((0.0, 400), (1.0, 200)):
+        want |= set(sorted((k for k, (_, at) in hashes.items() if at == label), key=lambda k: hashes[k][0])[:quota])
+    monkeypatch.setattr(ml, "SPLIT_BUCKET_ROWS", bucket_rows)
+    rows = ml.stratified_split(df).collect()
+    assert len(rows) == 3000 and {r.pr_number for r in rows if r.split == "test"} == want
+
+
+def test_forecast_covers_every_open_pull_request(spark, sf0001):
+    got = {(r.repo, r.pr_number): r.merge_probability for r in training.forecast_open_pull_requests(spark, sf0001).collect()}
+    still_open = (
+        training.pr_author_history(spark, sf0001)
+        .join(ingest.stage_pull_requests(spark, sf0001).where("merged_at IS NULL AND closed_at IS NULL"),
+              ["repo", "pr_number"], "left_semi")
+    )
+    assert set(got) == {(r.repo, r.pr_number) for r in still_open.collect()}
+    assert got and all(0.0 < p < 1.0 for p in got.values())
