@@ -139,7 +139,7 @@ def test_sweep_shares_one_split(spark, sf0001):
 
 
 @pytest.mark.parametrize("n", [1, 2, 7, 1000, 1001])
-@pytest.mark.parametrize("ranges", [1, 8, ml.MEDIAN_RANGES])
+@pytest.mark.parametrize("ranges", [2, 8, ml.MEDIAN_RANGES])
 def test_medians_are_exact(spark, n, ranges):
     rng = np.random.default_rng(n)
     values = np.round(rng.gamma(2.0, 50.0, size=n), 2)
