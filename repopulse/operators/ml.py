@@ -419,15 +419,18 @@ def roc_auc(scored: DataFrame, score_col: str, label_col: str, num_bins: int = 0
         F.col(score_col).cast("double").alias("rawPrediction"),
         F.col(label_col).cast("double").alias("label"),
     )
-    counts = data.agg(
-        F.count_if(F.col("label") == 1.0).alias("pos"), F.count_if(F.col("label") == 0.0).alias("neg")
-    ).first()
-    pos, neg = int(counts["pos"]), int(counts["neg"])
-    if pos == 0 or neg == 0:
-        return None, pos, neg
-    ev = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label",
-                                       metricName="areaUnderROC", numBins=int(num_bins))
-    return float(ev.evaluate(data)), pos, neg
+    # equal scores weigh as one row, and both passes read the kept counts
+    counted = data.groupBy("rawPrediction", "label").agg(F.count(F.lit(1)).cast("double").alias("rows")).persist()
+    try:
+        sizes = {r["label"]: int(r["n"]) for r in counted.groupBy("label").agg(F.sum("rows").alias("n")).collect()}
+        pos, neg = sizes.get(1.0, 0), sizes.get(0.0, 0)
+        if pos == 0 or neg == 0:
+            return None, pos, neg
+        ev = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label", weightCol="rows",
+                                           metricName="areaUnderROC", numBins=int(num_bins))
+        return float(ev.evaluate(counted)), pos, neg
+    finally:
+        counted.unpersist()
 
 
 def auc_frame(spark: SparkSession, auc: float | None, pos: int, neg: int) -> DataFrame:
