@@ -29,9 +29,9 @@ VALUES, BAND = 128, 4
 STEP = 32
 TOLERANCE = 1e-4
 
-#: A band's group of texts above this size is compared in parts, each with the
-#: group's first text; other bands part the same texts differently.
-PART = 2048
+#: A band's group of texts above this size is cut into parts, and every two
+#: parts meet in a cell of their own, so no task compares a whole large group.
+PART = 1024
 #: Pairs compared at once.
 PAIRS = 1 << 16
 
@@ -114,19 +114,29 @@ def banded(texts: DataFrame) -> DataFrame:
     return texts.select("id", "values").mapInArrow(run, f"band long, id {texts.schema['id'].dataType.simpleString()}")
 
 
-def likely_pairs(values: np.ndarray, starts: np.ndarray, bands: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places and agreement of the pairs that pruning leaves.  ``starts`` are
-    the groups' first places (and the end), ``bands`` their band numbers."""
-    end = np.repeat(starts[1:], np.diff(starts))
-    band = np.repeat(bands, np.diff(starts))
-    partners = end - np.arange(len(end)) - 1
+def cells(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The cells' first places (and the end), and for each place the range of
+    places to compare it with.  A cell of one part has ``half`` 0 only; one of
+    two parts has 1 and 2, and pairs inside a part belong to other cells."""
+    band, part, half = (rows[c].to_numpy() for c in ("band", "part", "half"))
+    starts = np.r_[np.flatnonzero(np.r_[True, (band[1:] != band[:-1]) | (part[1:] != part[:-1])]), len(band)]
+    size = np.diff(starts)
+    end = np.repeat(starts[1:], size)
+    second = np.repeat(starts[:-1] + np.add.reduceat((half == 1).astype(np.int64), starts[:-1]), size)
+    return starts, np.select([half == 0, half == 1], [np.arange(len(end)) + 1, second], end), end
+
+
+def likely_pairs(values: np.ndarray, begin: np.ndarray, end: np.ndarray, band: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places and agreement of the pairs that pruning leaves, when each place
+    is compared with those from ``begin`` to ``end`` in its ``band``."""
+    partners = end - begin
     edges = np.searchsorted(np.cumsum(partners), np.arange(PAIRS, partners.sum() + PAIRS, PAIRS)) + 1
     kept = []
     low = 0
     for high in edges.tolist():
         count = partners[low:high]
         a = np.repeat(np.arange(low, low + len(count)), count)
-        b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(count) - count, count)
+        b = begin[a] + np.arange(len(a)) - np.repeat(np.cumsum(count) - count, count)
         low = high
         agree = np.zeros(len(a), np.int64)
         shared = np.full(len(a), VALUES)
@@ -170,8 +180,8 @@ def holding_together(a: np.ndarray, b: np.ndarray, agree: np.ndarray, group: np.
 
 
 def candidates(grouped: DataFrame) -> DataFrame:
-    """``a`` and ``b`` from ``band``, ``part``, ``id`` and ``values``, with the
-    rows of a group next to each other."""
+    """``a`` and ``b`` from ``band``, ``part``, ``half``, ``id`` and ``values``,
+    sorted by the first three."""
     kind = grouped.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,9 +189,8 @@ def candidates(grouped: DataFrame) -> DataFrame:
 
         def compare(rows: pa.Table) -> pa.RecordBatch:
             rows = rows.combine_chunks()
-            band, part = (rows[c].to_numpy() for c in ("band", "part"))
-            starts = np.r_[np.flatnonzero(np.r_[True, (band[1:] != band[:-1]) | (part[1:] != part[:-1])]), len(band)]
-            a, b, agree = likely_pairs(unpacked(rows["values"]), starts, band[starts[:-1]] & 31)
+            starts, begin, end = cells(rows)
+            a, b, agree = likely_pairs(unpacked(rows["values"]), begin, end, rows["band"].to_numpy() & 31)
             best = holding_together(a, b, agree, np.searchsorted(starts, a, "right"))
             ids = rows["id"].combine_chunks()
             return pa.RecordBatch.from_arrays([pa.array(ids.take(pa.array(x[best]))) for x in (a, b)], ["a", "b"])
@@ -199,7 +208,7 @@ def candidates(grouped: DataFrame) -> DataFrame:
         if held:
             yield compare(held)
 
-    return grouped.select("band", "part", "id", "values").mapInArrow(run, f"a {kind}, b {kind}")
+    return grouped.select("band", "part", "half", "id", "values").mapInArrow(run, f"a {kind}, b {kind}")
 
 
 def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -258,12 +267,15 @@ def near_copies(docs: DataFrame) -> DataFrame:
     texts = found.groupBy("same").agg(F.min("doc_id").alias("id"), F.first("values").alias("values"), F.count(F.lit(1)).alias("n_copies")).checkpoint()
 
     bands = banded(texts)
-    full = bands.groupBy(F.col("band").alias("of")).agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("n")).filter("n > 1").checkpoint()
+    full = bands.groupBy(F.col("band").alias("of")).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     parts = F.ceil(F.col("n") / PART)
-    members = bands.join(full, F.col("band") == F.col("of")).select("band", F.pmod(F.xxhash64("band", "id"), parts).alias("part"), "id")
-    heads = full.filter(parts > 1).select(F.col("of").alias("band"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), F.col("head").alias("id"))
-    members = members.union(heads).distinct() if heads.head(1) else members
-    grouped = members.join(texts.select("id", "values"), "id").repartition("band", "part").sortWithinPartitions("band", "part", "id")
+    members = bands.join(full, F.col("band") == F.col("of")).select(
+        "band", "id", parts.alias("parts"), F.pmod(F.xxhash64("band", "id"), parts).alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("other")
+    )
+    cell = F.least("own", "other") * F.col("parts") + F.greatest("own", "other")
+    half = F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2)
+    members = members.select("band", cell.alias("part"), half.alias("half"), "id")
+    grouped = members.join(texts.select("id", "values"), "id").repartition("band", "part").sortWithinPartitions("band", "part", "half", "id")
     pairs = candidates(grouped).filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
     links = verified(pairs, docs).checkpoint()
 

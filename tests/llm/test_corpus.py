@@ -95,6 +95,17 @@ def test_near_copies_match_all_pairs(docs, empty, rows):
     assert near_copies.near_copies(empty).count() == 0
 
 
+def test_near_copies_in_a_large_group_all_meet(spark, monkeypatch):
+    """Pairs of near copies on one template, which makes all texts share bands."""
+    monkeypatch.setattr(near_copies, "PART", 3)
+    rng = random.Random(8)
+    text = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    template = text(400)
+    texts = [" ".join([*template, *own, *text(10)]) for own in (text(80) for _ in range(40)) for _ in range(2)]
+    found = near_copies.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.group_id for r in found} == {i: i // 2 * 2 for i in range(80)}
+
+
 def test_passages_match_all_windows(docs, empty, rows):
     first: dict = {}
     for i, text, *_ in rows:
