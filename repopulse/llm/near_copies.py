@@ -4,9 +4,9 @@ Each distinct text gets 128 MinHash values.  Texts that agree on all four
 values of one of 32 bands are compared value by value, 32 at a time, and
 dropped as soon as the posterior probability that their similarity reaches the
 threshold falls below a tolerance.  A pair is compared in the first band it
-shares only.  Of the pairs that are left, a band keeps the likeliest ones that
-hold its texts together, so a group of n near copies yields about n pairs and
-not n squared; these are verified on the texts themselves.
+shares only.  All pairs that are left are verified on the texts themselves, in
+the task that finds them; it passes on how many links each text has and one
+text that they lead to, so n near copies yield n rows and not n squared.
 
 A pair at the threshold shares no band with a probability of 5e-8.
 """
@@ -32,8 +32,8 @@ TOLERANCE = 1e-4
 #: A band's group of texts above this size is cut into parts, and every two
 #: parts meet in a cell of their own, so no task compares a whole large group.
 PART = 1024
-#: Pairs compared at once.
-PAIRS = 1 << 16
+#: Pairs compared at once, and runs of words that they are verified on at once.
+PAIRS, RUNS = 1 << 16, 1 << 12
 
 
 def shingles(part: Stretch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -126,12 +126,11 @@ def cells(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, np.select([half == 0, half == 1], [np.arange(len(end)) + 1, second], end), end
 
 
-def likely_pairs(values: np.ndarray, begin: np.ndarray, end: np.ndarray, band: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places and agreement of the pairs that pruning leaves, when each place
-    is compared with those from ``begin`` to ``end`` in its ``band``."""
+def likely_pairs(values: np.ndarray, begin: np.ndarray, end: np.ndarray, band: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of the pairs that pruning leaves, when each place is compared
+    with those from ``begin`` to ``end`` in its ``band``."""
     partners = end - begin
     edges = np.searchsorted(np.cumsum(partners), np.arange(PAIRS, partners.sum() + PAIRS, PAIRS)) + 1
-    kept = []
     low = 0
     for high in edges.tolist():
         count = partners[low:high]
@@ -148,87 +147,107 @@ def likely_pairs(values: np.ndarray, begin: np.ndarray, end: np.ndarray, band: n
             agree += equal.sum(axis=1)
             stay = (agree >= least) & (shared >= band[a])  # an earlier band has compared the others
             a, b, agree, shared = a[stay], b[stay], agree[stay], shared[stay]
-        kept.append((a, b, agree))
-    return tuple(np.concatenate(x) for x in zip(*kept)) if kept else (np.empty(0, int),) * 3
-
-
-def holding_together(a: np.ndarray, b: np.ndarray, agree: np.ndarray, group: np.ndarray) -> np.ndarray:
-    """The pairs of two forests that join all that the pairs join, likeliest
-    first; the second makes up for links that verification takes away.  Each
-    ends as soon as every ``group`` of pairs is in one piece."""
-    free = np.ones(len(a), bool)
-    order = np.argsort(-agree, kind="stable")
-    most = len(np.unique(np.r_[a, b])) - len(np.unique(group))
-    for _ in range(2):
-        root: dict[int, int] = {}
-        chosen: list[int] = []
-        for low in range(0, len(order), PAIRS):
-            left = order[low : low + PAIRS]
-            left = left[free[left]]
-            for i, x, y in zip(left.tolist(), a[left].tolist(), b[left].tolist()):
-                while root.get(x, x) != x:
-                    root[x] = x = root.get(root[x], root[x])
-                while root.get(y, y) != y:
-                    root[y] = y = root.get(root[y], root[y])
-                if x != y:
-                    root[x] = y
-                    chosen.append(i)
-            if len(chosen) == most:
-                break
-        free[chosen] = False
-    return np.flatnonzero(~free)
-
-
-def candidates(grouped: DataFrame) -> DataFrame:
-    """``a`` and ``b`` from ``band``, ``part``, ``half``, ``id`` and ``values``,
-    sorted by the first three."""
-    kind = grouped.schema["id"].dataType.simpleString()
+        yield a, b
+
+
+def alike(a: np.ndarray, b: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
+    """Whether the similarity of ``sets[a]`` and ``sets[b]`` reaches the
+    threshold, pair by pair.  Sets are held as bits, ``RUNS`` members at once."""
+    size = np.fromiter(map(len, sets), np.int64, len(sets))
+    _, code, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = often > 1
+    owner, code = np.repeat(np.arange(len(sets)), size)[shared[code]], (np.cumsum(shared) - 1)[code[shared[code]]]
+    order = np.argsort(code, kind="stable")
+    owner, code = owner[order], code[order]
+    common = np.zeros(len(a), np.int64)
+    for low in range(0, int(shared.sum()), RUNS):
+        here = slice(*np.searchsorted(code, [low, low + RUNS]))
+        held = np.zeros((len(sets), RUNS), bool)
+        held[owner[here], code[here] - low] = True
+        bits = np.packbits(held, axis=1).view(np.uint64)
+        for at in range(0, len(a), PAIRS):
+            some = slice(at, at + PAIRS)
+            common[some] += np.bitwise_count(bits[a[some]] & bits[b[some]]).sum(axis=1, dtype=np.int64)
+    return common >= SIMILARITY * (size[a] + size[b] - common)
+
+
+def first_linked(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` places the first one that the links ``a``-``b`` lead to."""
+    root = np.arange(n)
+    while True:
+        x, y = root[a], root[b]
+        apart = x != y
+        if not apart.any():
+            return root
+        np.minimum.at(root, np.maximum(x, y)[apart], np.minimum(x, y)[apart])
+        while (root[root] != root).any():
+            root = root[root]
+
+
+def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The sorted rows in tables that end where a cell ends."""
+    held: pa.Table | None = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        new = pa.Table.from_batches([batch])
+        rows = pa.concat_tables([held, new]) if held else new
+        last = np.flatnonzero((rows["band"].to_numpy() != rows["band"][-1].as_py()) | (rows["part"].to_numpy() != rows["part"][-1].as_py()))
+        cut = int(last[-1]) + 1 if len(last) else 0
+        held = rows.slice(cut)
+        if cut:
+            yield rows.slice(0, cut).combine_chunks()
+    if held:
+        yield held.combine_chunks()
+
+
+def in_cells(rows: DataFrame) -> DataFrame:
+    return rows.repartition("band", "part").sortWithinPartitions("band", "part", "half", "id")
+
+
+def candidates(members: DataFrame) -> DataFrame:
+    """The rows of ``band``, ``part``, ``half``, ``id`` and ``values`` whose
+    text has a likely partner in their cell."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: pa.Table | None = None
+        for rows in whole_cells(batches):
+            _, begin, end = cells(rows)
+            paired = np.zeros(len(rows), bool)
+            for a, b in likely_pairs(unpacked(rows["values"]), begin, end, rows["band"].to_numpy() & 31):
+                paired[a] = paired[b] = True
+            yield from rows.filter(pa.array(paired)).to_batches()
 
-        def compare(rows: pa.Table) -> pa.RecordBatch:
-            rows = rows.combine_chunks()
-            starts, begin, end = cells(rows)
-            a, b, agree = likely_pairs(unpacked(rows["values"]), begin, end, rows["band"].to_numpy() & 31)
-            best = holding_together(a, b, agree, np.searchsorted(starts, a, "right"))
-            ids = rows["id"].combine_chunks()
-            return pa.RecordBatch.from_arrays([pa.array(ids.take(pa.array(x[best]))) for x in (a, b)], ["a", "b"])
+    rows = members.select("band", "part", "half", "id", "values")
+    return in_cells(rows).mapInArrow(run, rows.schema)
 
-        for batch in batches:
-            if not len(batch):
-                continue
-            new = pa.Table.from_batches([batch])
-            rows = pa.concat_tables([held, new]) if held else new
-            last = np.flatnonzero((rows["band"].to_numpy() != rows["band"][-1].as_py()) | (rows["part"].to_numpy() != rows["part"][-1].as_py()))
-            cut = int(last[-1]) + 1 if len(last) else 0
-            held = rows.slice(cut)
-            if cut:
-                yield compare(rows.slice(0, cut))
-        if held:
-            yield compare(held)
-
-    return grouped.select("band", "part", "half", "id", "values").mapInArrow(run, f"a {kind}, b {kind}")
-
-
-def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs whose texts' similarity reaches the threshold."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("end"), "a", "b")
-    kind = pairs.schema["a"].dataType.simpleString()
+
+def verified(paired: DataFrame, docs: DataFrame) -> DataFrame:
+    """``id``, ``near`` and ``links`` from :func:`candidates`: for each cell, how
+    many texts' similarity to this one reaches the threshold, and one text that
+    such links lead to."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in stretches(batch.column(0)):
-                found, first, _ = shingles(part)
-                sets = [np.unique(found[a:b]).view(np.int64) for a, b in zip(first, first[1:])]
-                rows = slice(part.first, part.first + len(sets))
-                yield pa.RecordBatch.from_arrays([pa.array(sets, pa.list_(pa.int64())), batch.column(1)[rows], batch.column(2)[rows]], ["runs", "a", "b"])
+        for rows in whole_cells(batches):
+            starts, begin, end = cells(rows)
+            found = list(likely_pairs(unpacked(rows["values"]), begin, end, rows["band"].to_numpy() & 31))
+            a, b = (np.concatenate([pair[i] for pair in found] or [np.empty(0, int)]) for i in (0, 1))
+            sets = []
+            for part in stretches(rows["text"]):
+                runs, first, _ = shingles(part)
+                sets += [np.unique(runs[x:y]) for x, y in zip(first, first[1:])]
+            edges = np.searchsorted(a, starts)
+            true = [alike(a[x:y] - p, b[x:y] - p, sets[p:q]) for p, q, x, y in zip(starts, starts[1:], edges, edges[1:]) if x < y]
+            true = np.concatenate(true or [np.empty(0, bool)])
+            a, b = a[true], b[true]
+            links = np.bincount(np.r_[a, b], minlength=len(rows))
+            linked = np.flatnonzero(links)
+            ids = rows["id"].combine_chunks()
+            near = ids.take(pa.array(first_linked(a, b, len(rows))[linked]))
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(linked)), near, pa.array(links[linked])], ["id", "near", "links"])
 
-    sets = docs.select("doc_id", "text").join(ends, F.col("doc_id") == F.col("end")).select("text", "a", "b")
-    both = sets.mapInArrow(run, f"runs array<long>, a {kind}, b {kind}").groupBy("a", "b").agg(F.collect_list("runs").alias("runs"))
-    common = F.size(F.array_intersect(F.col("runs")[0], F.col("runs")[1]))
-    total = F.size(F.col("runs")[0]) + F.size(F.col("runs")[1]) - common
-    return both.filter(common >= F.lit(SIMILARITY) * total).select("a", "b")
+    kind = paired.schema["id"].dataType.simpleString()
+    texts = paired.join(docs.select("doc_id", "text"), F.col("id") == F.col("doc_id")).select("band", "part", "half", "id", "values", "text")
+    return in_cells(texts).mapInArrow(run, f"id {kind}, near {kind}, links long")
 
 
 def groups(links: DataFrame) -> DataFrame:
@@ -258,8 +277,8 @@ def groups(links: DataFrame) -> DataFrame:
 
 def near_copies(docs: DataFrame) -> DataFrame:
     """One row per document with a ``doc_id``: ``doc_id``, ``group_id`` (the
-    smallest id among all that near copies lead to), ``n_links`` (verified
-    links of its text that hold the group together) and ``n_copies`` (documents
+    smallest id among all that near copies lead to), ``n_links`` (other
+    texts whose similarity to its text reaches the threshold) and ``n_copies`` (documents
     with the same words).  A document without words stands alone."""
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text").filter("doc_id IS NOT NULL")
@@ -275,14 +294,12 @@ def near_copies(docs: DataFrame) -> DataFrame:
     cell = F.least("own", "other") * F.col("parts") + F.greatest("own", "other")
     half = F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2)
     members = members.select("band", cell.alias("part"), half.alias("half"), "id")
-    grouped = members.join(texts.select("id", "values"), "id").repartition("band", "part").sortWithinPartitions("band", "part", "half", "id")
-    pairs = candidates(grouped).filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
-    links = verified(pairs, docs).checkpoint()
+    links = verified(candidates(members.join(texts.select("id", "values"), "id")), docs).checkpoint()
 
-    degree = links.select(F.explode(F.array("a", "b")).alias("linked")).groupBy("linked").agg(F.count(F.lit(1)).alias("n_links"))
+    degree = links.groupBy(F.col("id").alias("linked")).agg(F.sum("links").alias("n_links"))
     about = (
         texts.select("same", F.col("id").alias("text_id"), "n_copies")
-        .join(groups(links), F.col("text_id") == F.col("id"), "left")
+        .join(groups(links.filter("id != near").select(F.col("id").alias("a"), F.col("near").alias("b"))), F.col("text_id") == F.col("id"), "left")
         .join(degree, F.col("text_id") == F.col("linked"), "left")
         .select(F.col("same").alias("of"), F.coalesce("smallest", "text_id").alias("group_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies")
     ).checkpoint()

@@ -106,6 +106,18 @@ def test_near_copies_in_a_large_group_all_meet(spark, monkeypatch):
     assert {r.doc_id: r.group_id for r in found} == {i: i // 2 * 2 for i in range(80)}
 
 
+def test_near_copies_count_all_links(spark):
+    """Edited copies of one text, about as alike as the threshold asks."""
+    rng = random.Random(9)
+    text = [f"w{i}" for i in range(400)]
+    texts = [[f"{w}x{i}" if rng.random() < 0.022 else w for w in text] for i in range(60)]
+    sets = [{tuple(w[p : p + 5]) for p in range(396)} for w in texts]
+    links = {i: sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for i, a in enumerate(sets)}
+    found = near_copies.near_copies(spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")).collect()
+    assert 60 < sum(links.values()) < 60 * 59
+    assert {r.doc_id: r.n_links for r in found} == links
+
+
 def test_passages_match_all_windows(docs, empty, rows):
     first: dict = {}
     for i, text, *_ in rows:
