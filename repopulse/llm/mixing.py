@@ -1,14 +1,15 @@
 """Mix sources to target weights with a low-discrepancy schedule.
 
-The mix is a fixed number of slots of equal length.  Slot ``i`` takes the
-point ``frac(i * golden ratio)``, which looks up its source in the cumulative
-targets; such points fill every interval almost evenly, so any stretch of the
-schedule holds the sources in about their target shares.  A source's shuffled
-documents, laid end to end, are cut into blocks as long as a slot, and its
-slots take the blocks in turn, starting over when they run out.
-
-The schedule's length is set by the number of slots, not by the data, so it
-stays a small table at every input size.
+A source's shuffled documents, laid end to end, are cut into blocks of at most
+``BLOCK`` words, and shorter ones if the source would have few of them.  The mix
+is a row of slots for one block each.  Slot ``i`` takes the point ``frac(i *
+golden ratio)``, which looks up its source in the cumulative numbers of blocks
+that the targets ask for; such points fill every interval almost evenly, so any
+stretch of the schedule holds the sources in about their target shares.  A
+source's slots take its blocks in turn, starting over when they run out.
+
+The schedule grows with the data, so a source meets its target however large
+the others are.
 """
 
 from __future__ import annotations
@@ -21,11 +22,16 @@ from pyspark.sql import functions as F
 from repopulse.functions.position import hash_bucket, numbered, position_within
 from repopulse.session import ensure_checkpoint_dir
 
-SLOTS = 1 << 18
+#: Most words in a block, and the blocks that a smaller source is cut into.
+BLOCK, LEAST_BLOCKS = 1024, 256
 
-#: Cells of the unit interval in which a slot looks for its source.
+#: Cells of the unit interval in which a slot looks for its source, besides one
+#: for each source.
 CELLS = 4096
 
+#: Parts of a slot in which the sources' shares of the schedule are counted.
+UNITS = 1 << 20
+
 GOLDEN = (math.sqrt(5) - 1) / 2
 
 
@@ -37,7 +43,7 @@ def word_count(text: Column) -> Column:
 
 def source_targets(sized: DataFrame, weights: list[float], volume: float, repeats: int) -> DataFrame:
     """One row per source: ``source``, ``source_size``, ``turn`` (its place
-    in the order below), ``weight``, ``target``.
+    in the order below), ``weight``, ``target``, ``block_size``.
 
     Sources in code-point order, NULL last, take ``weights`` in turn and share
     ``volume`` times the total size by weight.  No target exceeds ``repeats``
@@ -55,37 +61,38 @@ def source_targets(sized: DataFrame, weights: list[float], volume: float, repeat
         full = limit <= F.col("weight") * level
         taken, free = sources.agg(F.sum(F.when(full, limit)), F.sum(F.when(~full, F.col("weight")))).first()
         before, level = level, (total - (taken or 0)) / free if free else level
-    return sources.withColumn("target", F.least(limit.cast("double"), F.col("weight") * level))
+    sources = sources.withColumn("target", F.least(limit.cast("double"), F.col("weight") * level))
+    return sources.withColumn("block_size", F.greatest(F.lit(1), F.least(F.lit(BLOCK), F.floor(F.least("source_size", "target") / LEAST_BLOCKS))))
 
 
-def block_uses(targets: DataFrame, slots: int, repeats: int) -> DataFrame:
-    """How often the schedule uses each block: ``source``, ``block``, ``uses``,
-    with ``block_size`` words in each block."""
+def block_uses(targets: DataFrame, repeats: int) -> DataFrame:
+    """How often the schedule uses each block: ``source``, ``block``, ``uses``."""
     spark = targets.sparkSession
-    total = targets.agg(F.sum("target")).first()[0] or 0.0
-    length = max(math.ceil(total / slots), 1)
-    count = math.ceil(total / length)
-    shares = position_within(
-        targets.filter("target > 0"), [], F.floor(F.col("turn") / 1024), [F.col("turn")], "before", F.round(F.col("target") * 1000)
-    ).select("source", "source_size", F.col("before").alias("low"), (F.col("before") + F.round(F.col("target") * 1000)).alias("high"))
-    unit = CELLS / max(total * 1000, 1.0)
+    blocks = F.ceil(F.col("source_size") / F.col("block_size"))
+    asked = targets.filter("target > 0").withColumns({"blocks": blocks, "share": F.round(F.col("target") / F.col("source_size") * blocks * UNITS).cast("long")})
+    total, sources = asked.agg(F.sum("share"), F.count(F.lit(1))).first()
+    total = total or 0
+    count = math.ceil(total / UNITS)
+    shares = position_within(asked, [], F.floor(F.col("turn") / 1024), [F.col("turn")], "low", F.col("share")).select(
+        "source", "blocks", "low", (F.col("low") + F.col("share")).alias("high")
+    )
+    unit = (CELLS + sources) / max(total, 1)
     cells = shares.withColumn("cell", F.explode(F.sequence(F.floor(F.col("low") * unit), F.floor(F.col("high") * unit))))
-    point = (F.col("id") + 1) * F.lit(GOLDEN) % 1
-    points = spark.range(count).select("id", (point * total * 1000).alias("point"))
+    turn = F.col("id") + 1
+    far = F.floor(turn / 65536) * F.lit(GOLDEN * 65536 % 1)  # keeps the fraction exact in long schedules
+    points = spark.range(count).select("id", ((far + turn % 65536 * F.lit(GOLDEN)) % 1 * total).alias("point"))
     points = points.withColumn("cell", F.floor(F.col("point") * unit))
-    found = points.join(cells, "cell").filter("point >= low AND point < high").select("id", "source", "source_size")
+    found = points.join(cells, "cell").filter("point >= low AND point < high").select("id", "source", "blocks")
     step = max(count // 256, 1)
     turns = position_within(found, ["source"], F.floor(F.col("id") / step), [F.col("id")], "turn")
-    blocks = F.ceil(F.col("source_size") / length)
     return (
-        turns.filter(F.col("turn") < blocks * repeats)
-        .groupBy("source", (F.col("turn") % blocks).alias("block"))
+        turns.filter(F.col("turn") < F.col("blocks") * repeats)
+        .groupBy("source", (F.col("turn") % F.col("blocks")).alias("block"))
         .agg(F.count(F.lit(1)).alias("uses"))
-        .withColumn("block_size", F.lit(length))
     )
 
 
-def mixed(sized: DataFrame, weights: list[float], volume: float, repeats: int = 2, slots: int = SLOTS) -> DataFrame:
+def mixed(sized: DataFrame, weights: list[float], volume: float, repeats: int = 2) -> DataFrame:
     """What a mix takes of each document.
 
     ``sized`` has ``key``, ``source`` and ``size`` (words, 0 allowed) and is
@@ -96,15 +103,16 @@ def mixed(sized: DataFrame, weights: list[float], volume: float, repeats: int =
     chance order but take their own places.
     """
     targets = source_targets(sized, weights, volume, repeats).checkpoint()
-    uses = block_uses(targets, slots, repeats).checkpoint()
-    length = (uses.agg(F.max("block_size")).first()[0]) or 1
+    uses = block_uses(targets, repeats)
+    about = targets.select(F.col("source").alias("of"), "source_size", "target", "block_size")
     shuffled = F.xxhash64("key", F.lit("shuffle"))
     laid = position_within(
         sized, ["source"], hash_bucket(shuffled), [F.shiftrightunsigned(shuffled, 1), F.col("key")], "start", F.col("size")
-    ).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    ).join(about, F.col("source").eqNullSafe(F.col("of"))).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    length = F.col("block_size")
     end = F.col("start") + F.col("size")
     parts = laid.filter("size > 0").select(
-        "row", "source", "start", end.alias("end"), F.explode(F.sequence(F.floor(F.col("start") / length), F.floor((end - 1) / length))).alias("block")
+        "row", "source", "start", end.alias("end"), "block_size", F.explode(F.sequence(F.floor(F.col("start") / length), F.floor((end - 1) / length))).alias("block")
     )
     same = parts["source"].eqNullSafe(uses["source"]) & (parts["block"] == uses["block"])
     overlap = F.least("end", (parts["block"] + 1) * length) - F.greatest("start", parts["block"] * length)
@@ -114,11 +122,9 @@ def mixed(sized: DataFrame, weights: list[float], volume: float, repeats: int =
         .agg(*[F.sum(F.when(F.col("uses") > n, overlap).otherwise(0)).cast("long").alias(f"copy{n}") for n in range(repeats)])
     )
     copies = F.filter(F.array(*[F.coalesce(f"copy{n}", F.lit(0).cast("long")) for n in range(repeats)]), lambda n: n > 0)
-    about = targets.select(F.col("source").alias("of"), "source_size", "target")
     return (
         laid.join(taken, "row", "left")
         .withColumn("copies", copies)
-        .join(about, F.col("source").eqNullSafe(F.col("of")))
         .select("key", "source", "size", "source_size", "target", "copies")
     )
 

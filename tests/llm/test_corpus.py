@@ -140,7 +140,7 @@ def test_mix_meets_targets(docs, empty, rows):
     by = defaultdict(int)
     size = {i: len(words(t)) for i, t, *_ in rows}
     sized = docs.select(F.col("doc_id").alias("key"), "source", mixing.word_count(F.col("text")).alias("size"))
-    found = mixing.mixed(sized, [5, 2, 1], 1.5, slots=1 << 14).collect()
+    found = mixing.mixed(sized, [5, 2, 1], 1.5).collect()
     assert {r.key: r["size"] for r in found} == size
     for r in found:
         assert sum(r.copies) <= 2 * r["size"]
@@ -153,6 +153,16 @@ def test_mix_meets_targets(docs, empty, rows):
     assert mixing.mix(empty, [5, 2, 1], 1.5).count() == 0
 
 
+def test_mix_meets_small_targets_in_a_large_corpus(spark, scratch):
+    sizes = [("large", 3_000_000)] * 100 + [("middle", 400)] * 50 + [("small", 25)] * 20
+    spark.createDataFrame([(i, *row) for i, row in enumerate(sizes)], "key long, source string, size long").write.parquet(f"{scratch}/sizes")
+    taken, targets = Counter(), {}
+    for r in mixing.mixed(spark.read.parquet(f"{scratch}/sizes"), [5, 2, 1], 1.5).collect():
+        taken[r.source] += sum(r.copies)
+        targets[r.source] = r.target
+    assert targets["small"] == 1000 and taken == pytest.approx(targets, rel=0.02)
+
+
 def test_packing_keeps_every_token_once(docs, empty, rows):
     from tokenizers import Tokenizer
 
