@@ -15,6 +15,7 @@ length share their samples as far as both reach.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repopulse.llm.near_copies import cells, dealt, in_cells, pairs_within, whole_cells
 from repopulse.session import ensure_checkpoint_dir
 
 BITS = 256
@@ -36,6 +38,9 @@ GROUP = 1 << 22
 RUN_BYTES = 1 << 20
 MOST_RUNS = 100_000
 
+#: Share of the near pairs at the least likeness that may go unseen.
+MISSED = 0.01
+
 
 @lru_cache(1)
 def walk_rules() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -188,39 +193,80 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def near_pairs(prints: DataFrame, least: float = 0.6, bands: int = 24, sampled: int = 16) -> DataFrame:
-    """Documents whose fingerprints are alike by at least ``least``.
-
-    ``prints`` is a stored table of ``doc_id`` and ``fingerprint``.  Each band
-    groups the fingerprints by ``sampled`` random bits of them; every member is
-    compared with the smallest ``doc_id`` of its group, so a group of any size
-    gives one pair per member.  Returns ``doc_id``, ``near`` (smaller) and
-    ``likeness``, each pair once.
+def edit_distance(a: str, b: str) -> int:
+    """Insertions, deletions and replacements from ``a`` to ``b``.  The steps
+    up and down a column of the distance table are the bits of two numbers."""
+    if not a or not b:
+        return len(a) + len(b)
+    places: dict[str, int] = {}
+    for i, c in enumerate(a):
+        places[c] = places.get(c, 0) | 1 << i
+    full, last = (1 << len(a)) - 1, len(a) - 1
+    up, down, distance = full, 0, len(a)
+    for c in b:
+        equal = places.get(c, 0)
+        level = (((equal & up) + up) ^ up | equal | down) & full
+        right, left = down | full & ~(level | up), up & level
+        distance += (right >> last) - (left >> last)
+        right, left = (right << 1 | 1) & full, left << 1 & full
+        up, down = left | full & ~(equal | down | right), right & (equal | down)
+    return distance
+
+
+def band_count(least: float, sampled: int) -> int:
+    """Bands of ``sampled`` bits for which fingerprints that are alike by
+    ``least`` share none with a probability of at most ``MISSED``."""
+    share = math.comb(math.ceil(BITS * (1 + least) / 2), sampled) / math.comb(BITS, sampled)
+    return math.ceil(math.log(MISSED) / math.log1p(-share)) if share < 1 else 1
+
+
+def near_pairs(docs: DataFrame, least: float = 0.6, sampled: int = 16) -> DataFrame:
+    """Documents whose fingerprints are alike by at least ``least`` and whose
+    edit distance is at most ``1 - least`` of the longer text.
+
+    ``docs`` is a stored table of ``doc_id``, ``text`` and ``fingerprint``.
+    Each band groups the fingerprints by ``sampled`` random bits of them, and
+    all members of a group are compared.  Equal texts are compared as one, under
+    their smallest ``doc_id``, and each other copy is paired with that one only.
+    Returns ``doc_id``, ``near`` (smaller), ``likeness`` and ``edits``, each pair once.
     """
-    ensure_checkpoint_dir(prints.sparkSession)
+    ensure_checkpoint_dir(docs.sparkSession)
     random = np.random.Generator(np.random.PCG64(7))
-    chosen = [np.sort(random.choice(BITS, sampled, replace=False)) for _ in range(bands)]
+    chosen = [np.sort(random.choice(BITS, sampled, replace=False)) for _ in range(band_count(least, sampled))]
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    text = F.coalesce("text", F.lit(""))
+    known = docs.select("doc_id", "fingerprint", F.sha2(text, 256).alias("same"))
+    texts = known.groupBy("same").agg(F.min("doc_id").alias("id"), F.first("fingerprint").alias("fingerprint")).checkpoint()
 
     def band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
                 bits = from_hex(batch.column(1).to_pylist()).astype(np.int64)
                 for i, c in enumerate(chosen):
-                    key = bits[:, c] @ (1 << np.arange(sampled)) + (i << sampled)
-                    yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(key)], ["doc_id", "fingerprint", "band"])
-
-    kind = prints.schema["doc_id"].dataType.simpleString()
-    banded = prints.select("doc_id", "fingerprint").mapInArrow(band, f"doc_id {kind}, fingerprint string, band long")
-    heads = banded.groupBy("band").agg(F.min(F.struct("doc_id", "fingerprint")).alias("head"), F.count(F.lit(1)).alias("n"))
-    heads = heads.filter("n > 1").drop("n").checkpoint()
-    same = F.lit(0)
-    for i in range(0, BITS // 4, 8):
-        a, b = (F.conv(F.substring(c, i + 1, 8), 16, 10).cast("long") for c in ("fingerprint", "head.fingerprint"))
-        same = same + F.bit_count(a.bitwiseXOR(b))
-    alike = F.greatest(F.lit(0.0), 1 - 2 * same / F.lit(float(BITS)))
-    pairs = banded.join(heads, "band").filter(F.col("doc_id") > F.col("head.doc_id"))
-    return (
-        pairs.select("doc_id", F.col("head.doc_id").alias("near"), alike.alias("likeness"))
-        .filter(F.col("likeness") >= least)
-        .distinct()
-    )
+                    yield pa.RecordBatch.from_arrays([pa.array(bits[:, c] @ (1 << np.arange(sampled)) + (i << sampled)), batch.column(0)], ["band", "id"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_cells(batches):
+            prints = np.packbits(from_hex(rows["fingerprint"].to_pylist()), axis=1).view(np.uint64)
+            ids = rows["id"].combine_chunks()
+            for a, b in pairs_within(*cells(rows)[1:]):
+                alike = np.maximum(0.0, 1 - 2 * np.bitwise_count(prints[a] ^ prints[b]).sum(axis=1, dtype=np.int64) / BITS)
+                near = alike >= least
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(a[near])), ids.take(pa.array(b[near])), pa.array(alike[near])], ["a", "b", "likeness"])
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = list(zip(batch.column(3).to_pylist(), batch.column(4).to_pylist()))
+            edits = pa.array([edit_distance(a, b) for a, b in texts], pa.int64())
+            near = pa.array([n <= (1 - least) * max(len(a), len(b)) for n, (a, b) in zip(edits.to_pylist(), texts)], pa.bool_())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], edits], ["doc_id", "near", "likeness", "edits"]).filter(near)
+
+    bands = texts.select("id", "fingerprint").mapInArrow(band, f"band long, id {kind}")
+    members = dealt(bands).join(texts.select("id", "fingerprint"), "id").select("band", "part", "half", "id", "fingerprint")
+    pairs = in_cells(members).mapInArrow(compare, f"a {kind}, b {kind}, likeness double")
+    pairs = pairs.select(F.greatest("a", "b").alias("doc_id"), F.least("a", "b").alias("near"), "likeness").distinct()
+    own, other = docs.select("doc_id", text.alias("text")), docs.select(F.col("doc_id").alias("near"), text.alias("near_text"))
+    both = pairs.join(own, "doc_id").join(other, "near").select("doc_id", "near", "likeness", "text", "near_text")
+    found = both.mapInArrow(measure, f"doc_id {kind}, near {kind}, likeness double, edits long")
+    copies = known.join(texts.select("same", F.col("id").alias("near")), "same").filter("doc_id != near")
+    return found.union(copies.select("doc_id", "near", F.lit(1.0), F.lit(0).cast("long")))

@@ -126,17 +126,22 @@ def cells(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, np.select([half == 0, half == 1], [np.arange(len(end)) + 1, second], end), end
 
 
-def likely_pairs(values: np.ndarray, begin: np.ndarray, end: np.ndarray, band: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Places of the pairs that pruning leaves, when each place is compared
-    with those from ``begin`` to ``end`` in its ``band``."""
+def pairs_within(begin: np.ndarray, end: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each place with those from ``begin`` to ``end``, about ``PAIRS`` at once."""
     partners = end - begin
     edges = np.searchsorted(np.cumsum(partners), np.arange(PAIRS, partners.sum() + PAIRS, PAIRS)) + 1
     low = 0
     for high in edges.tolist():
         count = partners[low:high]
         a = np.repeat(np.arange(low, low + len(count)), count)
-        b = begin[a] + np.arange(len(a)) - np.repeat(np.cumsum(count) - count, count)
+        yield a, begin[a] + np.arange(len(a)) - np.repeat(np.cumsum(count) - count, count)
         low = high
+
+
+def likely_pairs(values: np.ndarray, begin: np.ndarray, end: np.ndarray, band: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of the pairs that pruning leaves, when each place is compared
+    with those from ``begin`` to ``end`` in its ``band``."""
+    for a, b in pairs_within(begin, end):
         agree = np.zeros(len(a), np.int64)
         shared = np.full(len(a), VALUES)
         for step, least in enumerate(least_agreement()):
@@ -201,6 +206,19 @@ def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield held.combine_chunks()
 
 
+def dealt(bands: DataFrame) -> DataFrame:
+    """``band``, ``part``, ``half`` and ``id``: the cells in which each ``id``
+    meets all others of its ``band``."""
+    full = bands.groupBy(F.col("band").alias("of")).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    parts = F.ceil(F.col("n") / PART)
+    members = bands.join(full, F.col("band") == F.col("of")).select(
+        "band", "id", parts.alias("parts"), F.pmod(F.xxhash64("band", "id"), parts).alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("other")
+    )
+    cell = F.least("own", "other") * F.col("parts") + F.greatest("own", "other")
+    half = F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2)
+    return members.select("band", cell.alias("part"), half.alias("half"), "id")
+
+
 def in_cells(rows: DataFrame) -> DataFrame:
     return rows.repartition("band", "part").sortWithinPartitions("band", "part", "half", "id")
 
@@ -285,16 +303,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     found = signatures(docs).checkpoint()
     texts = found.groupBy("same").agg(F.min("doc_id").alias("id"), F.first("values").alias("values"), F.count(F.lit(1)).alias("n_copies")).checkpoint()
 
-    bands = banded(texts)
-    full = bands.groupBy(F.col("band").alias("of")).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    parts = F.ceil(F.col("n") / PART)
-    members = bands.join(full, F.col("band") == F.col("of")).select(
-        "band", "id", parts.alias("parts"), F.pmod(F.xxhash64("band", "id"), parts).alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("other")
-    )
-    cell = F.least("own", "other") * F.col("parts") + F.greatest("own", "other")
-    half = F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2)
-    members = members.select("band", cell.alias("part"), half.alias("half"), "id")
-    links = verified(candidates(members.join(texts.select("id", "values"), "id")), docs).checkpoint()
+    links = verified(candidates(dealt(banded(texts)).join(texts.select("id", "values"), "id")), docs).checkpoint()
 
     degree = links.groupBy(F.col("id").alias("linked")).agg(F.sum("links").alias("n_links"))
     about = (

@@ -196,9 +196,40 @@ def test_fingerprints_follow_edits():
 def test_near_fingerprints_are_found(spark):
     rng = random.Random(5)
     texts = ["".join(rng.choice("abcdefgh ") for _ in range(2000)) for _ in range(20)]
-    prints = fingerprints.as_hex(fingerprints.fingerprints(texts + [t + "!" for t in texts]))
-    found = fingerprints.near_pairs(spark.createDataFrame(list(enumerate(prints)), "doc_id long, fingerprint string"))
-    assert {(r.near, r.doc_id) for r in found.collect()} == {(i, i + 20) for i in range(20)}
+    texts += [t + "!" for t in texts]
+    prints = fingerprints.as_hex(fingerprints.fingerprints(texts))
+    found = fingerprints.near_pairs(spark.createDataFrame(list(zip(range(40), texts, prints)), "doc_id long, text string, fingerprint string"))
+    assert {(r.near, r.doc_id, r.edits) for r in found.collect()} == {(i, i + 20, 1) for i in range(20)}
+
+
+def test_all_members_of_a_group_of_fingerprints_are_compared(spark):
+    """Versions of few texts, each with some letters replaced, and one copy."""
+    rng = random.Random(10)
+    letters = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    texts = []
+    for _ in range(4):
+        text = letters(1500)
+        for _ in range(15):
+            at = rng.randrange(1100)
+            texts.append(text[:at] + letters(200) + text[at + 200 :])
+    prints = fingerprints.fingerprints(texts)
+    near = {(a, b) for a, b in itertools.combinations(range(60), 2) if fingerprints.likeness(prints[a], prints[b]) >= 0.6}
+    rows = list(zip(range(61), [*texts, texts[5]], fingerprints.as_hex(np.r_[prints, prints[5:6]])))
+    found = {(r.near, r.doc_id) for r in fingerprints.near_pairs(spark.createDataFrame(rows, "doc_id long, text string, fingerprint string")).collect()}
+    assert (5, 60) in found and found - {(5, 60)} <= near and len(near) > 100
+    assert len(found) > 0.98 * len(near)
+
+
+def test_edit_distance():
+    rng = random.Random(11)
+    for _ in range(200):
+        a, b = ("".join(rng.choice("abc") for _ in range(rng.randrange(9))) for _ in range(2))
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            before, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (x != y)))
+        assert fingerprints.edit_distance(a, b) == row[-1]
 
 
 def test_class_model_is_a_distribution_and_beats_single_words(spark, empty):
