@@ -1,7 +1,7 @@
 """Column helpers shared by the operators; all are built-in Spark
 expressions (no Python UDFs)."""
 
-from repopulse.functions.json import counter, has_key, is_json_object, payload_keys
+from repopulse.functions.json import counter, field, has_key, with_json
 from repopulse.functions.numeric import (
     display_round1,
     hundredths,
@@ -14,14 +14,12 @@ from repopulse.functions.numeric import (
 from repopulse.functions.text import (
     head_code_points,
     join_label_names,
-    repo_owner,
     repo_short_name,
     split_labels,
 )
 from repopulse.functions.time import (
     calendar_year,
     format_extracted_at,
-    hours_between,
     idiv,
     parse_api_time,
     round_hours,
@@ -33,19 +31,16 @@ __all__ = [
     "calendar_year",
     "counter",
     "display_round1",
+    "field",
     "format_extracted_at",
     "has_key",
     "head_code_points",
-    "hours_between",
     "hundredths",
     "idiv",
-    "is_json_object",
     "join_label_names",
     "mean_aggs",
     "parse_api_time",
-    "payload_keys",
     "ratio_to_hundredths",
-    "repo_owner",
     "repo_short_name",
     "round_half_away",
     "round_hours",
@@ -54,4 +49,5 @@ __all__ = [
     "split_labels",
     "sunday_week",
     "whole_hours",
+    "with_json",
 ]

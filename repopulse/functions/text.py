@@ -34,8 +34,3 @@ def split_labels(labels_text: Column) -> Column:
 def repo_short_name(repo: Column) -> Column:
     """The text after the first '/' of ``owner/name``."""
     return F.substring(repo, F.instr(repo, "/") + 1, F.lit(1 << 30))
-
-
-def repo_owner(repo: Column) -> Column:
-    """The text before the first '/' of ``owner/name``."""
-    return F.substring_index(repo, "/", 1)

@@ -10,14 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text form of every time in an API payload, e.g. 2023-09-30T14:47:12Z.
-API_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"
+# Text form of the times in an API payload, e.g. 2023-09-30T14:47:12Z, with or
+# without a fraction of a second.
+API_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 # Text form of ``extracted_at``: the landing time with six fraction digits.
 EXTRACTED_AT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def parse_api_time(text: Column) -> Column:
-    """API time text to a UTC instant; NULL, empty or malformed text gives NULL."""
+    """API time text to a UTC instant; NULL, empty or malformed text gives NULL
+    (``operators.flatten.unreadable_times`` reports the malformed ones)."""
     return F.try_to_timestamp(F.nullif(text, F.lit("")), F.lit(API_TIME_FORMAT))
 
 
@@ -101,12 +103,6 @@ def seconds_between(start_text: Column, end_text: Column) -> Column:
     return F.unix_seconds(parse_api_time(end_text)) - F.unix_seconds(parse_api_time(start_text))
 
 
-def hours_between(start_text: Column, end_text: Column) -> Column:
-    """Rounded hours from one API time text to another; NULL unless both
-    parse."""
-    return round_hours(seconds_between(start_text, end_text))
-
-
 def whole_hours(start: Column, end: Column) -> Column:
     """Elapsed whole hours between two instants, truncated toward zero, so
     24:59:59 gives 24."""

@@ -1,27 +1,21 @@
 """Flattening landed payloads into raw rows, and setting bad rows aside.
 
-Every landed row is parsed once with ``from_json`` against a declared
-payload schema (only the fields used are kept), and once with
-``json_object_keys``, which validates the object and tells absent keys from
-JSON nulls.  Flattening is a narrow, shuffle-free projection: it runs inside
+Every payload is parsed once; fields, key presence and validity come from
+that value.  Flattening is a narrow, shuffle-free projection: it runs inside
 the scan's tasks and keeps repeated landings.
 
-Each ``*_rows`` function returns the flattened columns plus version columns
-(``_fetched_at``, ``_payload`` and, for pull requests and issues,
-``_updated_ts``) that snapshots use to pick the current version of an item,
-and ``_valid`` (the payload is a JSON object).  With ``validate=False`` the
-rows that are not JSON objects are kept and marked instead of dropped: a
-snapshot then applies the validity test above its window, where Catalyst
-cannot push it back below the projection, so each payload is tokenised by
-one ``from_json`` and one ``json_object_keys`` only.
+Each ``*_fields`` function turns parsed objects, from landed feeds or landed
+pages, into raw columns plus version columns (``_fetched_at``, ``_payload``
+and, for pull requests and issues, ``_updated_ts``), by which snapshots pick
+the current version of an item.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repopulse.functions.json import counter, has_key, payload_keys
+from repopulse.functions.json import counter, field, has_key, with_json
 from repopulse.functions.text import (
     MESSAGE_MAX_CHARS,
     TITLE_MAX_CHARS,
@@ -29,123 +23,128 @@ from repopulse.functions.text import (
     join_label_names,
 )
 from repopulse.functions.time import format_extracted_at, parse_api_time, round_hours, seconds_between
-from repopulse.schemas import (
-    COMMIT_PAYLOAD,
-    ISSUE_PAYLOAD,
-    PULL_PAYLOAD,
-    RAW_COMMIT_COLUMNS,
-    RAW_ISSUE_COLUMNS,
-    RAW_PULL_COLUMNS,
-)
+from repopulse.schemas import RAW_COMMIT_COLUMNS, RAW_ISSUE_COLUMNS, RAW_PULL_COLUMNS
 
-VERSION_COLUMNS = ["_fetched_at", "_payload"]
+LABELS = "array<struct<name: string>>"
 
 
-def parsed_objects(feed: DataFrame, payload_schema: str, validate: bool = True) -> DataFrame:
-    """Feed rows with the parsed payload ``p`` and its outermost keys ``k``
-    (NULL when the payload is not a JSON object); with ``validate`` only
-    the rows holding a JSON object."""
-    parsed = feed.select(
-        "repo",
-        "fetched_at",
-        "payload",
-        payload_keys(F.col("payload")).alias("k"),
-        F.from_json("payload", payload_schema).alias("p"),
-    )
-    return parsed.where(F.col("k").isNotNull()) if validate else parsed
+def parsed_objects(feed: DataFrame) -> DataFrame:
+    """Feed rows whose payload is a JSON object, with it as ``o``."""
+    return with_json(feed.select("repo", "fetched_at", "payload"), "payload", "o").where(F.col("o").isNotNull())
 
 
-def commit_rows(feed: DataFrame, validate: bool = True) -> DataFrame:
-    """Raw commit rows with version columns and ``_commit_date_text`` (the
-    committer date when present, else the author date)."""
-    p = F.col("p")
-    return parsed_objects(feed, COMMIT_PAYLOAD, validate).select(
-        F.col("repo"),
-        p["sha"].alias("sha"),
-        p["author"]["login"].alias("author_login"),
-        p["commit"]["author"]["name"].alias("author_name"),
-        head_code_points(p["commit"]["message"], MESSAGE_MAX_CHARS).alias("message"),
-        p["commit"]["author"]["date"].alias("committed_at"),
+def _landing() -> list[Column]:
+    return [
         format_extracted_at(F.col("fetched_at")).alias("extracted_at"),
         F.col("fetched_at").alias("_fetched_at"),
         F.col("payload").alias("_payload"),
-        F.coalesce(p["commit"]["committer"]["date"], p["commit"]["author"]["date"]).alias(
-            "_commit_date_text"
-        ),
-        F.col("k").isNotNull().alias("_valid"),
+    ]
+
+
+def commit_fields(objects: DataFrame) -> DataFrame:
+    """Raw commit rows with version columns and ``_commit_date_text`` (the
+    committer date when present, else the author date)."""
+    o = F.col("o")
+    authored = field(o, "commit.author.date")
+    return objects.select(
+        "repo",
+        field(o, "sha").alias("sha"),
+        field(o, "author.login").alias("author_login"),
+        field(o, "commit.author.name").alias("author_name"),
+        head_code_points(field(o, "commit.message"), MESSAGE_MAX_CHARS).alias("message"),
+        authored.alias("committed_at"),
+        *_landing(),
+        F.coalesce(field(o, "commit.committer.date"), authored).alias("_commit_date_text"),
     )
 
 
-def pull_request_rows(feed: DataFrame, validate: bool = True) -> DataFrame:
+def _with_hours(rows: DataFrame, end: str, name: str) -> DataFrame:
+    """Add ``name``, the hours from creation to ``end``, and ``_updated_ts``."""
+    return (
+        rows.withColumns({
+            "_seconds": seconds_between(F.col("created_at"), F.col(end)),
+            "_updated_ts": parse_api_time(F.col("updated_at")),
+        })
+        .withColumn(name, round_hours("_seconds"))
+        .drop("_seconds")
+    )
+
+
+def pull_request_fields(objects: DataFrame) -> DataFrame:
     """Raw pull-request rows (with ``updated_at``) plus version columns."""
-    p, k = F.col("p"), F.col("k")
-    return parsed_objects(feed, PULL_PAYLOAD, validate).select(
-        F.col("repo"),
-        p["number"].alias("pr_number"),
-        head_code_points(p["title"], TITLE_MAX_CHARS).alias("title"),
-        p["state"].alias("state"),
-        p["user"]["login"].alias("author_login"),
-        p["created_at"].alias("created_at"),
-        p["merged_at"].alias("merged_at"),
-        p["closed_at"].alias("closed_at"),
-        p["updated_at"].alias("updated_at"),
-        seconds_between(p["created_at"], p["merged_at"]).alias("_cycle_s"),
-        counter(k, p["review_comments"], "review_comments").alias("review_comments"),
-        counter(k, p["commits"], "commits").alias("commits"),
-        counter(k, p["additions"], "additions").alias("additions"),
-        counter(k, p["deletions"], "deletions").alias("deletions"),
-        format_extracted_at(F.col("fetched_at")).alias("extracted_at"),
-        F.col("fetched_at").alias("_fetched_at"),
-        F.col("payload").alias("_payload"),
-        parse_api_time(p["updated_at"]).alias("_updated_ts"),
-        k.isNotNull().alias("_valid"),
-    ).withColumn("cycle_time_hours", round_hours("_cycle_s")).drop("_cycle_s")
+    o = F.col("o")
+    rows = objects.select(
+        "repo",
+        field(o, "number", "bigint").alias("pr_number"),
+        head_code_points(field(o, "title"), TITLE_MAX_CHARS).alias("title"),
+        field(o, "state").alias("state"),
+        field(o, "user.login").alias("author_login"),
+        *[field(o, c).alias(c) for c in ("created_at", "merged_at", "closed_at", "updated_at")],
+        *[counter(o, c).alias(c) for c in ("review_comments", "commits", "additions", "deletions")],
+        *_landing(),
+    )
+    return _with_hours(rows, "merged_at", "cycle_time_hours")
 
 
-def issue_rows(feed: DataFrame, validate: bool = True) -> DataFrame:
+def issue_fields(objects: DataFrame) -> DataFrame:
     """Raw issue rows (with ``updated_at``) plus version columns.  Objects
     carrying a ``pull_request`` key, whatever its value, are pull requests
     listed by the issues endpoint and are left out."""
-    p, k = F.col("p"), F.col("k")
-    return (
-        parsed_objects(feed, ISSUE_PAYLOAD, validate)
-        .where(~has_key(k, "pull_request"))
-        .select(
-            F.col("repo"),
-            p["number"].alias("issue_number"),
-            head_code_points(p["title"], TITLE_MAX_CHARS).alias("title"),
-            p["state"].alias("state"),
-            p["user"]["login"].alias("author_login"),
-            join_label_names(p["labels"]).alias("labels"),
-            p["created_at"].alias("created_at"),
-            p["closed_at"].alias("closed_at"),
-            p["updated_at"].alias("updated_at"),
-            seconds_between(p["created_at"], p["closed_at"]).alias("_resolution_s"),
-            counter(k, p["comments"], "comments").alias("comments"),
-            format_extracted_at(F.col("fetched_at")).alias("extracted_at"),
-            F.col("fetched_at").alias("_fetched_at"),
-            F.col("payload").alias("_payload"),
-            parse_api_time(p["updated_at"]).alias("_updated_ts"),
-            k.isNotNull().alias("_valid"),
-        )
-        .withColumn("resolution_hours", round_hours("_resolution_s"))
-        .drop("_resolution_s")
+    o = F.col("o")
+    rows = objects.where(~has_key(o, "pull_request")).select(
+        "repo",
+        field(o, "number", "bigint").alias("issue_number"),
+        head_code_points(field(o, "title"), TITLE_MAX_CHARS).alias("title"),
+        field(o, "state").alias("state"),
+        field(o, "user.login").alias("author_login"),
+        join_label_names(field(o, "labels", LABELS)).alias("labels"),
+        *[field(o, c).alias(c) for c in ("created_at", "closed_at", "updated_at")],
+        counter(o, "comments").alias("comments"),
+        *_landing(),
     )
+    return _with_hours(rows, "closed_at", "resolution_hours")
+
+
+def commit_rows(feed: DataFrame) -> DataFrame:
+    """:func:`commit_fields` of every landed commit object."""
+    return commit_fields(parsed_objects(feed))
+
+
+def pull_request_rows(feed: DataFrame) -> DataFrame:
+    """:func:`pull_request_fields` of every landed pull-request object."""
+    return pull_request_fields(parsed_objects(feed))
+
+
+def issue_rows(feed: DataFrame) -> DataFrame:
+    """:func:`issue_fields` of every landed issue object."""
+    return issue_fields(parsed_objects(feed))
+
+
+def raw_commit_columns(rows: DataFrame) -> DataFrame:
+    return rows.select(*RAW_COMMIT_COLUMNS)
+
+
+def raw_pull_request_columns(rows: DataFrame) -> DataFrame:
+    return rows.select(*_with_updated_at(RAW_PULL_COLUMNS))
+
+
+def raw_issue_columns(rows: DataFrame) -> DataFrame:
+    return rows.select(*_with_updated_at(RAW_ISSUE_COLUMNS))
 
 
 def flatten_commits(feed: DataFrame) -> DataFrame:
     """One raw commit row per landed commit object, repeats kept."""
-    return commit_rows(feed).select(*RAW_COMMIT_COLUMNS)
+    return raw_commit_columns(commit_rows(feed))
 
 
 def flatten_pull_requests(feed: DataFrame) -> DataFrame:
     """One raw pull-request row per landed object, with cycle time."""
-    return pull_request_rows(feed).select(*_with_updated_at(RAW_PULL_COLUMNS))
+    return raw_pull_request_columns(pull_request_rows(feed))
 
 
 def flatten_issues(feed: DataFrame) -> DataFrame:
     """One raw issue row per landed issue object, pull requests excluded."""
-    return issue_rows(feed).select(*_with_updated_at(RAW_ISSUE_COLUMNS))
+    return raw_issue_columns(issue_rows(feed))
 
 
 def _with_updated_at(columns: list[str]) -> list[str]:
@@ -157,45 +156,48 @@ def _with_updated_at(columns: list[str]) -> list[str]:
 
 
 # Key field checked for each feed: the commit sha, else the item number.
-KEY_FIELDS = {"commit_feed": "sha STRING", "pull_feed": "number BIGINT", "issue_feed": "number BIGINT"}
+KEY_FIELDS = {"commit_feed": ("sha", "string"), "pull_feed": ("number", "bigint"), "issue_feed": ("number", "bigint")}
 
 
 def quarantine(feed: DataFrame, feed_name: str) -> DataFrame:
     """Landed rows that cannot be flattened or keyed, with a reason:
     ``invalid_json`` when the payload is not a JSON object, else
     ``missing_key`` when the key field is absent or null."""
-    key_schema = KEY_FIELDS[feed_name]
-    key_name = key_schema.split(" ")[0]
-    keys = payload_keys(F.col("payload"))
-    key = F.from_json("payload", key_schema)[key_name]
-    reason = F.when(keys.isNull(), F.lit("invalid_json")).when(key.isNull(), F.lit("missing_key"))
+    o = F.col("o")
+    reason = F.when(o.isNull(), "invalid_json").when(field(o, *KEY_FIELDS[feed_name]).isNull(), "missing_key")
     return (
-        feed.select(
-            F.lit(feed_name).alias("feed"),
-            "repo",
-            "fetched_at",
-            "payload",
-            reason.alias("reason"),
-        )
+        with_json(feed.select("repo", "fetched_at", "payload"), "payload", "o")
+        .select(F.lit(feed_name).alias("feed"), "repo", "fetched_at", "payload", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
 
 
-def passed_rows(feed: DataFrame, feed_name: str) -> DataFrame:
-    """Landed rows that pass validation: JSON objects with their key."""
-    key_schema = KEY_FIELDS[feed_name]
-    key_name = key_schema.split(" ")[0]
-    keys = payload_keys(F.col("payload"))
-    key = F.from_json("payload", key_schema)[key_name]
-    return feed.where(keys.isNotNull() & key.isNotNull())
+# Times that each feed's jobs read.
+TIME_FIELDS = {
+    "commit_feed": ("commit.author.date", "commit.committer.date"),
+    "pull_feed": ("created_at", "updated_at", "merged_at", "closed_at"),
+    "issue_feed": ("created_at", "updated_at", "closed_at"),
+}
+
 
+def unreadable_times(feed: DataFrame, feed_name: str) -> DataFrame:
+    """One row per time in a payload that is there but cannot be read, with a
+    reason; everything derived from it is NULL in the tables.
 
-def listed_pull_requests(issue_feed: DataFrame) -> DataFrame:
-    """``(repo, number)`` of every issue_feed object that carries a
-    ``pull_request`` key (any value) and a number; repeats kept."""
+    ``not_a_time``: text of another form.  ``no_such_instant``: the right form
+    but a date or hour that does not exist, such as 30 February.  JSON null
+    and empty text mean "no time" and are not reported.
+    """
+    o = F.col("o")
+    text = F.col("t")["value"]
+    shaped = text.rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,9})?(Z|[+-]\d\d:\d\d)$")
+    times = F.array(*[F.struct(F.lit(p).alias("field"), field(o, p).alias("value")) for p in TIME_FIELDS[feed_name]])
     return (
-        parsed_objects(issue_feed, "number BIGINT")
-        .where(has_key(F.col("k"), "pull_request"))
-        .select("repo", F.col("p")["number"].alias("number"))
-        .where(F.col("number").isNotNull())
+        parsed_objects(feed)
+        .select("repo", "fetched_at", field(o, KEY_FIELDS[feed_name][0]).alias("item_key"), F.explode(times).alias("t"))
+        .where((text != "") & parse_api_time(text).isNull())
+        .select(
+            F.lit(feed_name).alias("feed"), "repo", "item_key", "fetched_at", F.col("t")["field"].alias("field"),
+            text.alias("value"), F.when(shaped, "no_such_instant").otherwise("not_a_time").alias("reason"),
+        )
     )

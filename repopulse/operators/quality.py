@@ -2,9 +2,9 @@
 
 A rule set over one table is evaluated by a single global aggregate (one
 pass, partial aggregation in every task) whose outputs are unpivoted into
-one result row per rule.  Rules that need another table (catalog
-membership) or a grouping (duplicated keys) are small separate aggregates
-whose result rows are unioned in.  Violations are counted rather than
+one result row per rule.  Commits are counted per sha first: whether a sha
+repeats and how many rows break each row-wise rule then follow from the same
+counts, so every table is read once.  Violations are counted rather than
 and-ed, so a NULL fails a membership rule and an empty table passes the
 row-wise rules.
 """
@@ -65,11 +65,6 @@ def row_count(no: int, low: int | None = None, high: int | None = None) -> Rule:
     return Rule(no, text, ok, "check")
 
 
-def unique_count_equals_rows(col: str, no: int) -> Rule:
-    """Distinct non-NULL values equal the row count (so a NULL fails)."""
-    return Rule(no, f"{col} unique", F.count_distinct(col) == F.count(F.lit(1)), "check")
-
-
 def conditional_not_null(cond: Column, col: str, cond_text: str, no: int) -> Rule:
     """No NULL in ``col`` where ``cond`` holds."""
     return Rule(no, f"every {cond_text} row has {col}", F.count_if(cond & F.col(col).isNull()))
@@ -99,60 +94,48 @@ def evaluate(df: DataFrame, table_name: str, rules: Sequence[Rule]) -> DataFrame
     return measures.select(F.inline(F.array(*entries)))
 
 
-def _single(table_name: str, rule_no: int, rule: str, failures: DataFrame, severity: str = "error") -> DataFrame:
-    """Result row of a rule measured by a one-row, one-column DataFrame of
-    violations."""
-    return failures.select(
-        F.lit(table_name).alias("table_name"),
-        F.lit(rule_no).cast("int").alias("rule_no"),
-        F.lit(rule).alias("rule"),
-        F.lit(severity).alias("severity"),
-        F.coalesce(F.col("v"), F.lit(0)).cast("long").alias("failures"),
-        (F.coalesce(F.col("v"), F.lit(0)) == 0).alias("passed"),
+def commit_counts(stg_commits: DataFrame, tracked: DataFrame | None = None) -> DataFrame:
+    """Per sha: rows, those without a repository or a commit time, those with
+    a known author and, given the ``tracked`` repositories, those outside
+    them.  Every rule on commits is an aggregate over these counts."""
+    rows = stg_commits.select("sha", "repo", "committed_at", "author_login")
+    outside = F.lit(None).cast("boolean")
+    if tracked is not None:
+        keys = tracked.where(F.col("repo").isNotNull()).select("repo", F.lit(True).alias("known")).distinct()
+        rows, outside = rows.join(keys, "repo", "left"), F.col("known").isNull()
+    return rows.groupBy("sha").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("repo").isNull()).alias("no_repo"),
+        F.count_if(F.col("committed_at").isNull()).alias("no_time"),
+        F.count("author_login").alias("authored"),
+        F.count_if(outside).alias("outside"),
     )
 
 
-def duplicated_values(df: DataFrame, col: str) -> DataFrame:
-    """Number of distinct non-NULL values of ``col`` that occur more than
-    once (column ``v``).  Grouped by value, so no value set reaches one
-    task."""
-    return (
-        df.where(F.col(col).isNotNull())
-        .groupBy(col)
-        .agg(F.count(F.lit(1)).alias("c"))
-        .where(F.col("c") > 1)
-        .agg(F.count(F.lit(1)).alias("v"))
-    )
+def _total(column: str | Column) -> Column:
+    return F.coalesce(F.sum(column), F.lit(0))
 
 
-def rows_outside(df: DataFrame, col: str, allowed: DataFrame, allowed_col: str) -> DataFrame:
-    """Rows whose ``col`` equals no value of ``allowed``; NULL counts as
-    outside (column ``v``).  Rows are first counted per value, so only one
-    row per distinct value meets the join."""
-    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("c"))
-    keys = allowed.select(F.col(allowed_col).alias("_allowed")).where(F.col("_allowed").isNotNull()).distinct()
-    return (
-        counts.join(keys, counts[col] == keys["_allowed"], "left_anti")
-        .agg(F.sum("c").alias("v"))
-    )
+def _commit_row_rules() -> list[Rule]:
+    return [
+        Rule(1, "sha not null", _total(F.when(F.col("sha").isNull(), F.col("n")))),
+        Rule(3, "repo not null", _total("no_repo")),
+        Rule(4, "committed_at not null", _total("no_time")),
+    ]
 
 
 def schema_tests(stg_commits: DataFrame, stg_pull_requests: DataFrame, stg_issues: DataFrame) -> DataFrame:
     """The nine declared tests on the staging views.  ``failures`` counts
     NULL rows, or for the unique test the values occurring more than once."""
-    commits = evaluate(
-        stg_commits,
-        "stg_commits",
-        [not_null("sha", 1), not_null("repo", 3), not_null("committed_at", 4)],
-    )
-    sha_unique = _single("stg_commits", 2, "sha unique", duplicated_values(stg_commits, "sha"))
+    repeated = F.count_if(F.col("sha").isNotNull() & (F.col("n") > 1))
+    commits = evaluate(commit_counts(stg_commits), "stg_commits", [*_commit_row_rules(), Rule(2, "sha unique", repeated)])
     pulls = evaluate(
         stg_pull_requests,
         "stg_pull_requests",
         [not_null("pr_number", 1), not_null("repo", 2), not_null("cycle_time_hours", 3, "warn")],
     )
     issues = evaluate(stg_issues, "stg_issues", [not_null("issue_number", 1), not_null("repo", 2)])
-    return commits.unionByName(sha_unique).unionByName(pulls).unionByName(issues)
+    return commits.unionByName(pulls).unionByName(issues)
 
 
 @dataclass(frozen=True)
@@ -178,23 +161,19 @@ def expectation_suite(
 ) -> DataFrame:
     """The 22 expectations on the three staging views, all evaluated; one
     row each: table_name, rule_no, rule, passed."""
+    rows = _total("n")
+    share = F.try_divide(_total("authored").cast("double"), rows.cast("double"))
     commits = evaluate(
-        stg_commits,
+        commit_counts(stg_commits, catalog.where("tracked")),
         "stg_commits",
         [
-            not_null("sha", 1),
-            unique_count_equals_rows("sha", 2),
-            not_null("repo", 3),
-            not_null("committed_at", 4),
-            completeness("author_login", t.commit_author_share, 6),
-            row_count(7, low=t.commit_min_rows),
+            *_commit_row_rules(),
+            Rule(2, "sha unique", F.count("sha") == rows, "check"),
+            Rule(5, "every repo is a tracked repo_catalog repo", _total("outside")),
+            Rule(6, f"author_login share >= {t.commit_author_share}", share >= t.commit_author_share, "check"),
+            Rule(7, f"rows >= {t.commit_min_rows}", rows >= t.commit_min_rows, "check"),
         ],
     )
-    tracked = catalog.where(F.col("tracked"))
-    in_catalog = _single(
-        "stg_commits", 5, "every repo is a tracked repo_catalog repo",
-        rows_outside(stg_commits, "repo", tracked, "repo"),
-    )
     pulls = evaluate(
         stg_pull_requests,
         "stg_pull_requests",
@@ -223,8 +202,7 @@ def expectation_suite(
         ],
     )
     return (
-        commits.unionByName(in_catalog)
-        .unionByName(pulls)
+        commits.unionByName(pulls)
         .unionByName(issues)
         .select("table_name", "rule_no", "rule", "passed")
     )
@@ -239,32 +217,39 @@ def quality_summary(results: DataFrame) -> DataFrame:
     )
 
 
-def referential_integrity(
-    commit_rows: DataFrame,
-    pull_rows: DataFrame,
-    issue_rows: DataFrame,
-    catalog: DataFrame,
-    listed_pull_requests: DataFrame,
-    pull_snapshot_keys: DataFrame,
-) -> DataFrame:
-    """Orphan counts: feed rows (JSON objects) whose repo is not in the
-    catalog, tracked or not, and pull requests listed by the issues endpoint
-    that have no pull-request snapshot row.  Repeated rows count each
-    time."""
-
-    def check(name: str, orphans: DataFrame) -> DataFrame:
-        v = F.coalesce(F.col("v"), F.lit(0)).cast("long")
-        return orphans.select(F.lit(name).alias("check_name"), v.alias("orphan_rows"), (v == 0).alias("passed"))
-
-    listed = listed_pull_requests.groupBy("repo", "number").agg(F.count(F.lit(1)).alias("c"))
-    missing = listed.join(
-        pull_snapshot_keys,
-        (listed["repo"] == pull_snapshot_keys["repo"]) & (listed["number"] == pull_snapshot_keys["pr_number"]),
-        "left_anti",
-    ).agg(F.sum("c").alias("v"))
-    return (
-        check("commit_repo_in_catalog", rows_outside(commit_rows, "repo", catalog, "repo"))
-        .unionByName(check("pull_repo_in_catalog", rows_outside(pull_rows, "repo", catalog, "repo")))
-        .unionByName(check("issue_repo_in_catalog", rows_outside(issue_rows, "repo", catalog, "repo")))
-        .unionByName(check("issue_pull_request_in_pulls", missing))
+def referential_integrity(commits: DataFrame, pulls: DataFrame, issues: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Orphan counts: feed rows whose repo is not in the catalog, tracked or
+    not, and pull requests listed by the issues endpoint (``listed``) that no
+    row of ``pulls`` holds.  Repeated rows count each time.
+
+    ``commits`` has ``repo``, ``pulls`` also ``number`` and ``issues`` also
+    ``listed``.  Rows are counted per item, then per repository, so each input
+    is read once and only one row per repository meets the catalog.
+    """
+    no, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+
+    def part(df: DataFrame, number: Column, listed: Column, kind: str) -> DataFrame:
+        counts = [(one if k == kind else no).alias(k) for k in ("commit", "pull", "issue")]
+        return df.select("repo", number.cast("long").alias("number"), *counts, listed.cast("long").alias("listed"))
+
+    number = F.col("number")
+    items = (
+        part(commits, F.lit(None), no, "commit")
+        .unionByName(part(pulls, number, no, "pull"))
+        .unionByName(part(issues, number, F.col("listed") & number.isNotNull(), "issue"))
+        .groupBy("repo", "number")
+        .agg(*[F.sum(c).alias(c) for c in ("commit", "pull", "issue", "listed")])
+    )
+    repos = items.groupBy("repo").agg(
+        *[F.sum(c).alias(c) for c in ("commit", "pull", "issue")],
+        F.sum(F.when(F.col("pull") == 0, F.col("listed"))).alias("missing"),
+    )
+    known = catalog.where(F.col("repo").isNotNull()).select("repo", F.lit(True).alias("known")).distinct()
+    outside = F.col("known").isNull()
+    totals = repos.join(known, "repo", "left").agg(
+        *[_total(F.when(outside, F.col(c))).alias(f"{c}_repo_in_catalog") for c in ("commit", "pull", "issue")],
+        _total("missing").alias("issue_pull_request_in_pulls"),
     )
+    checks = [F.struct(F.lit(c).alias("check_name"), F.col(c).alias("orphan_rows"), (F.col(c) == 0).alias("passed"))
+              for c in totals.columns]
+    return totals.select(F.inline(F.array(*checks)))

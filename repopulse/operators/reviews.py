@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from repopulse.functions.json import field
 from repopulse.functions.time import format_extracted_at, parse_api_time
 from repopulse.operators.flatten import parsed_objects
 from repopulse.operators.snapshot import commit_order, latest_per_key
-from repopulse.schemas import RAW_REVIEW_COLUMNS, REVIEW_PAYLOAD
+from repopulse.schemas import RAW_REVIEW_COLUMNS
 
 REVIEW_KEY = ["repo", "review_id"]
 BOT_SUFFIX = "[bot]"
@@ -23,18 +24,17 @@ BOT_SUFFIX = "[bot]"
 def review_rows(feed: DataFrame) -> DataFrame:
     """Raw review rows with version columns.  The pull request's number is
     the last path segment of its URL."""
-    p = F.col("p")
-    return parsed_objects(feed, REVIEW_PAYLOAD, validate=False).select(
+    o = F.col("o")
+    return parsed_objects(feed).select(
         "repo",
-        p["id"].alias("review_id"),
-        F.substring_index(p["pull_request_url"], "/", -1).try_cast("long").alias("pr_number"),
-        p["user"]["login"].alias("reviewer_login"),
-        p["state"].alias("state"),
-        p["submitted_at"].alias("submitted_at"),
+        field(o, "id", "bigint").alias("review_id"),
+        F.substring_index(field(o, "pull_request_url"), "/", -1).try_cast("long").alias("pr_number"),
+        field(o, "user.login").alias("reviewer_login"),
+        field(o, "state").alias("state"),
+        field(o, "submitted_at").alias("submitted_at"),
         format_extracted_at(F.col("fetched_at")).alias("extracted_at"),
         F.col("fetched_at").alias("_fetched_at"),
         F.col("payload").alias("_payload"),
-        F.col("k").isNotNull().alias("_valid"),
     )
 
 

@@ -45,27 +45,13 @@ def item_order() -> list[Column]:
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Keep the first row of each key under ``order``; NULL keys and rows
-    marked invalid (``_valid`` false, when present) are dropped.
-
-    Whether a row may be kept is computed once, in the same projection as
-    the parsed fields, and kept rows rank before the others of their key,
-    so an invalid landing never hides a valid version.  The test is applied
-    above the window on that one column: ``rn = 1`` lets Spark cut each key
-    to one row inside every map task before the shuffle, and a test on a
-    non-key column stays where it is, so Catalyst does not re-derive the
-    key from the payload below the projection.
-    """
-    keep = F.col("_valid") if "_valid" in rows.columns else F.lit(True)
+    """Keep the first row of each key under ``order``; rows with a NULL in
+    their key are dropped.  ``rn = 1`` lets Spark cut each key to one row
+    inside every map task, before the shuffle."""
     for name in key:
-        keep = keep & F.col(name).isNotNull()
-    w = Window.partitionBy(*key).orderBy(F.col("_keep").desc(), *order)
-    return (
-        rows.withColumn("_keep", keep)
-        .withColumn("_rn", F.row_number().over(w))
-        .where((F.col("_rn") == 1) & F.col("_keep"))
-        .drop("_rn", "_keep", "_valid")
-    )
+        rows = rows.where(F.col(name).isNotNull())
+    w = Window.partitionBy(*key).orderBy(*order)
+    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def commit_snapshot(commit_rows: DataFrame) -> DataFrame:

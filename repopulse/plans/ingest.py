@@ -10,13 +10,16 @@ written.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repopulse.operators import flatten, history, reviews, snapshot
+from repopulse.operators import flatten, history, pages, reviews, snapshot
 from repopulse.plans import common
 from repopulse.schemas import RAW_COMMIT_COLUMNS, RAW_ISSUE_COLUMNS, RAW_PULL_COLUMNS, RAW_REVIEW_COLUMNS
 from repopulse.sources.feeds import COMMIT_FEED, FEEDS, ISSUE_FEED, PULL_FEED, REVIEW_FEED
+from repopulse.sources.pages import read_page_log
 from repopulse.sources.tables import publish, write_snapshot
 
 # Defaults of the snapshot variants.
@@ -52,7 +55,7 @@ def ingest_commits(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         snapshot.raw_commits(snapshot.commit_snapshot(rows)),
         common.table_path(spark, data_dir, "raw_commits"),
-        probe=rows.where(F.col("_valid") & F.col("sha").isNotNull()),
+        probe=rows.where(F.col("sha").isNotNull()),
         columns=RAW_COMMIT_COLUMNS,
     )
 
@@ -66,7 +69,7 @@ def ingest_pull_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         snapshot.raw_pull_requests(snapshot.pull_request_snapshot(rows)),
         common.table_path(spark, data_dir, "raw_pull_requests"),
-        probe=rows.where(F.col("_valid") & F.col("pr_number").isNotNull()),
+        probe=rows.where(F.col("pr_number").isNotNull()),
         columns=RAW_PULL_COLUMNS,
     )
 
@@ -79,7 +82,7 @@ def ingest_issues(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         snapshot.raw_issues(snapshot.issue_snapshot(rows)),
         common.table_path(spark, data_dir, "raw_issues"),
-        probe=rows.where(F.col("_valid") & F.col("issue_number").isNotNull()),
+        probe=rows.where(F.col("issue_number").isNotNull()),
         columns=RAW_ISSUE_COLUMNS,
     )
 
@@ -92,7 +95,7 @@ def ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         reviews.raw_reviews(rows),
         common.table_path(spark, data_dir, "raw_reviews"),
-        probe=rows.where(F.col("_valid") & F.col("review_id").isNotNull()),
+        probe=rows.where(F.col("review_id").isNotNull()),
         columns=RAW_REVIEW_COLUMNS,
     )
 
@@ -100,7 +103,7 @@ def ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def pull_request_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every version of each pull request with its validity span."""
     common.start(spark)
-    versions = history.pull_request_versions(common.pull_rows(spark, data_dir, validate=True))
+    versions = history.pull_request_versions(common.pull_rows(spark, data_dir))
     return common.stored(spark, data_dir, "pull_request_history", versions)
 
 
@@ -151,6 +154,30 @@ def quarantine_bad_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def load_landed_pages(spark: SparkSession, pages_dir: str) -> DataFrame:
+    """Load the pages of all runs below ``pages_dir``.
+
+    Every page is parsed once and its elements are stored; from them come one
+    raw table per endpoint, the quarantine of unreadable pages, kept whole,
+    and the returned list of objects with their places.
+    """
+    common.start(spark)
+    elements = common.stored(spark, pages_dir, "page_elements", pages.page_elements(read_page_log(spark, pages_dir)))
+    common.stored(spark, pages_dir, "unreadable_pages", pages.unreadable_pages(elements))
+    objects = pages.page_objects(elements)
+    for endpoint, (table, flattened, _) in pages.ENDPOINTS.items():
+        common.stored(spark, pages_dir, table, flattened(objects.where(F.col("endpoint") == endpoint)))
+    return pages.page_items(objects)
+
+
+def report_unreadable_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every time in a landed payload that is there but cannot be read,
+    and would otherwise only show as NULL, with the reason."""
+    common.start(spark)
+    bad = [flatten.unreadable_times(common.feed(spark, data_dir, name), name) for name in FEEDS]
+    return common.stored(spark, data_dir, "unreadable_times", reduce(DataFrame.unionByName, bad))
+
+
 def pull_request_snapshot_as_of(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The pull-request snapshot as it stood at ``as_of``: only rows landed
     by then take part."""

@@ -4,10 +4,12 @@ referential-integrity checks."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from repopulse.operators import flatten, quality, snapshot
+from repopulse.functions.json import field, has_key
+from repopulse.operators import flatten, quality
 from repopulse.plans import common
-from repopulse.sources.feeds import ISSUE_FEED
+from repopulse.sources.feeds import COMMIT_FEED, ISSUE_FEED, PULL_FEED
 
 
 def staging_schema_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,12 +36,13 @@ def check_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame
     """Feed rows outside the catalog, and listed pull requests missing from
     the pull-request snapshot."""
     common.start(spark)
-    keys = snapshot.raw_pull_requests(common.pull_snapshot(spark, data_dir)).select("repo", "pr_number")
+    def objects(name: str) -> DataFrame:
+        return flatten.parsed_objects(common.feed(spark, data_dir, name))
+
+    number = field(F.col("o"), "number", "bigint").alias("number")
     return quality.referential_integrity(
-        common.commit_rows(spark, data_dir, validate=True).select("repo"),
-        common.pull_rows(spark, data_dir, validate=True).select("repo"),
-        flatten.parsed_objects(common.feed(spark, data_dir, ISSUE_FEED), "number BIGINT").select("repo"),
+        objects(COMMIT_FEED).select("repo"),
+        objects(PULL_FEED).select("repo", number),
+        objects(ISSUE_FEED).select("repo", number, has_key(F.col("o"), "pull_request").alias("listed")),
         common.catalog(spark, data_dir),
-        flatten.listed_pull_requests(common.feed(spark, data_dir, ISSUE_FEED)),
-        keys,
     )

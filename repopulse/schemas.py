@@ -1,9 +1,7 @@
-"""Declared schemas: landed feeds, JSON payloads and the tables built from them.
+"""Declared schemas: landed feeds and the tables built from them.
 
 Explicit schemas keep a table's types fixed even when an input is empty or a
-column is all NULL.  Payload schemas list only the fields the jobs read;
-``from_json`` skips everything else (bodies, URLs, unknown keys) while
-parsing.
+column is all NULL.
 """
 
 from __future__ import annotations
@@ -30,29 +28,6 @@ CATALOG_SCHEMA = T.StructType(
     ]
 )
 
-COMMIT_PAYLOAD = (
-    "sha STRING, "
-    "commit STRUCT<message: STRING, author: STRUCT<name: STRING, date: STRING>, "
-    "committer: STRUCT<date: STRING>>, "
-    "author STRUCT<login: STRING>"
-)
-
-PULL_PAYLOAD = (
-    "number BIGINT, title STRING, state STRING, user STRUCT<login: STRING>, "
-    "created_at STRING, updated_at STRING, closed_at STRING, merged_at STRING, "
-    "review_comments BIGINT, commits BIGINT, additions BIGINT, deletions BIGINT"
-)
-
-ISSUE_PAYLOAD = (
-    "number BIGINT, title STRING, state STRING, user STRUCT<login: STRING>, "
-    "labels ARRAY<STRUCT<name: STRING>>, comments BIGINT, "
-    "created_at STRING, updated_at STRING, closed_at STRING"
-)
-
-REVIEW_PAYLOAD = (
-    "id BIGINT, user STRUCT<login: STRING>, state STRING, submitted_at STRING, pull_request_url STRING"
-)
-
 RAW_COMMIT_COLUMNS = [
     "repo",
     "sha",

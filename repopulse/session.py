@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 from pyspark.sql import SparkSession
 
@@ -62,7 +63,8 @@ def dataset_key(data_dir: str) -> str:
     stream state derived from different landing folders apart."""
     norm = os.path.normpath(data_dir.rstrip("/"))
     digest = hashlib.md5(norm.encode("utf-8")).hexdigest()[:10]
-    return f"{os.path.basename(norm) or 'data'}-{digest}"
+    name = re.sub(r"[^\w.-]+", "_", os.path.basename(norm))  # a pattern's signs would be read as one again
+    return f"{name or 'data'}-{digest}"
 
 
 def dataset_root(spark: SparkSession, data_dir: str) -> str:

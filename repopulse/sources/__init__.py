@@ -9,10 +9,9 @@ from repopulse.sources.feeds import (
     REVIEW_FEED,
     read_catalog,
     read_feed,
-    read_feeds,
     stream_feed,
 )
-from repopulse.sources.pages import read_landed_json_lines, read_landed_pages
+from repopulse.sources.pages import read_landed_json_lines, read_page_files, read_page_log
 from repopulse.sources.tables import publish, read_table, table_exists, write_snapshot
 
 __all__ = [
@@ -25,9 +24,9 @@ __all__ = [
     "publish",
     "read_catalog",
     "read_feed",
-    "read_feeds",
     "read_landed_json_lines",
-    "read_landed_pages",
+    "read_page_files",
+    "read_page_log",
     "read_table",
     "stream_feed",
     "table_exists",

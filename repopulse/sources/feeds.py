@@ -3,6 +3,10 @@
 Each feed is a Parquet table of ``(repo, fetched_at, payload)``: one row per
 API object per landing run.  Feeds are read with the declared schema so the
 scan never infers types, and only the columns a job selects are read.
+
+A landing folder may hold a feed in several files, and ``data_dir`` may be a
+pattern over several folders (``/landing/2024-*``, ``/landing/{east,west}``).
+Batch jobs and streams find their input in the same way.
 """
 
 from __future__ import annotations
@@ -19,43 +23,28 @@ REPO_CATALOG = "repo_catalog"
 FEEDS = (COMMIT_FEED, PULL_FEED, ISSUE_FEED)
 
 
-def table_location(data_dir: str, name: str) -> str:
-    """Path of a landed table inside a landing folder."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+def landings(data_dir: str, name: str) -> str:
+    """Pattern of all Parquet files and folders that hold landings of a table:
+    ``<name>.parquet`` and any others named after it."""
+    return f"{data_dir.rstrip('/')}/{name}*.parquet"
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One landed feed with the declared ``(repo, fetched_at, payload)``
-    schema."""
-    return spark.read.schema(FEED_SCHEMA).parquet(table_location(data_dir, name))
-
-
-def read_feeds(spark: SparkSession, data_dirs: list[str], name: str) -> DataFrame:
-    """One feed over several landing folders (for example one per
-    repository or per extraction host) as a single multi-path scan.
-    Rows are concatenated as landed: duplicates are kept, as the snapshot
-    resolves them."""
-    return spark.read.schema(FEED_SCHEMA).parquet(*[table_location(d, name) for d in data_dirs])
-
-
-def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog of watched repositories."""
-    return spark.read.schema(CATALOG_SCHEMA).parquet(
-        table_location(data_dir, REPO_CATALOG)
-    )
+    """All landings of one feed, repeated rows included."""
+    return spark.read.schema(FEED_SCHEMA).parquet(landings(data_dir, name))
 
 
 def stream_feed(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A feed read as a stream of landings: every Parquet file that appears
-    under the feed's location is one more landing batch, however old its
-    date: backfills and copies keep the times of their files."""
+    """The rows of :func:`read_feed` as a stream: every file that appears is
+    one more landing, however old its date, since backfills and copies keep
+    the times of their files."""
     reader = spark.readStream.schema(FEED_SCHEMA).option("maxFileAge", "36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(stream_location(data_dir, name))
+    return reader.parquet(landings(data_dir, name))
 
 
-def stream_location(data_dir: str, name: str) -> str:
-    """Glob that a file stream watches for a feed: the feed's Parquet file
-    or folder and any further landing files named after it."""
-    return f"{data_dir.rstrip('/')}/{name}*.parquet"
+def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog of watched repositories; what several folders hold alike
+    counts once."""
+    return spark.read.schema(CATALOG_SCHEMA).parquet(landings(data_dir, REPO_CATALOG)).distinct()

@@ -1,16 +1,11 @@
-"""Landed API pages as feed rows.
-
-An extraction run that saves the code host's responses as they come lands
-one file per page: a JSON array of up to 100 objects.  The layout is
-``<root>/repo=<owner%2Fname>/page=<n>/<file>.json``, so the repository and
-page come from the folder names (Spark's partition discovery) and the
-landing time from the file's modification time.  Each array element is
-kept as its own JSON text, with every key it had, which gives rows of the
-same shape as a landed feed (``repo, fetched_at, payload``) plus the page
-and position; all flattening and snapshot operators apply to them.
-
-A page file is read whole (``wholetext``), which is bounded by the API's
-page size; pages spread over tasks like any other files.
+"""Landed API pages: what an extraction run received, page by page.
+
+A page is a JSON array of up to 100 objects.  Each run has a folder of its own,
+``<root>/run_date=<yyyy-MM-dd>``, which holds its pages as rows of a Parquet
+log (:func:`read_page_log`) or as one JSON file each (:func:`read_page_files`).
+Both readers take all runs below ``root`` in one scan and give the same
+columns: ``endpoint`` ('commits', 'pulls' or 'issues'), ``repo``, ``run_date``,
+``page``, ``fetched_at`` and ``body``.
 """
 
 from __future__ import annotations
@@ -18,28 +13,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+PAGE_LOG = "endpoint STRING, repo STRING, page BIGINT, fetched_at TIMESTAMP, body STRING, run_date DATE"
 
-def read_landed_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Rows ``repo, fetched_at, payload, page, pos`` from landed page files;
-    ``pos`` is the 0-based position of the object in its page.  Files that
-    are not a JSON array give no rows."""
-    pages = (
-        spark.read.option("wholetext", "true")
-        .option("pathGlobFilter", "*.json")
-        .text(root)
-        .select(
-            F.col("repo").cast("string").alias("repo"),
-            F.col("page").cast("long").alias("page"),
-            F.col("_metadata.file_modification_time").alias("fetched_at"),
-            F.from_json("value", "array<string>").alias("items"),
-        )
+
+def read_page_log(spark: SparkSession, root: str) -> DataFrame:
+    """Pages kept as rows; suits many small pages better than a file each."""
+    return spark.read.schema(PAGE_LOG).parquet(root)
+
+
+def read_page_files(spark: SparkSession, root: str) -> DataFrame:
+    """Pages kept as files, ``endpoint=<e>/repo=<owner%2Fname>/page=<n>/*.json``
+    below the run's folder; a page landed when its file was written."""
+    files = spark.read.option("pathGlobFilter", "*.json").text(root, wholetext=True)
+    return files.select(
+        F.col("endpoint").cast("string").alias("endpoint"),
+        F.col("repo").cast("string").alias("repo"),
+        F.col("run_date").cast("date").alias("run_date"),
+        F.col("page").cast("long").alias("page"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("value").alias("body"),
     )
-    return pages.select(
-        "repo",
-        "fetched_at",
-        F.posexplode("items").alias("pos", "payload"),
-        "page",
-    ).select("repo", "fetched_at", "payload", "page", F.col("pos").cast("long").alias("pos"))
 
 
 def read_landed_json_lines(spark: SparkSession, root: str) -> DataFrame:

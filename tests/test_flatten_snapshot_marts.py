@@ -221,7 +221,7 @@ def test_truncated_landing_never_hides_a_valid_version(spark):
     truncated = '{"number": 9, "updated_at": "2024-02-01T00:00:00Z", "state": "open", "title": "cut'
     feed = feed_frame(spark, [("o/r", "2024-01-03T06:00:00Z", valid), ("o/r", "2024-02-01T06:00:00Z", truncated)])
     for parts in (1, 2):
-        rows = snapshot.pull_request_snapshot(flatten.pull_request_rows(feed.repartition(parts), validate=False)).collect()
+        rows = snapshot.pull_request_snapshot(flatten.pull_request_rows(feed.repartition(parts))).collect()
         assert [(r.pr_number, r.state) for r in rows] == [(9, "closed")]
     only_bad = feed_frame(spark, [("o/r", "2024-02-01T06:00:00Z", truncated)])
-    assert snapshot.pull_request_snapshot(flatten.pull_request_rows(only_bad, validate=False)).count() == 0
+    assert snapshot.pull_request_snapshot(flatten.pull_request_rows(only_bad)).count() == 0

@@ -47,17 +47,9 @@ def test_scan_reads_only_feed_columns(spark, sf0001):
     assert "ReadSchema: struct<repo:string,fetched_at:timestamp,payload:string>" in plan
 
 
-@pytest.mark.parametrize("job", [ingest.ingest_pull_requests, ingest.ingest_issues, ingest.ingest_commits,
-                                 marts.build_repo_health_metrics])
-def test_payload_parsed_once(spark, sf0001, job):
-    from repopulse.plans import common
-
-    frames = {
-        ingest.ingest_pull_requests: lambda: common.pull_snapshot(spark, sf0001),
-        ingest.ingest_issues: lambda: common.issue_snapshot(spark, sf0001),
-        ingest.ingest_commits: lambda: common.commit_snapshot(spark, sf0001),
-        marts.build_repo_health_metrics: lambda: marts.repo_health_frame(spark, sf0001),
-    }
-    plan = _plan(frames[job]())
-    # no filter re-parses a payload below the projection that parses it
-    assert not [ln for ln in plan.splitlines() if "Filter" in ln and "from_json" in ln]
+@pytest.mark.parametrize("job, feeds", [
+    (ingest.flatten_commits, 1), (ingest.state_filter, 1), (ingest.commit_lookback, 1),
+    (quality.staging_schema_tests, 3), (quality.staging_expectation_suite, 3), (quality.check_referential_integrity, 3),
+])
+def test_payloads_are_parsed_once(spark, sf0001, job, feeds):
+    assert _plan(job(spark, sf0001)).split("== Initial Plan ==")[0].count("parseJson") == feeds
