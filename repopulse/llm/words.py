@@ -80,9 +80,9 @@ class Stretch:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
-def stretches(column: pa.Array, size: int | None = None) -> Iterator[Stretch]:
+def stretches(column: pa.Array, size: int | None = None, gap: np.ndarray = SPACE) -> Iterator[Stretch]:
     """The words of a string column, in stretches of about ``size`` bytes;
-    NULL counts as an empty text."""
+    NULL counts as an empty text.  ``gap`` tells which bytes part words."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_string()).fill_null("")
@@ -94,7 +94,7 @@ def stretches(column: pa.Array, size: int | None = None) -> Iterator[Stretch]:
         texts = offsets[first : last + 1] - offsets[first]
         part = data[offsets[first] : offsets[last]]
         inside = np.zeros(len(part) + 2, bool)
-        inside[1:-1] = ~SPACE[part]
+        inside[1:-1] = ~gap[part]
         begins = inside[1:] & ~inside[:-1]
         stops = inside[:-1] & ~inside[1:]
         edges = texts[1:-1]

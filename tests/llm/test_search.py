@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 import random
+import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from repopulse.llm import vector_search
+from repopulse.llm import lexical_search, vector_search
 
 
 @pytest.mark.parametrize("size", [1.0, 1e6])
@@ -33,3 +35,31 @@ def test_top_k_matches_all_scores(spark, monkeypatch, size):
     assert sorted(map(tuple, got)) == sorted(want)
     assert vector_search.top_k(vectors.limit(0), F.col("id") % 10 == 0, 5).count() == 0
     assert vector_search.top_k(vectors.where("id = 10"), F.col("id") % 10 == 0, 5).count() == 0
+
+
+def test_ranking_matches_all_documents(spark, monkeypatch):
+    """Odd rows: NULL, empty, repeated and very long texts, other scripts."""
+    monkeypatch.setattr(lexical_search, "BUCKET", 40)
+    monkeypatch.setattr(lexical_search, "BUNDLE", 5)
+    rng = random.Random(6)
+    vocabulary = ["".join(rng.choice("abcÉé7") for _ in range(rng.randint(1, 5))) for _ in range(500)]
+    text = lambda n: rng.choice((" ", "-", ", ")).join(vocabulary[min(int(rng.expovariate(0.012)), 499)].title() for _ in range(n))
+    texts = [text(rng.randint(1, 60)) for _ in range(300)] + [None, "", " - ", text(9000), "日本 été"]
+    texts += [texts[5]] * 45 + ["zebra"]
+    asked = [text(rng.randint(1, 25)) for _ in range(14)] + [texts[5], None, "zebra Zebra", "nowhere", "", "日本"]
+    terms = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    held = [Counter(terms(t)) for t in texts]
+    n_docs, total, df = sum(map(bool, held)), sum(c.total() for c in held), Counter(t for c in held for t in c)
+    want = []
+    for item, words in enumerate(map(terms, asked)):
+        scores = []
+        for doc, c in enumerate(held):
+            m = 75 + 25 * c.total() * n_docs // total
+            gains = [math.floor(1000 * math.log((2 * n_docs + 2) / (2 * df[t] + 1))) * (10**9 * c[t] // (1000 * c[t] + 12 * m)) for t in words if c[t]]
+            scores.append((-sum(gains), doc))
+        want += [(item, r + 1, doc, -s) for r, (s, doc) in enumerate(sorted(scores)[:10]) if s]
+    table = lambda rows: spark.createDataFrame(list(enumerate(rows)), "id long, text string").repartition(3)
+    got = lexical_search.ranked(table(texts), table(asked), 10).collect()
+    assert sorted(map(tuple, got)) == want
+    assert lexical_search.ranked(table(texts).limit(0), table(asked), 10).count() == 0
+    assert lexical_search.ranked(table(texts), table(asked).limit(0), 10).count() == 0
