@@ -24,9 +24,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repopulse.llm.packing import TokenIds, read_vocabulary
 from repopulse.session import checkpoint_root
 
-BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 #: Characters tokenized at once; a longer text goes alone.
 STRETCH = 1 << 20
 #: A long document is walked in several lanes, which start about this many
@@ -51,12 +52,7 @@ class Tokenizers:
 
     @cached_property
     def a(self):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(os.path.join(self.folder, BYTE_VOCABULARY))
-        tokenizer.encode_special_tokens = True
-        return tokenizer
+        return TokenIds(read_vocabulary(self.folder), special=False)
 
     @cached_property
     def b(self):
@@ -66,12 +62,7 @@ class Tokenizers:
 
     @cached_property
     def tokens_a(self) -> list[bytes]:
-        # byte-level vocabularies write visible Latin bytes as they are and the others from U+0100 on
-        shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        hidden = [b for b in range(256) if b not in shown]
-        byte = {chr(b): b for b in shown} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
-        entries = (self.a.id_to_token(i) for i in range(self.a.get_vocab_size()))
-        return [bytes(byte[c] for c in e) if all(c in byte for c in e) else e.encode() for e in entries]
+        return [self.a.encoding.decode_single_token_bytes(i) for i in range(self.a.encoding.n_vocab)]
 
     @cached_property
     def tokens_b(self) -> list[bytes]:
@@ -79,15 +70,15 @@ class Tokenizers:
         return [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                 for i, p in enumerate(map(self.b.id_to_piece, range(size)))]
 
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Ids of each text with a space before it; none where a tokenizer
         does not give back the text."""
-        a = [e.ids for e in self.a.encode_batch([f" {t}" for t in texts], add_special_tokens=False)]
-        b = self.b.encode(texts, num_threads=1)
+        raw = [f" {t}".encode() for t in texts]
+        a = list(self.a.texts(pa.array(raw).cast(pa.string())))
+        b = [np.array(ids, np.int64) for ids in self.b.encode(texts, num_threads=1)]
         for i, text in enumerate(texts):
-            raw = f" {text}".encode()
-            if not text or any(b"".join(map(table.__getitem__, ids)) != raw for table, ids in ((self.tokens_a, a[i]), (self.tokens_b, b[i]))):
-                a[i], b[i] = [], []
+            if not text or any(b"".join(map(table.__getitem__, ids.tolist())) != raw[i] for table, ids in ((self.tokens_a, a[i]), (self.tokens_b, b[i]))):
+                a[i] = b[i] = np.empty(0, np.int64)
         return a, b
 
 
@@ -125,34 +116,49 @@ def groups(ends_a: np.ndarray, ends_b: np.ndarray, bounds: np.ndarray) -> np.nda
 def linked_pairs(ids_a: np.ndarray, ids_b: np.ndarray, found: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, ...]:
     """Document, pair (a * 2**32 + b) and number of links, once for each pair
     that a document links."""
+    base = int(ids_b.max(initial=0)) + 1
+    docs_base = base * (int(ids_a.max(initial=0)) + 1)
     n_a, n_b = found[:, 1] - found[:, 0], found[:, 3] - found[:, 2]
-    small = n_a * n_b <= LARGE
-    size, wide = (n_a * n_b)[small], n_b[small]
+    links = n_a * n_b
+    one, few = links == 1, (links > 1) & (links <= LARGE)
+    size, wide = links[few], np.repeat(n_b[few], links[few])
     at = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-    wide = np.repeat(wide, size)
-    pair = ids_a[np.repeat(found[small, 0], size) + at // wide] << 32 | ids_b[np.repeat(found[small, 2], size) + at % wide]
-    parts = [(np.repeat(doc[small], size), pair, np.ones(len(pair), np.int64))]
-    for (a, a_end, b, b_end), d in zip(found[~small], doc[~small]):
-        (x, n_x), (y, n_y) = (np.unique(i, return_counts=True) for i in (ids_a[a:a_end], ids_b[b:b_end]))
-        parts.append((np.full(len(x) * len(y), d), (x[:, None] << 32 | y).ravel(), np.outer(n_x, n_y).ravel()))
-    docs, pair, times = map(np.concatenate, zip(*parts))
-    order = np.lexsort((pair, docs))
-    docs, pair, times = docs[order], pair[order], times[order]
-    new = np.flatnonzero(np.r_[True, (docs[1:] != docs[:-1]) | (pair[1:] != pair[:-1])][: len(docs)])
-    return docs[new], pair[new], np.add.reduceat(times, new) if len(new) else times
-
-
-def written(ids_a: np.ndarray, ids_b: np.ndarray, found: np.ndarray) -> np.ndarray:
-    """The groups as text, token by token: ids of A, '|', ids of B, ';'."""
-    out = np.empty(len(ids_a) + len(ids_b), object)
+    a = np.r_[found[one, 0], np.repeat(found[few, 0], size) + at // wide]
+    b = np.r_[found[one, 2], np.repeat(found[few, 2], size) + at % wide]
+    keys = np.sort(np.r_[doc[one], np.repeat(doc[few], size)] * docs_base + ids_a[a] * base + ids_b[b])
+    new = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
+    keys, times = keys[new], np.diff(np.r_[new, len(keys)])
+    many = links > LARGE
+    if many.any():
+        parts = [(keys, times)]
+        for (a, a_end, b, b_end), d in zip(found[many], doc[many]):
+            (x, n_x), (y, n_y) = (np.unique(i, return_counts=True) for i in (ids_a[a:a_end], ids_b[b:b_end]))
+            parts.append(((d * docs_base + x[:, None] * base + y).ravel(), np.outer(n_x, n_y).ravel()))
+        keys, times = map(np.concatenate, zip(*parts))
+        keys, which = np.unique(keys, return_inverse=True)
+        times = np.bincount(which, times).astype(np.int64)
+    docs, pair = np.divmod(keys, docs_base)
+    return docs, pair // base << 32 | pair % base, times
+
+
+def written(ids_a: np.ndarray, ids_b: np.ndarray, found: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """All groups as text (ids of A, '|', ids of B, ';'), and where each token
+    starts in it."""
+    count = len(ids_a) + len(ids_b)
+    number, sign = np.empty(count, np.int64), np.full(count, ord(","), np.uint8)
     n_a, n_b = found[:, 1] - found[:, 0], found[:, 3] - found[:, 2]
-    for ids, last, before, ending in ((ids_a, found[:, 1], np.repeat(found[:, 2], n_a), "|"), (ids_b, found[:, 3], np.repeat(found[:, 1], n_b), ";")):
-        known, which = np.unique(ids, return_inverse=True)
-        text = np.array([f"{i}{sign}" for sign in (",", ending) for i in known.tolist()], object)
-        closes = np.zeros(len(ids), np.int64)
-        closes[last - 1] = len(known)
-        out[np.arange(len(ids)) + before] = text[which + closes]
-    return out
+    number[np.arange(len(ids_a)) + np.repeat(found[:, 2], n_a)] = ids_a
+    number[np.arange(len(ids_b)) + np.repeat(found[:, 1], n_b)] = ids_b
+    sign[found[:, 1] + found[:, 2] - 1] = ord("|")
+    sign[found[:, 1] + found[:, 3] - 1] = ord(";")
+    digits = np.array([f"{i}," for i in range(int(number.max(initial=0)) + 1)], "S")
+    width = digits.dtype.itemsize
+    sizes = np.char.str_len(digits)[number]
+    starts = np.r_[0, np.cumsum(sizes)]
+    text = digits.view(np.uint8).reshape(-1, width)[number].ravel()
+    text = text[text != 0]
+    text[starts[1:] - 1] = sign
+    return text.tobytes(), starts
 
 
 def aligned(texts: DataFrame, tokenizers: Tokenizers) -> DataFrame:
@@ -171,15 +177,15 @@ def aligned(texts: DataFrame, tokenizers: Tokenizers) -> DataFrame:
 
     def stretch(ids: pa.Array, texts: list[str]) -> pa.RecordBatch:
         a, b = tokenizers.encode(texts)
-        (flat_a, size_a), (flat_b, size_b) = ((np.concatenate([np.empty(0, np.int64), *map(np.int64, x)]), np.array(list(map(len, x)))) for x in (a, b))
+        (flat_a, size_a), (flat_b, size_b) = ((np.concatenate([np.empty(0, np.int64), *x], dtype=np.int64), np.array(list(map(len, x)))) for x in (a, b))
         ends_a, ends_b = (np.cumsum(np.array(list(map(len, t)))[flat]) for t, flat in ((tokenizers.tokens_a, flat_a), (tokenizers.tokens_b, flat_b)))
         bounds = np.r_[0, np.cumsum(size_a)]
         found = groups(ends_a, ends_b, np.unique(bounds)) if len(flat_a) else np.empty((0, 4), np.int64)
         doc = np.searchsorted(bounds, found[:, 0], "right") - 1
         docs, pair, times = linked_pairs(flat_a, flat_b, found, doc)
-        text = written(flat_a, flat_b, found)
-        edges = np.r_[0, np.cumsum(size_a + size_b)]
-        digests = [hashlib.sha256("".join(text[s:e])[:-1].encode()).hexdigest() if e > s else "" for s, e in zip(edges, edges[1:])]
+        text, starts = written(flat_a, flat_b, found)
+        edges = starts[np.r_[0, np.cumsum(size_a + size_b)]]
+        digests = [hashlib.sha256(text[s : e - 1]).hexdigest() if e > s else "" for s, e in zip(edges, edges[1:])]
         count = lambda weights: np.bincount(doc, weights, len(texts)).astype(np.int64)
         n_links = (found[:, 1] - found[:, 0]) * (found[:, 3] - found[:, 2])
         lists = [pa.ListArray.from_arrays(pa.array(np.searchsorted(docs, np.arange(len(texts) + 1)).astype(np.int32)), pa.array(x)) for x in (pair, times)]

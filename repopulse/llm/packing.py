@@ -46,9 +46,11 @@ class TokenIds:
     stay in longer cuttings, with the same ids.
     """
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, special: bool = True):
+        """``special``: whether "<|endoftext|>" in a text is that one token."""
         import tiktoken
 
+        self.special = special
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, vocabulary.splitlines())}
         special = {END_OF_TEXT: len(ranks)}
         self.encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
@@ -63,7 +65,7 @@ class TokenIds:
         self.ids, self.offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
     def encode(self, text: str) -> list[int]:
-        return self.encoding.encode(text, allowed_special="all") if END_OF_TEXT in text else self.encoding.encode_ordinary(text)
+        return self.encoding.encode(text, allowed_special="all") if self.special and END_OF_TEXT in text else self.encoding.encode_ordinary(text)
 
     def learn(self, hashes: np.ndarray, raw: bytes, starts: np.ndarray, ends: np.ndarray, safe: np.ndarray) -> None:
         """Encode new cuttings.  ``safe`` ones may stand behind one another in

@@ -56,3 +56,17 @@ def test_token_bytes_join_to_the_text():
     text = "".join(map(chr, range(1, 0x250))) + " \U0001f600"
     for ids, table in zip(tokenizers.encode([text]), (tokenizers.tokens_a, tokenizers.tokens_b)):
         assert b"".join(table[i] for i in ids[0]) == f" {text}".encode()
+
+
+def test_byte_ids_equal_those_of_the_vocabulary_in_its_other_format():
+    """Strings of special tokens are plain text."""
+    from tokenizers import Tokenizer
+
+    other = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    other.encode_special_tokens = True
+    rng = random.Random(5)
+    sign = lambda: chr(rng.choice([32, 10, rng.randrange(33, 127), rng.randrange(160, 0x3000), rng.randrange(0x4E00, 0x9000)]))
+    texts = ["".join(sign() for _ in range(rng.randint(1, 60))) for _ in range(3000)] + ["<|endoftext|>", "a <|endoftext|> b"]
+    got = alignment.Tokenizers(os.environ["TOKENIZER_DIR"]).encode(texts)[0]
+    want = [e.ids for e in other.encode_batch([f" {t}" for t in texts], add_special_tokens=False)]
+    assert all(list(a) == b for a, b in zip(got, want) if len(a))
