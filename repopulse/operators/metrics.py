@@ -21,7 +21,6 @@ from repopulse.functions.numeric import hundredths, mean_aggs, ratio_to_hundredt
 from repopulse.functions.text import split_labels
 from repopulse.functions.time import calendar_year, parse_api_time, sunday_week, whole_hours
 from repopulse.operators.snapshot import instant
-from repopulse.schemas import DEVELOPER_METRICS_COLUMNS, REPO_HEALTH_COLUMNS
 
 # Deploy frequency divides all merges by this many weeks.
 DEPLOY_WEEKS = 12
@@ -257,22 +256,25 @@ def developer_metrics(stg_pull_requests: DataFrame, stg_issues: DataFrame) -> Da
             F.sum("merged").alias("merged_prs"),
             *mean_aggs(F.col("ct"), "ct"),
             *mean_aggs(F.col("rc"), "rc"),
-            F.sum("issue").alias("total_issues_opened"),
+            F.sum("issue").alias("total_issues"),
             *mean_aggs(F.col("rh"), "rh"),
         )
-        .where(F.col("total_prs") > 0)
-        .select(
-            "repo",
-            "author_login",
-            "total_prs",
-            "merged_prs",
-            rounded_mean("ct").alias("avg_cycle_time_hours"),
-            rounded_mean("rc").alias("avg_review_comments"),
-            _merge_rate().alias("merge_rate"),
-            "total_issues_opened",
-            F.coalesce(rounded_mean("rh"), F.lit(0.0)).alias("avg_issue_resolution_hours"),
-        )
-        .select(*DEVELOPER_METRICS_COLUMNS)
+        .transform(developer_rows)
+    )
+
+
+def developer_rows(sums: DataFrame) -> DataFrame:
+    """Mart rows from the summed measures of each repository and author."""
+    return sums.where(F.col("total_prs") > 0).select(
+        "repo",
+        "author_login",
+        "total_prs",
+        "merged_prs",
+        rounded_mean("ct").alias("avg_cycle_time_hours"),
+        rounded_mean("rc").alias("avg_review_comments"),
+        _merge_rate().alias("merge_rate"),
+        F.col("total_issues").alias("total_issues_opened"),
+        F.coalesce(rounded_mean("rh"), F.lit(0.0)).alias("avg_issue_resolution_hours"),
     )
 
 
@@ -320,20 +322,23 @@ def repo_health_metrics(
             *mean_aggs(F.col("rh"), "rh"),
             F.sum("r48").alias("issues_resolved_within_48h"),
         )
-        .where(F.col("total_prs") > 0)
-        .select(
-            "repo",
-            "total_prs",
-            "merged_prs",
-            rounded_mean("ct").alias("avg_pr_cycle_time_hours"),
-            "prs_merged_within_24h",
-            "total_issues",
-            F.coalesce(rounded_mean("rh"), F.lit(0.0)).alias("avg_resolution_hours"),
-            "issues_resolved_within_48h",
-            F.col("merged_prs").alias("total_merges_to_main"),
-            ratio_to_hundredths(F.col("merged_prs"), weeks).alias("avg_weekly_deploys"),
-        )
-        .select(*REPO_HEALTH_COLUMNS)
+        .transform(repo_health_rows, weeks)
+    )
+
+
+def repo_health_rows(sums: DataFrame, weeks: int = DEPLOY_WEEKS) -> DataFrame:
+    """Mart rows from the summed measures of each repository."""
+    return sums.where(F.col("total_prs") > 0).select(
+        "repo",
+        "total_prs",
+        "merged_prs",
+        rounded_mean("ct").alias("avg_pr_cycle_time_hours"),
+        "prs_merged_within_24h",
+        "total_issues",
+        F.coalesce(rounded_mean("rh"), F.lit(0.0)).alias("avg_resolution_hours"),
+        "issues_resolved_within_48h",
+        F.col("merged_prs").alias("total_merges_to_main"),
+        ratio_to_hundredths(F.col("merged_prs"), weeks).alias("avg_weekly_deploys"),
     )
 
 

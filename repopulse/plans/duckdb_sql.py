@@ -565,7 +565,23 @@ SELECT CASE WHEN p > 0 AND n > 0 THEN
 FROM tot"""
 
 # Query name -> DuckDB statement of its result.
+def _changed_rows(mart: str, author: str, since: str) -> str:
+    keys = "a.repo = b.repo" + (" AND a.author_login = b.author_login" if author else "")
+    return f"""
+SELECT '{mart}' AS mart, coalesce(a.repo, b.repo) AS repo,
+  {"coalesce(a.author_login, b.author_login)" if author else "NULL::VARCHAR"} AS author_login,
+  CASE WHEN b.repo IS NULL THEN 'added' WHEN a.repo IS NULL THEN 'removed' ELSE 'updated' END AS change,
+  a.total_prs, a.merged_prs
+FROM ({layers()} SELECT * FROM {mart}) a FULL JOIN ({layers(since)} SELECT * FROM {mart}) b ON {keys}
+WHERE a IS DISTINCT FROM b"""
+
+
+MART_CHANGES_SQL = " UNION ALL ".join(
+    _changed_rows(mart, author, "2024-03-25T00:00:00Z")
+    for mart, author in (("developer_metrics", "author_login"), ("repo_health_metrics", "")))
+
 BY_QUERY = {
+    "refresh_changed_marts": MART_CHANGES_SQL,
     "flatten_commits": FLATTEN_COMMITS_SQL,
     "flatten_pull_requests": FLATTEN_PULL_REQUESTS_SQL,
     "flatten_issues": FLATTEN_ISSUES_SQL,

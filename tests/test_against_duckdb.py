@@ -10,7 +10,7 @@ import math
 import duckdb
 import pytest
 
-from repopulse.plans import activity, activity_sql, dashboard, duckdb_sql, ingest, marts, quality, reports, training
+from repopulse.plans import activity, activity_sql, dashboard, duckdb_sql, ingest, marts, quality, reports, training, upkeep
 
 STATEMENTS = duckdb_sql.BY_QUERY | activity_sql.BY_QUERY
 
@@ -69,6 +69,7 @@ JOBS = {
     "pull_request_history": ingest.pull_request_history,
     "pr_author_history": training.pr_author_history,
     "extract_configured_repositories": ingest.extract_configured_repositories,
+    "refresh_changed_marts": upkeep.refresh_changed_marts,
     "refresh_dashboard": dashboard.refresh_dashboard,
 }
 
