@@ -5,8 +5,9 @@ aligned one after another into a wrapper, a regular expression without unions:
 an element that some pages lack becomes optional, neighbours that recur become
 a repeated group, and text that differs becomes a slot; text that never
 changes belongs to the template.  Each slot counts the text it took, so the
-wrapper shows in which element a host keeps its articles when the pages don't
-mark it as ``article`` or ``main``.
+wrapper shows in which element a host keeps its articles.  ``article`` and
+``main`` tags only say where in that element's ancestry the article begins;
+they decide alone on pages that the host's wrapper doesn't fit.
 
 Wrappers are merged inside each task first and then per host, so what meets in
 one place is a few wrappers, not a host's pages.
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 #: Comments, declarations, tags (quoted attributes may hold ">") and text.
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]++|"[^"]*+"|'[^']*+')*+)(?:>|\Z)|[^<]+|<""", re.S)
-LABELS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+LABELS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
 RAW = {"script", "style", "noscript", "template", "textarea", "iframe", "title", "svg", "math", "object", "canvas"}
@@ -41,11 +42,16 @@ INLINE = {
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 HOLDERS = {"ul", "ol", "dl", "table", "select", "article", "main", "section", "div", "body"}
 ASIDE = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "head"}
-ASIDE_LABEL = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|sponsored|promo|cookies?|consent|notices?|alert|menu|nav|navbar|navigation|sidebar"
-    r"|footer|breadcrumbs?|comments?|replies|respond|disqus|share|sharing|social|related|newsletter|subscribe|popup|modal)(?:$|[\s_-])",
-    re.I,
+ASIDE_WORD = (
+    r"(?:ads?|adverts?|advertisement|banner|sponsored|promo|cookies?|consent|notices?|alert|menu|nav|navbar|navigation|sidebar"
+    r"|footer|breadcrumbs?|comments?|replies|respond|disqus|share|sharing|social|related|newsletter|subscribe|popup|modal)"
 )
+#: A class or role marks an element as no part of the article by one such word,
+#: an id only if it has no other words: ids also name sections ("related-work").
+ASIDE_CLASS = re.compile(rf"(?:^|[\s_-]){ASIDE_WORD}(?:$|[\s_-])", re.I)
+ASIDE_ID = re.compile(rf"{ASIDE_WORD}(?:[_-](?:{ASIDE_WORD}|area|bar|box|list|links|section|thread|wrapper|\d+))*", re.I)
+#: Labels never make these a part of something else.
+TEXTUAL = {"html", "body", "article", "main", "p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"}
 MAIN = {"article", "main"}
 
 #: A wrapper's element holds the articles if it has this share of its parent's text.
@@ -54,6 +60,9 @@ MOSTLY = 0.6
 #: Copies of each host's wrapper over which its pages are spread.
 SALTS = 32
 
+#: Wrappers describe elements down to this depth, and what lies below as text.
+DEPTH = 60
+
 
 @dataclass
 class Node:
@@ -111,8 +120,10 @@ def parse(page: str) -> Node:
                     break
         node = Node(name)
         if attributes:
-            node.labels = " ".join(" ".join(x) for x in LABELS.findall(attributes)).strip()
-            node.aside = bool(node.labels and ASIDE_LABEL.search(node.labels) and name not in {"body", "html"}) or bool(HIDDEN.search(attributes))
+            labels = [(kind.lower(), "".join(value)) for kind, *value in LABELS.findall(attributes)]
+            node.labels = " ".join(value for _, value in labels)
+            other = any(ASIDE_ID.fullmatch(v.strip()) if kind == "id" else ASIDE_CLASS.search(v) for kind, v in labels)
+            node.aside = (other and name not in TEXTUAL) or bool(HIDDEN.search(attributes))
         node.aside |= name in ASIDE or (name == "header" and MAIN.isdisjoint(names))
         open_[-1].parts.append(node)
         if name not in VOID:
@@ -153,8 +164,14 @@ def blocks(node: Node) -> list[str]:
 
 
 def main_nodes(root: Node, path: list[str]) -> list[Node]:
-    """Where a page keeps its article: its outermost ``article`` or ``main``
-    elements, else those on the host's ``path``, else the whole page."""
+    """Where a page keeps its article: the elements on the host's ``path``; on
+    a page without them its outermost ``article`` or ``main`` elements, or else
+    the whole page."""
+    level = [root]
+    for key in path:
+        level = [p for n in level for p in n.parts if isinstance(p, Node) and p.key == key and not p.aside]
+    if path and level:
+        return level
     found, todo = [], [root]
     while todo:
         node = todo.pop()
@@ -162,12 +179,7 @@ def main_nodes(root: Node, path: list[str]) -> list[Node]:
             found.append(node)
         elif not node.aside:
             todo += [p for p in reversed(node.parts) if isinstance(p, Node)]
-    if found:
-        return found
-    level = [root]
-    for key in path:
-        level = [p for n in level for p in n.parts if isinstance(p, Node) and p.key == key and not p.aside]
-    return level or [root]
+    return found or [root]
 
 
 def extract(page: str | None, path: list[str]) -> str:
@@ -180,10 +192,19 @@ def extract(page: str | None, path: list[str]) -> str:
 # counts the characters that slots took on all pages.
 
 
-def wrapper(node: Node) -> list:
-    """The wrapper that fits one page."""
-    text = " ".join("".join(p for p in node.parts if isinstance(p, str)).split())
-    parts = [wrapper(p) for p in node.parts if isinstance(p, Node) and not p.aside and p.name not in VOID]
+def wrapper(node: Node, depth: int = 0) -> list:
+    """The wrapper that fits one page.  Inline elements count as text."""
+    texts, parts, todo = [], [], node.parts[::-1]
+    while todo:
+        part = todo.pop()
+        if isinstance(part, str):
+            texts.append(part)
+        elif not part.aside and part.name not in VOID:
+            if part.name in INLINE or depth == DEPTH:
+                todo += reversed(part.parts)
+            else:
+                parts.append(wrapper(part, depth + 1))
+    text = " ".join("".join(texts).split())
     return [node.key, "1", text, len(text), folded(parts)]
 
 
@@ -223,8 +244,9 @@ def slot_size(w: list) -> int:
 
 
 def article_path(w: list) -> list[str]:
-    """From the root to the innermost element with most of the slots' text
-    that isn't itself one of its paragraphs or of a repeated group."""
+    """From the root to the element with most of the slots' text: the first
+    that is an ``article`` or ``main``, else the innermost that isn't itself a
+    paragraph or one of a repeated group."""
     path = []
     while True:
         sizes = [slot_size(p) for p in w[4]]
@@ -235,6 +257,8 @@ def article_path(w: list) -> list[str]:
             return path
         w = w[4][best]
         path.append(w[0])
+        if w[0].split(".")[0] in MAIN:
+            return path
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
