@@ -37,28 +37,33 @@ HASH_DIGITS = 32
 # ----------------------------------------------------------- training rows
 
 
-def pr_author_features(stg_pull_requests: DataFrame, developer_metrics: DataFrame) -> DataFrame:
+# An author of more pull requests in a repository than this meets the join in
+# several tasks.
+AUTHOR_ROWS = 1_000_000
+
+
+def pr_author_features(stg_pull_requests: DataFrame, author_stats: DataFrame, author_rows: int = AUTHOR_ROWS) -> DataFrame:
     """Each pull request with a known author, its counters and merge label,
     joined to its author's statistics (0 where missing).  The statistics
     include the row's own pull request.
 
-    The mart grows with the number of authors, so no broadcast is forced:
-    adaptive execution broadcasts it when its measured size is small and
-    otherwise sort-merge joins, splitting a skewed author's partition.
+    The statistics tell how many pull requests each author has, and so into how
+    many parts they are dealt.  The list of such authors is broadcast: it has
+    at most one entry for every ``author_rows`` pull requests.
     """
-    prs = stg_pull_requests.where(F.col("author_login").isNotNull()).select(
-        "repo", "pr_number", "author_login", "cycle_time_hours", "review_comments",
-        "commits", "additions", "deletions", "is_merged",
-    )
-    dev = developer_metrics.select(
-        "repo",
-        "author_login",
-        F.col("avg_cycle_time_hours").alias("_act"),
-        F.col("merge_rate").alias("_mr"),
-        F.col("avg_review_comments").alias("_arc"),
-        F.col("total_prs").alias("_tp"),
+    who = ["repo", "author_login"]
+    parts = F.ceil(F.col("total_prs") / author_rows).cast("int")
+    busy = author_stats.select(*who, parts.alias("_parts")).where("_parts > 1")
+    prs = (
+        stg_pull_requests.where(F.col("author_login").isNotNull())
+        .select(*who, "pr_number", "cycle_time_hours", "review_comments", "commits", "additions", "deletions", "is_merged")
+        .join(F.broadcast(busy), who, "left")
+        .withColumn("_part", F.pmod(F.xxhash64("pr_number"), F.coalesce("_parts", F.lit(1))).cast("int"))
     )
-    return prs.join(dev, ["repo", "author_login"], "left").select(
+    stats = author_stats.select(
+        *who, F.explode(F.sequence(F.lit(0), F.greatest(parts, F.lit(1)) - 1)).alias("_part"), "avg_cycle_time_hours",
+        F.col("merge_rate").alias("_mr"), F.col("avg_review_comments").alias("_arc"), F.col("total_prs").alias("_tp"))
+    return prs.join(stats, [*who, "_part"], "left").select(
         "repo",
         "pr_number",
         "author_login",
@@ -68,7 +73,7 @@ def pr_author_features(stg_pull_requests: DataFrame, developer_metrics: DataFram
         "additions",
         "deletions",
         "is_merged",
-        F.coalesce("_act", F.lit(0.0)).alias("author_avg_cycle_time"),
+        F.coalesce("avg_cycle_time_hours", F.lit(0.0)).alias("author_avg_cycle_time"),
         F.coalesce("_mr", F.lit(0.0)).alias("author_merge_rate"),
         F.coalesce("_arc", F.lit(0.0)).alias("author_avg_review_comments"),
         F.coalesce("_tp", F.lit(0).cast("long")).alias("author_total_prs"),

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repopulse.functions.numeric import display_round1, safe_ratio
-from repopulse.functions.position import numbered
+from repopulse.functions.position import numbered, position_within
 from repopulse.functions.text import repo_short_name
 
 REPO_REPORT_COLUMNS = [
@@ -187,52 +187,50 @@ def _fmt(c: str) -> Column:
     return F.coalesce(F.col(c).cast("string"), F.lit("NULL"))
 
 
-def insight_context(repo_health: DataFrame, developer_metrics: DataFrame, k: int = 10,
-                    min_prs: int = 5) -> DataFrame:
+def insight_context(repo_health: DataFrame, developer_metrics: DataFrame, k: int = 10, min_prs: int = 5,
+                    group: Column | None = None, part_lines: int = 200) -> DataFrame:
     """The text handed to a language model for written insights: repository
     health ranked by cycle time, the top ``k`` contributors and a glossary.
 
-    Returns one row: ``repos`` and ``contributors`` (line counts) and
-    ``context`` (the text).  Both sections are small by construction (one
-    line per repository, ``k`` contributor lines); they are unioned and
-    assembled by a single aggregate that orders the lines by section and
-    rank.
+    ``group``, an expression over ``repo`` such as its owner, gives every group
+    a text of its own; by default there is one, 'all'.  A text comes in parts
+    of at most ``part_lines`` repositories, so no task and no prompt has to
+    hold them all.  Returns ``context_group``, ``part`` (from 1), ``repos`` and
+    ``contributors`` (line counts; contributors stand in the first part) and
+    ``context``.
     """
-    repo_lines = repos_by_cycle_time(repo_health).select(
-        F.lit(1).alias("section"),
-        "rank",
-        F.concat_ws(" | ", F.col("rank").cast("string"), *[_fmt(c) for c in REPO_REPORT_COLUMNS])
-        .alias("line"),
-    )
-    contrib_lines = top_contributors(developer_metrics, k, min_prs).select(
-        F.lit(2).alias("section"),
-        "rank",
-        F.concat_ws(" | ", F.col("rank").cast("string"), *[_fmt(c) for c in CONTRIBUTOR_COLUMNS])
-        .alias("line"),
-    )
-    items = F.col("items")
+    name = F.lit("all") if group is None else group
+    ranked = repos_by_cycle_time(repo_health).withColumn("context_group", name)
+    if group is None:
+        ranked = ranked.withColumn("place", F.col("rank"))
+    else:
+        ranked = position_within(ranked, ["context_group"], F.floor(F.col("rank") / 4096), [F.col("rank")], "place").withColumn("place", F.col("place") + 1)
+
+    def lines(section: int, rows: DataFrame, part: Column, columns: list[str]) -> DataFrame:
+        line = F.concat_ws(" | ", F.col("place").cast("string"), *[_fmt(c) for c in columns])
+        return rows.select("context_group", part.cast("int").alias("part"),
+                           F.struct(F.lit(section).alias("section"), F.col("place").cast("long").alias("place"), line.alias("line")).alias("item"))
+
+    best = F.row_number().over(Window.partitionBy("context_group").orderBy(*contributor_order()))
+    top = developer_metrics.where(F.col("total_prs") >= min_prs).withColumn("context_group", name).withColumn("place", best).where(F.col("place") <= k)
+    items = lines(1, ranked, F.floor((F.col("place") - 1) / part_lines) + 1, REPO_REPORT_COLUMNS).unionByName(
+        lines(2, top, F.lit(1), CONTRIBUTOR_COLUMNS))
 
     def section(no: int, heading: str, columns: list[str]) -> Column:
-        lines = F.transform(F.filter(items, lambda s: s.getField("section") == no),
-                            lambda s: s.getField("line"))
-        return F.concat_ws("\n", F.lit(heading), F.lit(" | ".join(["rank", *columns])),
-                           F.array_join(lines, "\n"))
+        found = F.transform(F.filter("items", lambda s: s["section"] == no), lambda s: s["line"])
+        return F.when(F.size(found) > 0, F.concat_ws("\n", F.lit(heading), F.lit(" | ".join(["rank", *columns])), F.array_join(found, "\n")))
 
     return (
-        repo_lines.unionByName(contrib_lines)
+        items.groupBy("context_group", "part")
         .agg(
-            F.count_if(F.col("section") == 1).alias("repos"),
-            F.count_if(F.col("section") == 2).alias("contributors"),
-            F.array_sort(F.collect_list(F.struct("section", "rank", "line"))).alias("items"),
-        )
-        .select(
-            "repos",
-            "contributors",
-            F.concat_ws(
-                "\n\n",
-                section(1, CONTEXT_REPO_HEADING, REPO_REPORT_COLUMNS),
-                section(2, CONTEXT_CONTRIBUTOR_HEADING, CONTRIBUTOR_COLUMNS),
-                F.lit(CONTEXT_GLOSSARY),
-            ).alias("context"),
+            F.count_if(F.col("item.section") == 1).alias("repos"),
+            F.count_if(F.col("item.section") == 2).alias("contributors"),
+            F.array_sort(F.collect_list("item")).alias("items"),
         )
+        .select("context_group", "part", "repos", "contributors", F.concat_ws(
+            "\n\n",
+            section(1, CONTEXT_REPO_HEADING, REPO_REPORT_COLUMNS),
+            section(2, CONTEXT_CONTRIBUTOR_HEADING, CONTRIBUTOR_COLUMNS),
+            F.lit(CONTEXT_GLOSSARY),
+        ).alias("context"))
     )

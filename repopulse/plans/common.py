@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from repopulse.operators import flatten, reviews, snapshot, staging
 from repopulse.session import dataset_root, ensure_utc
 from repopulse.sources.feeds import COMMIT_FEED, ISSUE_FEED, PULL_FEED, REVIEW_FEED, read_catalog, read_feed
+from repopulse.sources.tables import replace_table
 
 AsOf = dt.datetime | str | None
 
@@ -96,6 +97,4 @@ def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
 def stored(spark: SparkSession, data_dir: str, table: str, rows: DataFrame) -> DataFrame:
     """Write ``rows`` as a table, replacing the previous one, and return it as
     stored, so that later passes do not start from the feeds again."""
-    path = table_path(spark, data_dir, table)
-    rows.write.mode("overwrite").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return replace_table(rows, table_path(spark, data_dir, table))

@@ -149,9 +149,7 @@ def quarantine_bad_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in FEEDS:
         part = flatten.quarantine(common.feed(spark, data_dir, name), name)
         bad = part if bad is None else bad.unionByName(part)
-    path = common.table_path(spark, data_dir, "quarantine")
-    bad.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return common.stored(spark, data_dir, "quarantine", bad)
 
 
 def load_landed_pages(spark: SparkSession, pages_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from repopulse.operators import metrics
 from repopulse.plans import common
 from repopulse.schemas import DEVELOPER_METRICS_COLUMNS, REPO_HEALTH_COLUMNS
-from repopulse.sources.tables import read_table
+from repopulse.sources.tables import replace_table
 
 DEFAULT_AS_OF = "2024-01-01T00:00:00Z"
 
@@ -91,39 +91,36 @@ def build_developer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the staging views, then write the developer_metrics table,
     replacing the previous one."""
     common.start(spark)
-    path = common.table_path(spark, data_dir, "developer_metrics")
-    developer_metrics_frame(spark, data_dir).write.mode("overwrite").parquet(path)
-    return read_table(spark, path, DEVELOPER_METRICS_COLUMNS)
+    return common.stored(spark, data_dir, "developer_metrics", developer_metrics_frame(spark, data_dir))
 
 
 def build_repo_health_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the staging views, then write the repo_health_metrics table,
     replacing the previous one."""
     common.start(spark)
-    path = common.table_path(spark, data_dir, "repo_health_metrics")
-    repo_health_frame(spark, data_dir).write.mode("overwrite").parquet(path)
-    return read_table(spark, path, REPO_HEALTH_COLUMNS)
+    return common.stored(spark, data_dir, "repo_health_metrics", repo_health_frame(spark, data_dir))
 
 
 def partitioned_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both marts partitioned by repository (a rewrite replaces every
     partition) and return the developer mart read back from its partitions.
-    A reader filtering on one repository lists only that partition."""
+    A reader filtering on one repository lists only that partition.
+
+    The marts' rows are rebalanced by repository before the write: a small
+    repository gets one file, a large one several."""
     common.start(spark)
-    dev_path = common.table_path(spark, data_dir, "by_repo/developer_metrics")
-    health_path = common.table_path(spark, data_dir, "by_repo/repo_health_metrics")
     _, p, i = common.staging_views(spark, data_dir)
-    # both marts read the same staged snapshots: keep them for the two writes
-    p, i = p.persist(), i.persist()
+    # both marts read the same staged snapshots: keep what they use for the two writes
+    p = p.select("repo", "author_login", "created_at", "merged_at", "is_merged", "cycle_time_hours", "review_comments").persist()
+    i = i.select("repo", "author_login", "resolution_hours").persist()
     try:
-        developer = metrics.developer_metrics(p, i)
-        developer.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("repo").parquet(dev_path)
-        metrics.repo_health_metrics(p, i).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("repo").parquet(health_path)
+        developer, health = [
+            replace_table(mart.hint("rebalance", "repo"), common.table_path(spark, data_dir, f"by_repo/{name}"), ["repo"])
+            for name, mart in (("developer_metrics", metrics.developer_metrics(p, i)), ("repo_health_metrics", metrics.repo_health_metrics(p, i)))]
     finally:
         p.unpersist()
         i.unpersist()
-    # the declared schema keeps repo a string whatever its folder names look like
-    return spark.read.schema(developer.schema).parquet(dev_path).select(*DEVELOPER_METRICS_COLUMNS)
+    return developer.select(*DEVELOPER_METRICS_COLUMNS)
 
 
 def repo_health_as_of(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

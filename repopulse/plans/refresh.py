@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from repopulse.operators import metrics, quality, staging
 from repopulse.plans import common, ingest, training
-from repopulse.schemas import DEVELOPER_METRICS_COLUMNS, REPO_HEALTH_COLUMNS
 from repopulse.sources.tables import read_table, table_exists
 
 STEPS = ("ingest", "build", "test", "validate", "train")
@@ -50,19 +49,15 @@ def step_ingest(spark: SparkSession, data_dir: str) -> bool:
 
 def step_build(spark: SparkSession, data_dir: str) -> bool:
     _, p, i = _staging_from_raw(spark, data_dir)
-    metrics.developer_metrics(p, i).select(*DEVELOPER_METRICS_COLUMNS).write.mode("overwrite").parquet(
-        common.table_path(spark, data_dir, "developer_metrics"))
-    metrics.repo_health_metrics(p, i).select(*REPO_HEALTH_COLUMNS).write.mode("overwrite").parquet(
-        common.table_path(spark, data_dir, "repo_health_metrics"))
+    common.stored(spark, data_dir, "developer_metrics", metrics.developer_metrics(p, i))
+    common.stored(spark, data_dir, "repo_health_metrics", metrics.repo_health_metrics(p, i))
     return True
 
 
 def step_test(spark: SparkSession, data_dir: str) -> bool:
     """Declared tests; fails when an error-severity test fails."""
     results = quality.schema_tests(*_staging_from_raw(spark, data_dir))
-    path = common.table_path(spark, data_dir, "schema_test_results")
-    results.write.mode("overwrite").parquet(path)
-    failed = spark.read.parquet(path).where((F.col("severity") == "error") & ~F.col("passed")).count()
+    failed = common.stored(spark, data_dir, "schema_test_results", results).where((F.col("severity") == "error") & ~F.col("passed")).count()
     return failed == 0
 
 
@@ -70,14 +65,14 @@ def step_validate(spark: SparkSession, data_dir: str) -> bool:
     """Expectation suite; its outcome never stops the run."""
     c, p, i = _staging_from_raw(spark, data_dir)
     results = quality.expectation_suite(c, p, i, common.catalog(spark, data_dir))
-    results.write.mode("overwrite").parquet(common.table_path(spark, data_dir, "expectation_results"))
+    common.stored(spark, data_dir, "expectation_results", results)
     return True
 
 
 def step_train(spark: SparkSession, data_dir: str) -> bool:
     """The regularisation sweep over the snapshot tables ingest wrote."""
-    _, p, i = _staging_from_raw(spark, data_dir)
-    training.regularization_sweep(spark, data_dir, staged=(p, i)).collect()
+    _, p, _ = _staging_from_raw(spark, data_dir)
+    training.regularization_sweep(spark, data_dir, staged=p).collect()
     return True
 
 

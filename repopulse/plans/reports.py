@@ -3,7 +3,7 @@ the insight context, all over the marts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from repopulse.operators import reports
 from repopulse.plans import common
@@ -52,9 +52,10 @@ def merge_rate_vs_deploys(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.merge_rate_vs_deploys(repo_health_frame(spark, data_dir))
 
 
-def insight_context(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The text context for written insights."""
+def insight_context(spark: SparkSession, data_dir: str, k: int = 10, group: Column | None = None) -> DataFrame:
+    """The text context for written insights, for all repositories together or
+    for each ``group`` of them (an expression over ``repo``)."""
     common.start(spark)
     dev = developer_metrics_frame(spark, data_dir)
     health = repo_health_frame(spark, data_dir)
-    return reports.insight_context(health, dev, k)
+    return reports.insight_context(health, dev, k, group=group)

@@ -39,19 +39,14 @@ RUN_COLUMNS = [
 ]
 
 
-Staged = tuple[DataFrame, DataFrame]
-
-
-def training_rows(spark: SparkSession, data_dir: str, staged: Staged | None = None) -> DataFrame:
-    """Training rows from the staging views built from ``data_dir``, or
-    from ``staged`` (pull requests, issues) when a caller already has them,
-    e.g. read from the snapshot tables of a daily refresh."""
+def training_rows(spark: SparkSession, data_dir: str, staged: DataFrame | None = None) -> DataFrame:
+    """Training rows from the pull requests landed in ``data_dir``, or from
+    ``staged`` ones when a caller already has them stored, e.g. in the snapshot
+    tables of a daily refresh.  They are read twice, once for the authors'
+    statistics, so they are stored first and the feed is parsed once."""
     common.start(spark)
-    if staged is None:
-        _, p, i = common.staging_views(spark, data_dir)
-    else:
-        p, i = staged
-    return ml.pr_author_features(p, metrics.developer_metrics(p, i))
+    prs = _stored_pull_requests(spark, data_dir) if staged is None else staged
+    return ml.pr_author_features(prs, metrics.author_pr_stats(prs))
 
 
 def pr_author_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +59,7 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.class_distribution(training_rows(spark, data_dir))
 
 
-def checkpointed_rows(spark: SparkSession, data_dir: str, staged: Staged | None = None) -> DataFrame:
+def checkpointed_rows(spark: SparkSession, data_dir: str, staged: DataFrame | None = None) -> DataFrame:
     """Training rows materialised once in the checkpoint folder, for jobs
     that pass over them several times (counts, medians, split bounds)."""
     ensure_checkpoint_dir(spark)
@@ -110,7 +105,7 @@ class PreparedSplit:
         return self.data.where(F.col("split") == "test")
 
 
-def prepare(spark: SparkSession, data_dir: str, staged: Staged | None = None) -> PreparedSplit:
+def prepare(spark: SparkSession, data_dir: str, staged: DataFrame | None = None) -> PreparedSplit:
     """Feature matrix with its split, and the scaling learned from its
     training rows.
 
@@ -223,7 +218,7 @@ def train_merge_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_experiment(spark, data_dir, prepared, SWEEP[:1])
 
 
-def regularization_sweep(spark: SparkSession, data_dir: str, staged: Staged | None = None) -> DataFrame:
+def regularization_sweep(spark: SparkSession, data_dir: str, staged: DataFrame | None = None) -> DataFrame:
     """Three runs at different regularisation on one shared split."""
     prepared = prepare(spark, data_dir, staged)
     return run_experiment(spark, data_dir, prepared, SWEEP)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import feed_frame, write_landing
+from repopulse.sources.tables import read_table
 from repopulse.operators import flatten, snapshot
 from repopulse.plans import ingest, marts
 
@@ -208,11 +209,11 @@ def test_partitioned_marts_rewrite(spark, scratch):
     write_landing(spark, folder, {"pull_feed": pulls})
     assert sorted(r.repo for r in marts.partitioned_marts(spark, folder).collect()) == ["a/x", "b/y"]
     path = common.table_path(spark, folder, "by_repo/developer_metrics")
-    one = spark.read.parquet(path).where("repo = 'a/x'")
+    one = read_table(spark, path).where("repo = 'a/x'")
     assert [r.author_login for r in one.collect()] == ["u1"]
     write_landing(spark, folder, {"pull_feed": pulls[:1]})
     assert [r.repo for r in marts.partitioned_marts(spark, folder).collect()] == ["a/x"]
-    assert spark.read.parquet(path).where("repo = 'b/y'").count() == 0
+    assert read_table(spark, path).where("repo = 'b/y'").count() == 0
 
 
 def test_truncated_landing_never_hides_a_valid_version(spark):

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from repopulse.operators import ml
+from repopulse.operators import metrics, ml
 from repopulse.plans import ingest, training
 from repopulse.schemas import FEATURES
 
@@ -178,3 +178,13 @@ def test_forecast_covers_every_open_pull_request(spark, sf0001):
     )
     assert set(got) == {(r.repo, r.pr_number) for r in still_open.collect()}
     assert got and all(0.0 < p < 1.0 for p in got.values())
+
+
+def test_a_busy_author_is_dealt_into_parts(spark):
+    prs = spark.range(400).selectExpr(
+        "'a/x' AS repo", "id AS pr_number", "if(id < 300, 'busy', concat('u', id % 7)) AS author_login", "1.0D AS cycle_time_hours",
+        "id % 3 AS review_comments", "1L AS commits", "1L AS additions", "1L AS deletions", "id % 2 = 0 AS is_merged")
+    stats = metrics.author_pr_stats(prs)
+    whole, dealt = ml.pr_author_features(prs, stats), ml.pr_author_features(prs, stats, author_rows=50)
+    assert dealt.count() == 400 and dealt.exceptAll(whole).count() == 0
+    assert dealt.where("author_login = 'busy' AND author_total_prs = 300").count() == 300

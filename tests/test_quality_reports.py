@@ -7,6 +7,8 @@ import datetime as dt
 
 from pyspark.sql import types as T
 
+from pyspark.sql import functions as F
+
 from repopulse.operators import quality, reports
 
 C_SCHEMA = "sha string, repo string, author_login string, committed_at timestamp"
@@ -126,3 +128,17 @@ def test_insight_context_lists_every_repo(spark):
     assert row.repos == 4 and row.contributors == 1
     lines = row.context.split("\n")
     assert lines[2].startswith("1 | c/z") and "avg_weekly_deploys" in row.context
+
+
+def test_insight_context_in_parts_and_groups(spark):
+    rows = [(f"{'ab'[i % 2]}/r{i:02}", f"u{j}", 6 + j, j, 1.0, j / 9, 0.0) for i in range(11) for j in range(3)]
+    dev = spark.createDataFrame(rows, "repo string, author_login string, total_prs bigint, merged_prs bigint, "
+                                      "avg_cycle_time_hours double, merge_rate double, avg_review_comments double")
+    health = dev.where("author_login = 'u1'").select(
+        "repo", "total_prs", "merged_prs", F.col("avg_cycle_time_hours").alias("avg_pr_cycle_time_hours"),
+        F.lit(0.0).alias("avg_resolution_hours"), F.lit(0.1).alias("avg_weekly_deploys"), F.lit(0).alias("total_issues"))
+    got = reports.insight_context(health, dev, 2, group=F.substring_index("repo", "/", 1), part_lines=4).collect()
+    assert {(r.context_group, r.part, r.repos, r.contributors) for r in got} == {("a", 1, 4, 2), ("a", 2, 2, 0), ("b", 1, 4, 2), ("b", 2, 1, 0)}
+    text = {(r.context_group, r.part): r.context for r in got}
+    assert "5 | a/r08" in text["a", 2] and "1 | u2 | b/r01" in text["b", 1]
+    assert sum(t.count("/r") for t in text.values()) == 11 + 4

@@ -6,12 +6,14 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
 from conftest import feed_frame, write_landing
 from repopulse.operators import flatten, snapshot
 from repopulse.operators.pages import page_elements, page_items, page_objects, unreadable_pages
 from repopulse.plans import common, ingest
 from repopulse.schemas import RAW_COMMIT_COLUMNS
 from repopulse.sources import read_catalog, read_feed, read_landed_json_lines, read_page_files, read_table
+from repopulse.sources.tables import replace_table
 from repopulse.streaming.jobs import stream_ingest_commits
 
 
@@ -83,3 +85,14 @@ def test_batch_jobs_and_streams_read_every_landing(spark, scratch):
         for job in (ingest.ingest_commits, stream_ingest_commits):
             assert {r.sha for r in job(spark, folder).collect()} == shas
         assert read_catalog(spark, folder).count() == 1
+
+
+def test_a_stopped_write_leaves_the_old_table(spark, scratch):
+    path = f"{scratch}/replaced"
+    replace_table(spark.range(3), path)
+    fails = spark.range(5).selectExpr("if(id = 4, raise_error('stopped'), id) AS id")
+    with pytest.raises(Exception, match="stopped"):
+        replace_table(fails, path)
+    assert read_table(spark, path).count() == 3
+    replace_table(spark.range(7), path)
+    assert read_table(spark, path).count() == 7

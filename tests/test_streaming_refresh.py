@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from repopulse.plans import common, ingest, marts, refresh
-from repopulse.sources.tables import table_exists
+from repopulse.sources.tables import read_table, table_exists
 from repopulse.streaming import jobs
 
 
@@ -156,7 +156,7 @@ def test_refresh_end_to_end(spark, sf0001):
     for table in ("raw_commits", "raw_pull_requests", "raw_issues", "developer_metrics", "repo_health_metrics",
                   "schema_test_results"):
         assert table_exists(spark, common.table_path(spark, sf0001, table))
-    tests = spark.read.parquet(common.table_path(spark, sf0001, "schema_test_results"))
+    tests = read_table(spark, common.table_path(spark, sf0001, "schema_test_results"))
     error_failed = tests.where("severity = 'error' AND NOT passed").count() > 0
     assert statuses["test"] == ("failed" if error_failed else "succeeded")
     if error_failed:
