@@ -13,7 +13,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from repopulse.functions.position import position_within
 from repopulse.functions.time import parse_api_time
+from repopulse.operators.metrics import is_bot
 from repopulse.operators.snapshot import instant
 
 CONTRIBUTION_COUNTS = ["commits", "pull_requests", "merged_pull_requests", "issues", "reviews"]
@@ -124,3 +126,64 @@ def repo_monthly_flow(stg_pull_requests: DataFrame, stg_issues: DataFrame, as_of
             F.sum(F.col("issues_opened") - F.col("issues_left")).over(so_far).alias("issues_open_at_end"),
         )
     )
+
+
+def author_commits(stg_commits: DataFrame) -> DataFrame:
+    """Commits per repository and known author; bots don't count."""
+    return (
+        stg_commits.where(F.col("author_login").isNotNull() & ~is_bot(F.col("author_login")))
+        .groupBy("repo", "author_login")
+        .agg(F.count(F.lit(1)).alias("commits"))
+    )
+
+
+def key_contributors(counts: DataFrame) -> DataFrame:
+    """The fewest authors who together made half of a repository's commits, in
+    order of their commits, with the running share.
+
+    ``counts`` is a stored table of :func:`author_commits`.  Running totals go
+    over runs of authors with equal counts and initials, so a repository with
+    very many authors doesn't end up in one task.
+    """
+    run = F.struct((-F.col("commits")).alias("n"), F.substring("author_login", 1, 1).alias("initial"))
+    order = [F.col("commits").desc(), F.col("author_login")]
+    totals = counts.groupBy("repo").agg(F.sum("commits").alias("all_commits"))
+    before = position_within(counts, ["repo"], run, order, "before", F.col("commits"))
+    return (
+        position_within(before, ["repo"], run, order, "place")
+        .join(totals, "repo")
+        .where(F.col("before") * 2 < F.col("all_commits"))
+        .select("repo", (F.col("place") + 1).alias("position"), "author_login", "commits",
+                ((F.col("before") + F.col("commits")) / F.col("all_commits")).alias("cumulative_share"))
+    )
+
+
+def attribute_commits(commits: DataFrame) -> DataFrame:
+    """For each commit without an account, the one account that commits under
+    the same name in its repository or, if none there does, anywhere.
+
+    Names are compared without case and outer white space.  Whether a name has
+    one account or several follows from its least and greatest login, which
+    combine before the shuffle.  ``commits`` is read three times: pass a
+    stored table.
+    """
+    name = F.nullif(F.lower(F.regexp_replace("author_name", r"(?U)^\s+|\s+$", "")), F.lit(""))
+    named = commits.withColumn("name", name)
+
+    def accounts(*key: str, prefix: str) -> DataFrame:
+        known = named.where(F.col("author_login").isNotNull() & F.col("name").isNotNull())
+        return known.groupBy(*key).agg(F.min("author_login").alias(f"{prefix}_first"), F.max("author_login").alias(f"{prefix}_last"))
+
+    here, anywhere = F.col("here_first").isNotNull(), F.col("any_first").isNotNull()
+    one_here, one_anywhere = (F.col(f"{p}_first") == F.col(f"{p}_last") for p in ("here", "any"))
+    basis = (
+        F.when(one_here, "repository").when(here, "ambiguous").when(one_anywhere, "everywhere").when(anywhere, "ambiguous").otherwise("unknown")
+    )
+    return (
+        named.where(F.col("author_login").isNull())
+        .join(accounts("repo", "name", prefix="here"), ["repo", "name"], "left")
+        .join(accounts("name", prefix="any"), "name", "left")
+        .select("repo", "sha", "author_name",
+                F.when(basis == "repository", F.col("here_first")).when(basis == "everywhere", F.col("any_first")).alias("resolved_login"),
+                basis.alias("basis"))
+    )

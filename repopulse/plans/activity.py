@@ -47,3 +47,17 @@ def review_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review coverage and waits per repository, from stored review times."""
     times = pull_request_review_times(spark, data_dir)
     return reviews.review_turnaround(common.stored(spark, data_dir, "pull_request_review_times", times))
+
+
+def key_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How few authors made half of each repository's commits."""
+    common.start(spark)
+    counts = activity.author_commits(common.stg_commits(spark, data_dir))
+    return activity.key_contributors(common.stored(spark, data_dir, "author_commits", counts))
+
+
+def attribute_unlinked_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts behind commits whose e-mail isn't linked to one."""
+    common.start(spark)
+    commits = common.stg_commits(spark, data_dir).select("repo", "sha", "author_login", "author_name")
+    return activity.attribute_commits(common.stored(spark, data_dir, "commit_authors", commits))

@@ -163,6 +163,30 @@ UNION ALL SELECT 'resolution_time', row_number() OVER (ORDER BY avg_resolution_h
 UNION ALL (SELECT 'top_contributors', row_number() OVER (ORDER BY merge_rate DESC, total_prs DESC, repo, author_login) AS r,
   repo, author_login, merge_rate FROM developer_metrics WHERE total_prs >= 5 ORDER BY r LIMIT 20)"""
 
+KEY_CONTRIBUTORS_SQL = STAGING_CTES + """,
+counts AS (
+  SELECT repo, author_login, count(*) AS commits FROM stg_commits
+  WHERE author_login IS NOT NULL AND lower(author_login) NOT LIKE '%[bot]' GROUP BY ALL),
+running AS (
+  SELECT *, row_number() OVER w AS position, CAST(sum(commits) OVER w AS BIGINT) AS so_far,
+    CAST(sum(commits) OVER (PARTITION BY repo) AS BIGINT) AS all_commits
+  FROM counts WINDOW w AS (PARTITION BY repo ORDER BY commits DESC, author_login))
+SELECT repo, position, author_login, commits, so_far / all_commits AS cumulative_share
+FROM running WHERE 2 * (so_far - commits) < all_commits"""
+
+ATTRIBUTED_COMMITS_SQL = STAGING_CTES + """,
+named AS (SELECT *, nullif(lower(regexp_replace(author_name, '^\\s+|\\s+$', '', 'g')), '') AS name FROM stg_commits),
+logins AS (
+  SELECT c.repo, c.sha, c.author_name,
+    (SELECT list(DISTINCT n.author_login) FROM named n WHERE n.name = c.name AND n.repo = c.repo AND n.author_login IS NOT NULL) AS here,
+    (SELECT list(DISTINCT n.author_login) FROM named n WHERE n.name = c.name AND n.author_login IS NOT NULL) AS anywhere
+  FROM named c WHERE c.author_login IS NULL)
+SELECT repo, sha, author_name,
+  CASE WHEN len(here) = 1 THEN here[1] WHEN here IS NULL AND len(anywhere) = 1 THEN anywhere[1] END AS resolved_login,
+  CASE WHEN len(here) = 1 THEN 'repository' WHEN len(here) > 1 THEN 'ambiguous' WHEN len(anywhere) = 1 THEN 'everywhere'
+    WHEN len(anywhere) > 1 THEN 'ambiguous' ELSE 'unknown' END AS basis
+FROM logins"""
+
 # Query name -> DuckDB statement of its result.
 BY_QUERY = {
     "ingest_reviews": RAW_REVIEWS_SQL,
@@ -174,5 +198,7 @@ BY_QUERY = {
     "pull_request_history": PULL_REQUEST_HISTORY_SQL,
     "pr_author_history": PR_AUTHOR_HISTORY_SQL,
     "extract_configured_repositories": CONFIGURED_ITEMS_SQL,
+    "key_contributors": KEY_CONTRIBUTORS_SQL,
+    "attribute_unlinked_commits": ATTRIBUTED_COMMITS_SQL,
     "refresh_dashboard": DASHBOARD_PANELS_SQL,
 }

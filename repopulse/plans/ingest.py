@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repopulse.operators import flatten, history, pages, reviews, snapshot
+from repopulse.operators import flatten, history, pages, profile, reviews, snapshot
 from repopulse.plans import common
 from repopulse.schemas import RAW_COMMIT_COLUMNS, RAW_ISSUE_COLUMNS, RAW_PULL_COLUMNS, RAW_REVIEW_COLUMNS
 from repopulse.sources.feeds import COMMIT_FEED, FEEDS, ISSUE_FEED, PULL_FEED, REVIEW_FEED
@@ -176,6 +176,14 @@ def report_unreadable_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.stored(spark, data_dir, "unreadable_times", reduce(DataFrame.unionByName, bad))
 
 
+def profile_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that landed payloads hold, with its types, how often and
+    since when, so that a changed interface comes to light."""
+    common.start(spark)
+    found = [profile.payload_fields(common.feed(spark, data_dir, name)).select(F.lit(name).alias("feed"), "*") for name in (*FEEDS, REVIEW_FEED)]
+    return reduce(DataFrame.unionByName, found)
+
+
 def pull_request_snapshot_as_of(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The pull-request snapshot as it stood at ``as_of``: only rows landed
     by then take part."""

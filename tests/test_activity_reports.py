@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from conftest import feed_frame
 from repopulse.operators import metrics
+from repopulse.operators.profile import payload_fields
 
 
 def test_bot_activity_share(spark):
@@ -59,3 +61,12 @@ def test_pr_size_by_repo(spark):
     for q, value in ((0.25, a.p25_lines), (0.5, a.median_lines), (0.75, a.p75_lines)):
         assert value in sizes and abs(sizes.index(value) - q * 301) <= 2 + sizes.count(value)
     assert (got["b/y"].median_lines, got["b/y"].large_share) == (15, 0.0)
+
+
+def test_payload_fields_come_with_their_types(spark):
+    """Payloads are made up for the test, the truncated one included."""
+    payloads = ['{"a":"2024-01-01T00:00:00.5Z","l":[{"n":1},{"n":null},{"n":2}],"e":[]}', '{"a":"2024-02-30T00:00:00Z","l":[true]}', '{"a":']
+    feed = feed_frame(spark, [("a/x", f"2024-01-0{i + 1}T06:00:00Z", p) for i, p in enumerate(payloads)])
+    found = {(r.path, r.type): (r.payloads, r.first_fetched_at.day, r.last_fetched_at.day) for r in payload_fields(feed).collect()}
+    assert found == {("a", "time"): (1, 1, 1), ("a", "string"): (1, 2, 2), ("l", "array"): (2, 1, 2), ("l[]", "object"): (1, 1, 1),
+                     ("l[]", "boolean"): (1, 2, 2), ("l[].n", "number"): (1, 1, 1), ("l[].n", "null"): (1, 1, 1), ("e", "array"): (1, 1, 1)}

@@ -69,6 +69,8 @@ JOBS = {
     "pull_request_history": ingest.pull_request_history,
     "pr_author_history": training.pr_author_history,
     "extract_configured_repositories": ingest.extract_configured_repositories,
+    "key_contributors": activity.key_contributors,
+    "attribute_unlinked_commits": activity.attribute_unlinked_commits,
     "refresh_changed_marts": upkeep.refresh_changed_marts,
     "refresh_dashboard": dashboard.refresh_dashboard,
 }
