@@ -2,19 +2,23 @@
 
 The probability of a word is that of its class after the class before it,
 times that of the word within its class.  Classes come from exchange
-clustering: every word moves to the class whose neighbours its own neighbours
-fit best, until nothing moves.
-
-The most frequent words are clustered one by one, all rarer ones in groups of
-a common ending, so what the clustering and the tasks hold is bounded.  The
-counts themselves cover every word of the corpus and stay in a table; rare
-words of the scored texts meet their counts in a join.
+clustering: a word moves to another class where that raises the likelihood of
+all word pairs of the corpus under the class bigrams.
+
+Common words move one by one, rarer ones together with all rare words of the
+same ending, so what a task holds is bounded.  Every pair of neighbouring words
+counts.  The pairs are added up once and kept by word, so that a round of moves
+reads a table much smaller than the corpus and shuffles nothing.  Word counts
+cover every word of the corpus and stay in a table; rare words of the scored
+texts meet their counts in a join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +28,24 @@ from pyspark.sql import functions as F
 from repopulse.llm.words import BYTE_BASE, LOWER, Stretch, run_hashes, stretches
 from repopulse.session import ensure_checkpoint_dir
 
-#: Words with a unit of their own; endings that group the others.
-SINGLE, ENDINGS = 1 << 16, 1 << 10
 #: Words whose counts every task knows; the rest are looked up in a join.
 COMMON = 1 << 18
-CLASSES, NEIGHBOURS = 64, 64
-END = 0  # the unit of a text's end
+#: Endings that group the other words.
+ENDINGS = 1 << 12
+#: What moves between classes: a text's end, a common word or an ending.
+END, UNITS = 0, 1 + COMMON + ENDINGS
+CLASSES = 64
+
+#: Parts that the word pairs are kept in, by unit.
+BLOCKS = 1024
+PAIR = np.dtype([("unit", "<i4"), ("near", "<i4"), ("n", "<i8")])
+#: Rounds of moves at most, and the growth of the likelihood that ends them.
+ROUNDS, GROWTH = 24, 0.01
+#: Words dealt out over the classes at the start; the others begin in the last class.
+DEALT = 8 * CLASSES
+#: Gain that a move must bring: what it costs to name a word's class.  Without
+#: it, words seen once or twice follow their few neighbours by chance.
+LEAST_GAIN = np.log(CLASSES)
 
 ADD = 0.5
 
@@ -42,7 +58,7 @@ def endings(part: Stretch) -> np.ndarray:
 
 @dataclass
 class Lexicon:
-    """Common words, sorted by hash, with their rank and count."""
+    """Common words, sorted by hash, with their rank by frequency and count."""
 
     hashes: np.ndarray
     ranks: np.ndarray
@@ -54,32 +70,12 @@ class Lexicon:
         words = part.hashes(lower=True)
         at = np.minimum(np.searchsorted(self.hashes, words), max(len(self.hashes) - 1, 0))
         common = self.hashes[at] == words if len(self.hashes) else np.zeros(len(words), bool)
-        rank = np.where(common, self.ranks[at] if len(self.hashes) else 0, SINGLE)
         place = np.arange(len(words)) + part.text_of_word()
         units = np.full(len(words) + len(part.bounds) - 1, END)
-        units[place] = np.where(rank < SINGLE - 1, rank + 1, SINGLE + endings(part))
+        units[place] = np.where(common, self.ranks[at] + 1 if len(self.hashes) else 0, 1 + COMMON + endings(part))
         return units, words, place, np.where(common, self.counts[at] if len(self.hashes) else 0, -1)
 
 
-def batches_of(count) -> callable:
-    """An Arrow function that adds up ``count(part)``, keys and counts, over
-    each batch's stretches."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, counts = zip((np.empty(0, np.int64), np.empty(0, np.int64)), *map(count, stretches(batch.column(0))))
-            key, which = np.unique(np.concatenate(keys), return_inverse=True)
-            total = np.bincount(which, np.concatenate(counts), len(key)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(total)], ["key", "n"])
-
-    return run
-
-
-def summed(texts: DataFrame, count) -> DataFrame:
-    """``key`` and ``n`` of ``count`` over all texts."""
-    return texts.mapInArrow(batches_of(count), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
 def word_counts(texts: DataFrame) -> DataFrame:
     """``word`` (hash), ``ending`` and ``count`` of every word of ``text``."""
 
@@ -94,33 +90,150 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return rows.groupBy("word").agg(F.first("ending").alias("ending"), F.sum("count").alias("count"))
 
 
-def exchange(near: np.ndarray, sizes: np.ndarray, classes: int = CLASSES, rounds: int = 30) -> np.ndarray:
-    """Class of each unit from its neighbour counts, one row per unit.
+def added_up(pairs: np.ndarray) -> np.ndarray:
+    """Rows of ``PAIR`` with one row for each unit and neighbour, sorted."""
+    key = pairs["unit"].astype(np.int64) << 32 | pairs["near"]
+    order = np.argsort(key, kind="stable")
+    first = np.flatnonzero(np.diff(key[order], prepend=-1))
+    out = pairs[order[first]]
+    if len(out):
+        out["n"] = np.add.reduceat(pairs["n"][order], first)
+    return out
+
 
-    All units start dealt out by frequency.  In each round every unit moves to
-    the class that gives its neighbours the highest likelihood, until none
-    moves.  Unit ``END`` keeps a class of its own, the first.
+def neighbours(texts: DataFrame, lexicon) -> DataFrame:
+    """``block`` and ``pairs``: who stands beside whom in ``text``, and how
+    often.  Each unit lies in one block with all its neighbours; ``near`` is
+    twice the neighbour's unit, plus one if it follows.  A block's rows lie
+    together in one partition."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.empty(0, PAIR)]
+            for part in stretches(batch.column(0)):
+                units = lexicon.value.units(part)[0]
+                before = np.r_[END, units[:-1]]
+                both = np.empty(2 * len(units), PAIR)
+                both["unit"], both["near"], both["n"] = np.r_[units, before], np.r_[2 * before, 2 * units + 1], 1
+                found.append(added_up(both))
+            pairs = added_up(np.concatenate(found))
+            block = pairs["unit"] % BLOCKS
+            pairs, sizes = pairs[np.argsort(block, kind="stable")], np.bincount(block, minlength=BLOCKS)
+            ends = np.cumsum(sizes)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.flatnonzero(sizes), pa.int32()), pa.array([pairs[e - n : e].tobytes() for e, n in zip(ends, sizes) if n], pa.binary())],
+                ["block", "pairs"],
+            )
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, parts in by_block(batches):
+            merged, waiting, size = np.empty(0, PAIR), [], 0
+            for part in parts:
+                waiting, size = [*waiting, part], size + len(part)
+                if size > max(len(merged), 1 << 20):
+                    merged, waiting, size = added_up(np.concatenate([merged, *waiting])), [], 0
+            merged = added_up(np.concatenate([merged, *waiting]))
+            for i in range(0, len(merged), 1 << 20):
+                yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([merged[i : i + (1 << 20)].tobytes()], pa.binary())], ["block", "pairs"])
+
+    schema = "block int, pairs binary"
+    return texts.mapInArrow(count, schema).repartition("block").sortWithinPartitions("block").mapInArrow(merge, schema)
+
+
+def by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
+    """The pairs of each block, piece by piece."""
+    rows = ((b, p) for batch in batches for b, p in zip(batch.column(0).to_pylist(), batch.column(1)))
+    for block, parts in groupby(rows, itemgetter(0)):
+        yield block, (np.frombuffer(p.as_buffer(), PAIR) for _, p in parts)
+
+
+def x_log_x(x: np.ndarray) -> np.ndarray:
+    return x * np.log(np.maximum(x, 1))
+
+
+def likelihood(follows: np.ndarray) -> float:
+    """The part of the corpus's log-likelihood that depends on the classes."""
+    return x_log_x(follows).sum() - x_log_x(follows.sum(axis=0)).sum() - x_log_x(follows.sum(axis=1)).sum()
+
+
+def better_classes(near: np.ndarray, own: np.ndarray, follows: np.ndarray) -> np.ndarray:
+    """Class in which each unit makes the corpus likeliest, if a move pays.
+
+    ``near`` counts, per unit, the classes before it and then those after it,
+    ``own`` is its class now and ``follows`` counts class after class.  Each
+    unit is taken out of its class and tried in all, the others staying put.
     """
-    met = np.flatnonzero(near.any(axis=1))
-    if not len(met):
-        return np.minimum(np.arange(len(near)), 1)
-    everywhere, near, sizes = np.zeros(len(near), np.int64), near[met], sizes[met]
-    order = np.argsort(-sizes, kind="stable")
-    seeds = near[order[: classes - 1]] + np.float32(0.01)
-    log_p = np.log(seeds / seeds.sum(axis=1, keepdims=True))
-    own = np.full(len(near), -1)
-    for _ in range(rounds):
-        moved = np.concatenate([np.argmax(near[i : i + 8192] @ log_p.T, axis=1) for i in range(0, len(near), 8192)])
-        if (moved == own).all():
+    unit, beside = near.nonzero()
+    if not len(unit):
+        return own
+    n = near[unit, beside][:, None]
+    without = np.vstack([follows, follows.T])[beside]
+    without[np.arange(len(unit)), own[unit]] -= n[:, 0]
+    met, first = np.unique(unit, return_index=True)
+    gain = np.add.reduceat(x_log_x(without + n) - x_log_x(without), first)
+    size = near[met, :CLASSES].sum(axis=1)[:, None]
+    rest = np.repeat(follows.sum(axis=0)[None], len(met), axis=0)
+    stay = np.arange(len(met)), own[met]
+    rest[stay] -= size[:, 0]
+    gain -= 2 * (x_log_x(rest + size) - x_log_x(rest))
+    gain[:, 0] = -np.inf  # the class of the text ends
+    best = own.copy()
+    best[met] = np.where(gain.max(axis=1) > gain[stay] + LEAST_GAIN, gain.argmax(axis=1), own[met])
+    return best
+
+
+def exchange(pairs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Class of every unit, and how often class follows class.
+
+    The most frequent units start dealt out over the classes.  In each round half of them may move,
+    all judged by the same counts; then the counts are taken anew.  Rounds end
+    when the likelihood hardly grows, and the likeliest classes are kept.
+    """
+    context = pairs.sparkSession.sparkContext
+    own = (1 + (np.arange(UNITS) - 1) % (CLASSES - 1)).astype(np.uint8)
+    own[DEALT:], own[END] = CLASSES - 1, 0
+    best, history = None, []
+    for turn in range(ROUNDS + 1):
+        classes = context.broadcast(own)
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(CLASSES * CLASSES, np.int64)
+            for _, parts in by_block(batches):
+                for p in parts:
+                    p = p[p["near"] % 2 == 1]
+                    np.add.at(total, classes.value[p["unit"]].astype(np.int64) * CLASSES + classes.value[p["near"] // 2], p["n"])
+            cell = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(total[cell])], ["cell", "n"])
+
+        follows = np.zeros(CLASSES * CLASSES)
+        for r in pairs.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect():
+            follows[r.cell] = r.n
+        follows = follows.reshape(CLASSES, CLASSES)
+        now = likelihood(follows)
+        if now > max(history, default=-np.inf):
+            best = own, follows
+        history.append(now)
+        if turn == ROUNDS or (turn > 1 and now - history[-3] <= GROWTH * (now - history[0])):
             break
-        own = moved
-        sums = np.stack([np.bincount(own, column, len(log_p)) for column in near.T], axis=1)
-        sums += near.sum(axis=0) / max(near.sum(), 1) + 1e-6
-        log_p = np.log(sums / sums.sum(axis=1, keepdims=True)).astype(np.float32)
-    everywhere[met] = own
-    everywhere += 1
-    everywhere[END] = 0
-    return everywhere
+
+        def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block, parts in by_block(batches):
+                units = np.arange(block, UNITS, BLOCKS)
+                near = np.zeros(len(units) * 2 * CLASSES)
+                for p in parts:
+                    beside = p["near"] % 2 * CLASSES + classes.value[p["near"] // 2]
+                    near += np.bincount(p["unit"] // BLOCKS * (2 * CLASSES) + beside, p["n"], len(near))
+                near = near.reshape(len(units), -1)
+                near[(units == END) | ((units // BLOCKS + block + turn) % 2 == 1)] = 0
+                old = classes.value[units].astype(np.int64)
+                new = better_classes(near, old, follows)
+                moved = new != old
+                yield pa.RecordBatch.from_arrays([pa.array(units[moved], pa.int32()), pa.array(new[moved], pa.int32())], ["unit", "class"])
+
+        moves = pairs.mapInArrow(move, "unit int, class int").toArrow()  # at most one row per unit
+        own = own.copy()
+        own[moves["unit"].to_numpy()] = moves["class"].to_numpy()
+    return best
 
 
 @dataclass
@@ -151,43 +264,19 @@ def fit(texts: DataFrame) -> tuple[Model, DataFrame]:
     order = np.argsort(words)
     lexicon = Lexicon(words[order], ranks[order], sizes[order])
 
-    single = min(len(sizes), SINGLE - 1)
-    bound = np.sort(sizes)[::-1]
-    unit_sizes, unit_types = np.zeros(SINGLE + ENDINGS), np.ones(SINGLE + ENDINGS)
-    unit_sizes[END], unit_sizes[1 : single + 1] = ends, bound[:single]
+    unit_sizes, unit_types = np.zeros(UNITS), np.ones(UNITS)
+    unit_sizes[END], unit_sizes[1 + ranks] = ends, sizes
     tokens, types = ends, int(ends > 0)
     for r in counts.groupBy("ending").agg(F.sum("count").alias("n"), F.count(F.lit(1)).alias("types")).collect():
-        unit_sizes[SINGLE + r.ending], unit_types[SINGLE + r.ending] = r.n, r.types
+        unit_sizes[1 + COMMON + r.ending], unit_types[1 + COMMON + r.ending] = r.n, r.types
         tokens, types = tokens + r.n, types + r.types
-    named = common.filter(pa.array(ranks < SINGLE - 1))  # counted on their own, not with their ending
-    np.subtract.at(unit_sizes, SINGLE + named["ending"].to_numpy(), named["count"].to_numpy())
-    np.subtract.at(unit_types, SINGLE + named["ending"].to_numpy(), 1)
-
-    shared = spark.sparkContext.broadcast(lexicon)
-
-    def neighbours(part: Stretch) -> tuple[np.ndarray, np.ndarray]:
-        units = shared.value.units(part)[0]
-        before = np.r_[END, units[:-1]]
-        left, right = before < NEIGHBOURS, units < NEIGHBOURS
-        keys = np.r_[units[left] * 2 * NEIGHBOURS + before[left], before[right] * 2 * NEIGHBOURS + NEIGHBOURS + units[right]]
-        return np.unique(keys, return_counts=True)
-
-    near = np.zeros((SINGLE + ENDINGS) * 2 * NEIGHBOURS, np.float32)
-    found = summed(texts, neighbours).toArrow()  # at most one row per unit and neighbour
-    near[found["key"].to_numpy()] = found["n"].to_numpy()
-    unit_class = exchange(near.reshape(-1, 2 * NEIGHBOURS), unit_sizes)
-    classes = spark.sparkContext.broadcast(unit_class)
-
-    def pairs(part: Stretch) -> tuple[np.ndarray, np.ndarray]:
-        own = classes.value[shared.value.units(part)[0]]
-        return np.unique(np.r_[0, own[:-1]] * CLASSES + own, return_counts=True)
-
-    follows = np.zeros(CLASSES * CLASSES)
-    for r in summed(texts, pairs).collect():
-        follows[r.key] = r.n
-    follows = follows.reshape(CLASSES, CLASSES)
+    known = 1 + COMMON + common["ending"].to_numpy()  # counted on their own, not with their ending
+    np.subtract.at(unit_sizes, known, sizes)
+    np.subtract.at(unit_types, known, 1)
+
+    unit_class, follows = exchange(neighbours(texts, spark.sparkContext.broadcast(lexicon)).checkpoint())
     weight = unit_sizes + ADD
-    weight[single + 1 : SINGLE] = 1e-9  # a small corpus leaves these units without a word
+    weight[len(sizes) + 1 : 1 + COMMON] = 1e-9  # a small corpus leaves these units without a word
     class_sizes = np.bincount(unit_class, weight, CLASSES)
     share = (class_sizes + 1e-9) / (class_sizes + 1e-9).sum()
     follows = (follows + 10 * share) / (follows.sum(axis=1, keepdims=True) + 10)
@@ -216,8 +305,8 @@ def scored(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
                 own = m.unit_class[units]
                 token = m.follows[np.r_[0, own[:-1]], own] + m.emits[units]
                 seen = np.log10(np.maximum(count, 0) + ADD)
-                grouped, rare = units[place] >= SINGLE, count < 0
-                token[place] += np.where(grouped, np.where(rare, 0, seen) - m.within[units[place]], 0)
+                rare = count < 0
+                token[place] -= np.where(rare, m.within[units[place]], 0)
                 sizes = np.diff(part.bounds) + 1
                 total = np.bincount(np.repeat(np.arange(texts), sizes), token, texts)
                 first = np.bincount(text, np.where(rare, 0, seen), texts) + np.log10(m.ends + ADD) - sizes * base

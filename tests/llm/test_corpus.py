@@ -247,6 +247,52 @@ def test_class_model_is_a_distribution_and_beats_single_words(spark, empty):
     assert class_model.scored(empty.select(F.col("doc_id").alias("doc"), "text"), *class_model.fit(empty.select("text"))).count() == 0
 
 
+def test_class_model_counts_all_words_and_pairs(spark, docs, rows):
+    """Base columns and neighbour counts against plain Python."""
+    lower = lambda t: [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in words(t)]
+    frame = docs.select(F.col("doc_id").alias("doc"), "text")
+    model, counts = class_model.fit(frame.filter("doc % 3 > 0").select("text"))
+    seen = Counter(w for i, t, *_ in rows if i % 3 for w in [*lower(t), None])
+    total, share = sum(seen.values()), 0.5 * (len(seen) + 1)
+    assert (model.tokens, model.types) == (total, len(seen))
+    for r in class_model.scored(frame, model, counts).collect():
+        tokens = [*lower(rows[r.doc][1]), None]
+        assert (r.n_tokens, r.n_known) == (len(tokens), sum(t in seen for t in tokens))
+        assert r.base_score == pytest.approx(sum(np.log10((seen[t] + 0.5) / (total + share)) for t in tokens))
+
+    pairs = class_model.neighbours(docs.select("text"), spark.sparkContext.broadcast(model.lexicon)).collect()
+    found = np.concatenate([np.frombuffer(r.pairs, class_model.PAIR) for r in pairs])
+    assert len(np.unique(found[["unit", "near"]])) == len(found)
+    follows = Counter(p for _, t, *_ in rows for p in zip([None, *lower(t)], [*lower(t), None]))
+    assert found["n"][found["near"] % 2 == 1].sum() == found["n"][found["near"] % 2 == 0].sum() == sum(follows.values())
+    known = {p: n for p, n in follows.items() if all(w is None or w in seen for w in p)}
+    common = found[(found["near"] % 2 == 1) & (np.maximum(found["unit"], found["near"] // 2) <= class_model.COMMON)]
+    assert sorted(common["n"]) == sorted(known.values())
+
+
+def test_moves_between_classes_make_the_corpus_likelier():
+    """Every move that the exchange proposes, made alone and counted anew."""
+    rng = np.random.default_rng(8)
+    n, classes = 300, class_model.CLASSES
+    kind = rng.integers(0, 3, 20_000) * 100  # words of a kind stand together
+    text = np.sort(kind.reshape(-1, 20), axis=1).ravel() + rng.integers(0, 100, 20_000)
+    own = rng.integers(1, 6, n)
+
+    def follows(own):
+        return np.bincount(own[text[:-1]] * classes + own[text[1:]], minlength=classes**2).reshape(classes, classes).astype(float)
+
+    near = np.zeros((n, 2 * classes))
+    np.add.at(near, (text[1:], own[text[:-1]]), 1)
+    np.add.at(near, (text[:-1], classes + own[text[1:]]), 1)
+    before, new = class_model.likelihood(follows(own)), class_model.better_classes(near, own, follows(own))
+    moved = np.flatnonzero(new != own)
+    assert len(moved) > 50
+    for u in moved:
+        alone = own.copy()
+        alone[u] = new[u]
+        assert class_model.likelihood(follows(alone)) > before
+
+
 def test_toxicity_on_held_out_documents(spark):
     """The insults are made up for the test, with endings not seen in fitting."""
     rng = random.Random(7)
