@@ -3,8 +3,9 @@
 Documents that break the quality rules go, one of each group of near copies
 stays, passages that earlier documents hold are taken out, sources are mixed
 to their target weights, and what is left is packed into sequences.  Every
-stage is written as Parquet and read again by the next one, so a run that
-stops loses one stage at most and no plan grows from stage to stage.
+stage is written as Parquet and read again by the next one, so no plan grows
+from stage to stage.  A run with a folder of its own can be started again
+there: it goes on after the last complete stage.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from repopulse.llm import host_rules, mixing, near_copies, packing, passages
 from repopulse.session import checkpoint_root
+from repopulse.sources.tables import read_table, replace_table
 
 WEIGHTS, VOLUME = [5, 2, 1], 1.5
 
@@ -59,12 +61,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents below ``sf_dir``; what lies between
-    them is kept in a new folder next to the session's checkpoints."""
-    folder = f"{checkpoint_root(spark)}/corpus/{uuid.uuid4().hex}"
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the documents below ``sf_dir``.
+
+    What lies between them is kept in ``folder``, by default a new one next to
+    the session's checkpoints.  Stages that are complete there are read, not
+    run again, so use a folder for one input only.
+    """
+    folder = folder or f"{checkpoint_root(spark)}/corpus/{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES, 1):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+        table = f"{folder}/{number}"
+        try:
+            docs = read_table(spark, table)
+        except FileNotFoundError:
+            docs = replace_table(stage(spark, docs, sf_dir), table)
     return docs
