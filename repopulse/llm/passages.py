@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse.llm.words import WORD_BASE, Stretch, run_hashes, stretches, windows
-from repopulse.session import ensure_checkpoint_dir
+from repopulse.session import stored
 
 WINDOW, RUN = 50, 20
 
@@ -69,7 +69,7 @@ def repeated(keyed: DataFrame, key: str) -> DataFrame:
     """Each ``key`` found in several documents, and the ``first`` of them.
     Stored, so that a frequent key can be split in the join that follows."""
     found = keyed.groupBy(F.col(key).alias("of")).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    return found.filter("first < last").select("of", "first").checkpoint()
+    return stored(found.filter("first < last").select("of", "first"))
 
 
 def candidate_windows(marked: DataFrame) -> DataFrame:
@@ -95,28 +95,25 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     Returns them as one column ``doc`` with ``kept``, the remaining words joined
     by single spaces, ``n_words`` and ``n_removed``.  A text that loses nothing keeps its words
     too; NULL has none.  Documents without ``doc_id`` lose nothing."""
-    ensure_checkpoint_dir(docs.sparkSession)
     slim = docs.select("doc_id", "text")
     keyed = anchors(slim.filter("doc_id IS NOT NULL"))
     shared = repeated(keyed, "anchor")
     copy = F.max(F.col("whole") & (F.col("first") < F.col("doc_id")))
-    per_doc = (
+    per_doc = stored(
         keyed.join(shared, F.col("anchor") == F.col("of"))
         .groupBy(F.col("doc_id").alias("id"))
         .agg(copy.alias("copy"), F.collect_set(F.when(~F.col("whole"), F.col("anchor"))).alias("shared"))
-        .checkpoint()
     )
     first_copies = per_doc.filter("NOT copy AND size(shared) > 0").select("id", "shared")
-    found = candidate_windows(slim.join(first_copies, F.col("doc_id") == F.col("id"))).checkpoint()
+    found = stored(candidate_windows(slim.join(first_copies, F.col("doc_id") == F.col("id"))))
     hits = (
         found.join(repeated(found, "window"), F.col("window") == F.col("of"))
         .filter("first < doc_id")
         .groupBy(F.col("doc_id").alias("id"))
         .agg(F.collect_list("at").alias("at"))
     )
-    gone = hits.select("id", F.lit(False).alias("copy"), "at").unionByName(
-        per_doc.filter("copy").select("id", "copy", F.array().cast("array<int>").alias("at"))
-    )
+    copies = per_doc.filter("copy").select("id", "copy", F.array().cast("array<int>").alias("at"))
+    gone = stored(hits.select("id", F.lit(False).alias("copy"), "at").unionByName(copies))  # before the texts move again
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -15,9 +15,10 @@ import hashlib
 import os
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "repopulse.warehouse.dir"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def ensure_utc(spark: SparkSession) -> None:
@@ -58,6 +59,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """A checkpoint of ``df`` whose shuffle files go as soon as it is written.
+    Otherwise they stay on disk until the driver collects garbage, and a job of
+    several steps holds the files of all steps at once."""
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, "false")  # since Spark 4.1; without effect in 4.0
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        return df.select("*").checkpoint()  # a query takes the setting on when it is made
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
+
+
 def dataset_key(data_dir: str) -> str:
     """Stable short name for a landing folder, used to keep the tables and
     stream state derived from different landing folders apart."""

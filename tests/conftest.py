@@ -34,6 +34,7 @@ def spark(scratch):
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
+        .config("spark.local.dir", f"{scratch}/local")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import glob
 import itertools
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -136,6 +138,20 @@ def test_passages_match_all_windows(docs, empty, rows):
     assert passages.without_repeats(empty).count() == 0
 
 
+def test_passages_keep_no_shuffle_files_of_finished_steps(spark, docs, scratch):
+    files = lambda: set(glob.glob(f"{scratch}/local/**/shuffle_*", recursive=True))
+    docs.groupBy("source").count().collect()
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, value = files(), spark.conf.get(setting)
+    assert before  # the folder is the one Spark writes to
+    found = passages.without_repeats(docs)
+    until = time.monotonic() + 5
+    while files() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not files() - before
+    assert spark.conf.get(setting) == value and found.count() == docs.count()
+
+
 def test_mix_meets_targets(docs, empty, rows):
     by = defaultdict(int)
     size = {i: len(words(t)) for i, t, *_ in rows}
